@@ -18,6 +18,8 @@ of rule breaches that would make a load fail (`violations`).
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,19 +27,21 @@ from fundwise.functions.parse import amount_out_of_range, iso_timestamp, null_se
 from fundwise.schemas import AMOUNT_COLUMNS, DATE_COLUMNS, HASH_WIDTH, SOURCE_FIELDS, TEXT_WIDTHS
 from fundwise.sources.pages import extra_fields, landed_records, page_carries, raw_field
 
-COLUMN_SOURCE = {col: src for src, col in SOURCE_FIELDS.items()}
 
 
+RAW = "_raw_"
+
+
+@cache
 def clean_value(column: str) -> Column:
-    """Cleaned, typed value of one project column from the record map `rec`."""
-    src = COLUMN_SOURCE[column]
-    raw = raw_field(src)
+    """Cleaned, typed value of one project column from its raw text `_raw_<column>`."""
+    raw = F.col(RAW + column)
     if column == "disaster_number":
         return null_sentinel(raw).try_cast("int")
     if column in DATE_COLUMNS:
         return iso_timestamp(null_sentinel(raw))
     if column in AMOUNT_COLUMNS:
-        return F.when(page_carries(src), F.coalesce(parse_amount(raw), F.lit(0).cast("decimal(18,2)")))
+        return F.when(F.col(f"_carried_{column}"), F.coalesce(parse_amount(raw), F.lit(0).cast("decimal(18,2)")))
     if column == "hash_value":
         return null_sentinel(raw)
     return truncate_text(null_sentinel(raw), TEXT_WIDTHS[column])
@@ -47,19 +51,17 @@ def _breach(rule: str, column: str, condition: Column) -> Column:
     return F.when(condition, F.struct(F.lit(rule).alias("rule"), F.lit(column).alias("column_name")))
 
 
+@cache
 def violations(with_malformed: bool = False) -> Column:
-    """Rule breaches of the cleaned record (`disaster_number`, `pw_number`, `hash_value`
-    already cleaned on the row) that make a load fail, as array<struct<rule, column_name>>."""
-    raw_dn = null_sentinel(raw_field("disasterNumber"))
+    """Rule breaches of a cleaned record that make a load fail, as
+    array<struct<rule, column_name>>."""
+    raw_dn = null_sentinel(F.col(RAW + "disaster_number"))
     checks = [
         _breach("null_key", "disaster_number", F.col("disaster_number").isNull()),
         _breach("null_key", "pw_number", F.col("pw_number").isNull()),
         _breach("too_long", "hash_value", F.coalesce(F.length("hash_value") > HASH_WIDTH, F.lit(False))),
-        *[
-            _breach("out_of_range", col, amount_out_of_range(raw_field(COLUMN_SOURCE[col])))
-            for col in AMOUNT_COLUMNS
-        ],
-        _breach("bad_integer", "disaster_number", raw_dn.isNotNull() & raw_dn.try_cast("int").isNull()),
+        *[_breach("out_of_range", col, amount_out_of_range(F.col(RAW + col))) for col in AMOUNT_COLUMNS],
+        _breach("bad_integer", "disaster_number", raw_dn.isNotNull() & F.col("disaster_number").isNull()),
     ]
     if with_malformed:
         checks.append(_breach("malformed_page", "body", F.col("malformed")))
@@ -71,22 +73,33 @@ def clean(records: DataFrame, *, with_flags: bool = False) -> DataFrame:
 
     `records` comes from `landed_records` (page_id, pos, rec, page_fields). With
     `with_flags`, `_carried_<column>`, `extra_fields` and `violations` are kept too.
+    The raw text and page-carry flags are extracted in one projection and typed in
+    the next, which keeps each expression small.
     """
     base_cols = [c for c in records.columns if c not in ("rec", "page_fields", "malformed")]
     has_malformed = "malformed" in records.columns
-    typed = records.select(
+    raw = records.select(
         *base_cols,
-        "rec",
-        "page_fields",
         *(["malformed"] if has_malformed else []),
+        *[raw_field(src).alias(RAW + col) for src, col in SOURCE_FIELDS.items()],
+        *[page_carries(src).alias(f"_carried_{col}") for src, col in SOURCE_FIELDS.items()],
+        *([extra_fields().alias("extra_fields")] if with_flags else []),
+    )
+    typed = raw.select(
+        *base_cols,
+        *(["malformed"] if has_malformed else []),
+        *[F.col(RAW + c) for c in SOURCE_FIELDS.values()],
+        *[F.col(f"_carried_{c}") for c in SOURCE_FIELDS.values()],
+        *(["extra_fields"] if with_flags else []),
         *[clean_value(col).alias(col) for col in SOURCE_FIELDS.values()],
     )
     if not with_flags:
-        return typed.drop("rec", "page_fields", "malformed")
+        return typed.select(*base_cols, *SOURCE_FIELDS.values())
     return typed.select(
-        *[c for c in typed.columns if c not in ("rec", "page_fields", "malformed")],
-        *[page_carries(src).alias(f"_carried_{col}") for src, col in SOURCE_FIELDS.items()],
-        extra_fields().alias("extra_fields"),
+        *base_cols,
+        *SOURCE_FIELDS.values(),
+        *[f"_carried_{c}" for c in SOURCE_FIELDS.values()],
+        "extra_fields",
         violations(has_malformed).alias("violations"),
     )
 

@@ -14,6 +14,8 @@ page_id, so whole bodies are never shuffled just to drop copies.
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,9 +31,24 @@ def _mapped_array() -> Column:
     return F.array(*[F.lit(f) for f in MAPPED_FIELDS])
 
 
+def spread(pages: DataFrame) -> DataFrame:
+    """Give the CPU-heavy JSON parse at least one task per core.
+
+    Page tables are small on disk (compressed text) but expensive to parse; a file
+    with a single row group is read by one task. When the scan yields fewer
+    partitions than the session's parallelism, pages are hash-partitioned on
+    page_id first; large inputs already have enough splits and are left alone.
+    """
+    target = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < target:
+        return pages.repartition(target, "page_id")
+    return pages
+
+
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Add `records` (the record array, null when absent), `page_fields` (field names any
     record on the page carries), `n_records` and `malformed` (body is not a JSON object)."""
+    pages = spread(pages)
     env = F.from_json(F.col("body"), ENVELOPE_SCHEMA, _PARSE_OPTIONS)
     records = env.getField(RECORD_ARRAY)
     fields = F.array_distinct(F.flatten(F.transform(records, lambda m: F.coalesce(F.map_keys(m), F.array().cast("array<string>")))))
@@ -67,19 +84,23 @@ def landed_records(
     ).withColumn("pos", F.col("pos").cast("int"))
 
 
+@cache
 def raw_field(field: str) -> Column:
     """Text of a source field of `rec`; null when absent or JSON null."""
     return F.try_element_at(F.col("rec"), F.lit(field))
 
 
+@cache
 def has_field(field: str) -> Column:
     return F.map_contains_key(F.coalesce(F.col("rec"), F.create_map().cast("map<string,string>")), F.lit(field))
 
 
+@cache
 def page_carries(field: str) -> Column:
     return F.array_contains(F.col("page_fields"), F.lit(field))
 
 
+@cache
 def extra_fields() -> Column:
     """Sorted names of the record's fields that the project table has no column for."""
     keys = F.coalesce(F.map_keys(F.col("rec")), F.array().cast("array<string>"))
