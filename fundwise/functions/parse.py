@@ -14,8 +14,6 @@ ISO_8601 = r"^(\d{4}-\d{2}-\d{2})(?:T(\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?)(Z|[+-](?
 NUMERIC_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 INFINITE_TEXT = r"^\s*[+-]?(?i)(inf|infinity)\s*$"
 
-# Smallest magnitude that no longer fits decimal(18,2).
-MONEY_LIMIT = 1e16
 
 
 def null_sentinel(c: Column) -> Column:
@@ -51,9 +49,7 @@ def parse_amount(c: Column) -> Column:
 
 
 def amount_out_of_range(c: Column) -> Column:
-    """True when the text is a number whose magnitude is at least 10^16, or infinite."""
-    magnitude = F.abs(F.trim(c).try_cast("double"))
-    return F.coalesce(
-        (c.rlike(NUMERIC_TEXT) & (magnitude >= F.lit(MONEY_LIMIT))) | c.rlike(INFINITE_TEXT),
-        F.lit(False),
-    )
+    """True when the text is a number that decimal(18,2) cannot hold (magnitude 10^16
+    or more, also after rounding to cents), or an infinity."""
+    numeric_overflow = c.rlike(NUMERIC_TEXT) & F.trim(c).try_cast(MONEY).isNull()
+    return F.coalesce(numeric_overflow | c.rlike(INFINITE_TEXT), F.lit(False))
