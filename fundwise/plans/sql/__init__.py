@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some reports return, used to test them.
+"""SQL (DuckDB dialect) stating what some reports return, used to test them.
 
 Each file is named for the query it states and reads the input tables as views
 named after them (project_base, pa_pages, run_log, etl_control). Parameters are

@@ -1,4 +1,4 @@
-"""Every report that has reference SQL returns the same rows as DuckDB running it."""
+"""Every report with a SQL statement returns the same rows as DuckDB running it."""
 
 import os
 
@@ -23,7 +23,7 @@ def duck(data_dir, query):
 
 @pytest.mark.parametrize("name", sql.available())
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_root, name, scale):
+def test_matches_sql_statement(spark, data_root, name, scale):
     data_dir = os.path.join(data_root, scale)
     expected, cols = duck(data_dir, sql.load(name))
     got_df = getattr(jobs, name)(spark, data_dir)

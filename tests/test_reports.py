@@ -1,4 +1,4 @@
-"""Reports without reference SQL: dimension joins, approximations, layouts, inserts."""
+"""Reports without a SQL statement: dimension joins, approximations, layouts, inserts."""
 
 import datetime as dt
 import math
