@@ -30,16 +30,25 @@ def iso_timestamp(c: Column) -> Column:
     """ISO 8601 text to UTC wall time (timestamp_ntz); anything else is null.
 
     A value without an offset is taken as UTC; an offset is converted to UTC.
-    Impossible dates such as 2021-02-30 become null.
+    Impossible dates such as 2021-02-30 become null. One regular expression checks
+    the form; the offset is found by its position (a valid time part never has a
+    sign there), the text is completed to an instant and cast, and the instant is
+    turned into UTC wall time whatever the session time zone.
     """
-    date_part = F.regexp_extract(c, ISO_8601, 1)
-    time_part = F.regexp_extract(c, ISO_8601, 2)
-    zone = F.regexp_extract(c, ISO_8601, 3)
-    local = F.when(time_part == "", date_part).otherwise(F.concat_ws(" ", date_part, time_part))
-    local = local.try_cast("timestamp_ntz")
-    utc = F.when((zone == "") | (zone == "Z"), local).otherwise(
-        F.convert_timezone(F.when(zone.isin("", "Z"), F.lit("UTC")).otherwise(zone), F.lit("UTC"), local)
+    sign = F.array(F.lit("+"), F.lit("-"))
+    has_zone = (
+        c.endswith("Z")
+        | F.array_contains(sign, F.substring(c, -6, 1))
+        | F.array_contains(sign, F.substring(c, -5, 1))
+        | F.array_contains(sign, F.substring(c, -3, 1))
     )
+    instant_text = (
+        F.when(F.length(c) == 10, F.concat(c, F.lit("T00:00:00Z")))
+        .when(has_zone, c)
+        .otherwise(F.concat(c, F.lit("Z")))
+    )
+    instant = instant_text.try_cast("timestamp")
+    utc = F.convert_timezone(F.current_timezone(), F.lit("UTC"), instant.cast("timestamp_ntz"))
     return F.when(c.rlike(ISO_8601), utc)
 
 

@@ -19,7 +19,7 @@ from fundwise.plans import landing, reports
 from fundwise.plans.dimensions import dim_date, dim_location
 from fundwise.plans.facts import disaster_metrics, project_samples
 from fundwise.plans.incremental import incremental_metrics_refresh
-from fundwise.plans.ingest import cleaned_batch, ingest, inspect_batch
+from fundwise.plans.ingest import cleaned_batch, empty_projects, ingest, inspect_batch
 from fundwise.plans.layout import write_clustered_tables as _write_clustered
 from fundwise.plans.ledger import ledger_from_run_log as _ledger_from_run_log
 from fundwise.plans.ledger import record_run as _record_run
@@ -28,7 +28,6 @@ from fundwise.plans.pipeline import (
     METRICS,
     PROJECTS,
     SAMPLES,
-    init_warehouse,
     refresh_facts as _refresh_facts,
     run_pipeline,
     summary_frame,
@@ -57,13 +56,14 @@ def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _warehouse(spark: SparkSession, data_dir: str, name: str) -> Warehouse:
-    """A new warehouse over the given project table and ledger (registered, not copied)."""
-    root = config.scratch_path(spark, name)
-    return init_warehouse(
-        spark, root, AS_OF, RUN_TS,
-        projects_path=table_path(data_dir, "project_base"),
-        ledger=read_table(spark, data_dir, "etl_control"),
-    )
+    """A new warehouse whose project table and ledger are the given tables, registered
+    in place (nothing is copied); other tables appear as jobs publish them."""
+    wh = Warehouse(spark, config.scratch_path(spark, name))
+    staging = wh.stage()
+    staging.add(PROJECTS, table_path(data_dir, "project_base"))
+    staging.add(LEDGER, table_path(data_dir, "etl_control"))
+    staging.publish()
+    return wh
 
 
 # -- loading ---------------------------------------------------------------------
@@ -77,8 +77,10 @@ def ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def full_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = _pages(spark, data_dir)
-    wh = init_warehouse(spark, config.scratch_path(spark, "reload"), AS_OF, RUN_TS)
-    init_warehouse(spark, wh.root, AS_OF, RUN_TS, reset=True)  # drop and recreate, as a reload does
+    wh = Warehouse(spark, config.scratch_path(spark, "reload"))
+    recreate = wh.stage()  # drop and recreate the project table: publish an empty one
+    recreate.write(PROJECTS, empty_projects(spark))
+    recreate.publish()
     staging = wh.stage()
     result = ingest(spark, pages, wh.read(PROJECTS), staging.folder(PROJECTS))
     staging.add(PROJECTS, result.path)
