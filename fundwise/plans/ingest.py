@@ -12,6 +12,7 @@ caller's (or `run_pipeline`'s) decision.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from dataclasses import dataclass, field
 
@@ -92,8 +93,19 @@ def broadcast_budget(spark: SparkSession) -> int:
     return int(raw) if raw.lstrip("-").isdigit() else -1
 
 
-def merge_batch(base: DataFrame, cleaned: DataFrame, report: BatchReport, broadcast_bytes: int) -> DataFrame:
-    """The project table after applying the cleaned batch (lazy)."""
+def merge_batch(
+    base: DataFrame,
+    cleaned: DataFrame,
+    report: BatchReport,
+    broadcast_bytes: int,
+    run_ts: dt.datetime | None = None,
+) -> DataFrame:
+    """The project table after applying the cleaned batch (lazy).
+
+    Without `run_ts` the audit columns become null on every touched key, as the
+    records carry them; with it, touched keys get `updated_at = run_ts` and new keys
+    also `created_at = run_ts`.
+    """
     changes = latest_per_column(
         cleaned,
         KEY,
@@ -101,11 +113,18 @@ def merge_batch(base: DataFrame, cleaned: DataFrame, report: BatchReport, broadc
         ARRIVAL_ORDER,
         carried={c: F.col(f"_carried_{c}") for c in VALUE_COLUMNS},
     )
+    if run_ts is None:
+        reset, on_insert = AUDIT_COLUMNS, None
+    else:
+        stamp = F.lit(run_ts).cast("timestamp_ntz")
+        changes = changes.withColumn("_new_updated_at", F.struct(stamp.alias("v")))
+        reset, on_insert = (), {"created_at": stamp}
     return upsert(
         base,
         changes,
         KEY,
-        reset_on_touch=AUDIT_COLUMNS,
+        reset_on_touch=reset,
+        on_insert=on_insert,
         change_rows_bound=report.rows_seen,
         broadcast_bytes=broadcast_bytes,
     )
@@ -120,12 +139,19 @@ class IngestResult:
 
 
 def ingest(
-    spark: SparkSession, pages: DataFrame, base: DataFrame, out_path: str, *, touched_keys_path: str | None = None
+    spark: SparkSession,
+    pages: DataFrame,
+    base: DataFrame,
+    out_path: str,
+    *,
+    touched_keys_path: str | None = None,
+    run_ts: dt.datetime | None = None,
 ) -> IngestResult:
     """Upsert every landed record into `base` and write the new table to `out_path`.
 
     With `touched_keys_path`, the distinct keys the batch touches are written there
-    too (for incremental refreshes downstream).
+    too (for incremental refreshes downstream). `run_ts` stamps the audit columns
+    (see `merge_batch`).
 
     Raises LoadError, writing nothing, on a null key, a hash_value over 64
     characters, an amount beyond decimal(18,2) or a body that is not JSON.
@@ -134,7 +160,7 @@ def ingest(
     try:
         report = inspect_batch(cleaned)
         report.raise_on_breach()
-        table = merge_batch(base.select(*PROJECT_SCHEMA.fieldNames()), cleaned, report, broadcast_budget(spark))
+        table = merge_batch(base.select(*PROJECT_SCHEMA.fieldNames()), cleaned, report, broadcast_budget(spark), run_ts)
         stored = Observation("projects_stored")
         table.observe(stored, F.count(F.lit(1)).alias("rows")).write.mode("error").parquet(out_path)
         if touched_keys_path:
