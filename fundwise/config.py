@@ -47,10 +47,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A new, unique folder under the shared checkpoint location."""
-    base = checkpoint_dir(spark)
-    parent = base.rsplit("/", 1)[0] if "/" in base else base
-    return f"{parent}/fundwise-{name}-{uuid.uuid4().hex[:12]}"
+    """A new, unique folder inside the shared checkpoint location."""
+    return f"{checkpoint_dir(spark)}/fundwise-{name}-{uuid.uuid4().hex[:12]}"
 
 
 def env_setting(name: str, default: str | None = None) -> str | None:
