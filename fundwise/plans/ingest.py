@@ -17,13 +17,14 @@ import logging
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fundwise.operators.cleaning import clean
 from fundwise.operators.merge import latest_per_column, upsert
 from fundwise.schemas import AUDIT_COLUMNS, KEY, PROJECT_SCHEMA, VALUE_COLUMNS
 from fundwise.sources.pages import landed_records
+from fundwise.storage import BUCKET, Staging, read_buckets
 
 log = logging.getLogger(__name__)
 
@@ -132,7 +133,7 @@ def merge_batch(
 
 @dataclass
 class IngestResult:
-    path: str
+    path: str | dict  # folder of the new table, or its bucket folders
     records_submitted: int
     projects_stored: int
     skipped_fields: list[str]
@@ -172,3 +173,54 @@ def ingest(
 
 def empty_projects(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], PROJECT_SCHEMA)
+
+
+def key_bucket(num_buckets: int) -> Column:
+    """Bucket of a project key: a hash of (disaster_number, pw_number), so one large
+    disaster spreads over every bucket."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in KEY]), F.lit(num_buckets)).cast("int")
+
+
+def bucketize(df: DataFrame, num_buckets: int) -> DataFrame:
+    """Project rows with their key bucket, clustered so each task writes few buckets."""
+    return df.withColumn(BUCKET, key_bucket(num_buckets)).repartition(BUCKET).sortWithinPartitions(BUCKET, *KEY)
+
+
+def ingest_buckets(
+    spark: SparkSession,
+    pages: DataFrame,
+    staging: Staging,
+    table: str,
+    entry: dict,
+    *,
+    touched_keys_path: str | None = None,
+    run_ts: dt.datetime | None = None,
+) -> IngestResult:
+    """Upsert into a bucketed project table, reading and rewriting only the buckets
+    that the batch's keys fall in; every other bucket folder is kept as it is.
+
+    The set of touched buckets is bounded by the bucket count. A batch touching
+    every bucket costs the same as `ingest`; a small batch costs a small share.
+    """
+    n = int(entry["buckets"])
+    cleaned = cleaned_batch(pages).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        report = inspect_batch(cleaned)
+        report.raise_on_breach()
+        touched = sorted(
+            r[0] for r in cleaned.select(key_bucket(n).alias("b")).distinct().collect() if r[0] is not None
+        )
+        base = read_buckets(spark, entry, touched).select(*PROJECT_SCHEMA.fieldNames())
+        merged = merge_batch(base, cleaned, report, broadcast_budget(spark), run_ts)
+        keep = {b: p for b, p in entry["parts"].items() if int(b) not in set(touched)}
+        written = Observation("rows_written")
+        new_entry = staging.write_buckets(
+            table, bucketize(merged, n).observe(written, F.count(F.lit(1)).alias("rows")), n, keep
+        )
+        if touched_keys_path:
+            cleaned.select(*KEY).distinct().write.mode("error").parquet(touched_keys_path)
+        kept_rows = read_buckets(spark, entry, [int(b) for b in keep]).count() if keep else 0
+        stored = kept_rows + int(written.get["rows"])
+        return IngestResult(new_entry["parts"], report.records_submitted, stored, report.skipped_fields)
+    finally:
+        cleaned.unpersist()

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from fundwise.plans.dimensions import dim_date, dim_location
 from fundwise.plans.facts import disaster_metrics, project_samples
-from fundwise.plans.ingest import empty_projects, ingest
+from fundwise.plans.ingest import bucketize, empty_projects, ingest
 from fundwise.plans.ledger import record_run, seed_ledger
 from fundwise.schemas import LEDGER_SCHEMA, METRICS_SCHEMA, SAMPLES_SCHEMA
 from fundwise.storage import Warehouse
@@ -84,6 +84,18 @@ def init_warehouse(
     return wh
 
 
+def bucket_projects(warehouse: Warehouse, num_buckets: int) -> None:
+    """Rewrite the published project table as `num_buckets` key buckets, so later
+    upserts rewrite only the buckets they touch."""
+    staging = warehouse.stage()
+    try:
+        staging.write_buckets(PROJECTS, bucketize(warehouse.read(PROJECTS), num_buckets), num_buckets)
+        staging.publish()
+    except BaseException:
+        staging.discard()
+        raise
+
+
 def _write_counted(staging, table: str, df: DataFrame) -> int:
     obs = Observation(f"{table}_rows")
     staging.write(table, df.observe(obs, F.count(F.lit(1)).alias("rows")))

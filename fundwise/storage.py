@@ -14,6 +14,9 @@ import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+BUCKET = "key_bucket"
 
 
 def _jvm_path(spark: SparkSession, path: str):
@@ -88,14 +91,23 @@ class Warehouse:
     def has(self, table: str) -> bool:
         return table in self.manifest()
 
-    def path(self, table: str) -> str:
+    def entry(self, table: str):
         m = self.manifest()
         if table not in m:
             raise KeyError(f"table {table!r} is not published in {self.root}")
         return m[table]
 
+    def path(self, table: str) -> str:
+        entry = self.entry(table)
+        if isinstance(entry, dict):
+            raise TypeError(f"table {table!r} is bucketed; it has one folder per bucket")
+        return entry
+
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(table))
+        entry = self.entry(table)
+        if isinstance(entry, dict):
+            return read_buckets(self.spark, entry)
+        return self.spark.read.parquet(entry)
 
     # -- writing ----------------------------------------------------------
     def stage(self) -> "Staging":
@@ -126,6 +138,24 @@ class Staging:
     def add(self, table: str, path: str) -> None:
         self.tables[table] = path
 
+    def write_buckets(self, table: str, df: DataFrame, num_buckets: int, keep: Mapping[str, str] | None = None) -> dict:
+        """Write `df` (with a BUCKET column) as one folder per bucket it holds; the
+        table's other buckets are the `keep` folders of an earlier version."""
+        path = self.folder(table)
+        df.write.mode("error").partitionBy(BUCKET).parquet(path)
+        written = {
+            name.split("=", 1)[1]: f"{path}/{name}"
+            for name in list_names(self.warehouse.spark, path)
+            if name.startswith(f"{BUCKET}=")
+        }
+        entry = {
+            "buckets": num_buckets,
+            "schema": df.drop(BUCKET).schema.json(),
+            "parts": {**dict(keep or {}), **written},
+        }
+        self.tables[table] = entry
+        return entry
+
     def set_meta(self, name: str, value: dict) -> None:
         """Publish a small JSON document with the tables (e.g. stream progress)."""
         self.tables[f"_meta_{name}"] = value
@@ -144,6 +174,16 @@ class Staging:
         delete_own(self.warehouse.spark, f"{self.warehouse.root}/v/{self.token}")
 
 
+def read_buckets(spark: SparkSession, entry: dict, buckets=None) -> DataFrame:
+    """Rows of a bucketed table, or only of the given buckets (others are not read)."""
+    schema = T.StructType.fromJson(json.loads(entry["schema"]))
+    parts = entry["parts"]
+    chosen = sorted(parts) if buckets is None else sorted(str(b) for b in buckets if str(b) in parts)
+    if not chosen:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[parts[b] for b in chosen])
+
+
 def publish_tables(warehouse: Warehouse, frames: Mapping[str, DataFrame]) -> dict[str, str]:
     """Write every frame, then publish them together; on error publish nothing."""
     staging = warehouse.stage()

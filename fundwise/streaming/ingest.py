@@ -11,6 +11,10 @@ the highest applied page_id, so:
   dropped, since page_ids grow with arrival;
 * a failing batch publishes nothing, and the query stops with the error.
 
+When the project table is bucketed (`plans.pipeline.bucket_projects`), a
+micro-batch reads and rewrites only the buckets its keys fall in, so small
+batches stay cheap however large the table grows.
+
 The Structured Streaming checkpoint records which files each batch read, so a
 restart resumes after the last committed batch.
 """
@@ -26,8 +30,8 @@ from pyspark.sql import types as T
 
 from fundwise.plans.facts import disaster_metrics
 from fundwise.plans.incremental import affected_groups, refresh_metrics
-from fundwise.plans.ingest import ingest
-from fundwise.storage import Warehouse
+from fundwise.plans.ingest import ingest, ingest_buckets
+from fundwise.storage import Warehouse, read_buckets
 
 log = logging.getLogger(__name__)
 
@@ -66,10 +70,18 @@ class StreamSink:
             if top is not None:
                 old = wh.read("public_assistance_projects")
                 keys_path = staging.folder("_touched_keys") if self.with_metrics else None
-                result = ingest(spark, pages, old, staging.folder("public_assistance_projects"), touched_keys_path=keys_path)
-                staging.add("public_assistance_projects", result.path)
-                if self.with_metrics:
+                entry = wh.entry("public_assistance_projects")
+                if isinstance(entry, dict):
+                    # Bucketed table: only the buckets this batch's keys fall in are rewritten.
+                    result = ingest_buckets(spark, pages, staging, "public_assistance_projects", entry,
+                                            touched_keys_path=keys_path)
+                    new = read_buckets(spark, staging.tables["public_assistance_projects"])
+                else:
+                    result = ingest(spark, pages, old, staging.folder("public_assistance_projects"),
+                                    touched_keys_path=keys_path)
+                    staging.add("public_assistance_projects", result.path)
                     new = spark.read.parquet(result.path)
+                if self.with_metrics:
                     groups = affected_groups(old, new, spark.read.parquet(keys_path))
                     staging.write("fact_disaster_metrics", refresh_metrics(wh.read("fact_disaster_metrics"), new, groups, self.run_ts))
             staging.set_meta(self.name, {"batch_id": batch_id, "high_water": top if top is not None else high_water})
