@@ -28,10 +28,10 @@ from pyspark.sql import functions as F
 
 from fundwise.plans.dimensions import dim_date, dim_location
 from fundwise.plans.facts import disaster_metrics, project_samples
-from fundwise.plans.ingest import bucketize, empty_projects, ingest
+from fundwise.plans.ingest import bucketize, empty_projects, ingest, ingest_buckets
 from fundwise.plans.ledger import record_run, seed_ledger
 from fundwise.schemas import LEDGER_SCHEMA, METRICS_SCHEMA, SAMPLES_SCHEMA
-from fundwise.storage import Warehouse
+from fundwise.storage import Warehouse, read_buckets
 
 log = logging.getLogger(__name__)
 
@@ -84,6 +84,18 @@ def init_warehouse(
     return wh
 
 
+def ingest_projects(spark: SparkSession, pages: DataFrame, warehouse: Warehouse, staging, **options):
+    """Stage the project table after `pages`; bucketed tables rewrite touched buckets only.
+    Returns the ingest result and the staged table."""
+    entry = warehouse.entry(PROJECTS)
+    if isinstance(entry, dict):
+        loaded = ingest_buckets(spark, pages, staging, PROJECTS, entry, **options)
+        return loaded, read_buckets(spark, staging.tables[PROJECTS])
+    loaded = ingest(spark, pages, warehouse.read(PROJECTS), staging.folder(PROJECTS), **options)
+    staging.add(PROJECTS, loaded.path)
+    return loaded, spark.read.parquet(loaded.path)
+
+
 def bucket_projects(warehouse: Warehouse, num_buckets: int) -> None:
     """Rewrite the published project table as `num_buckets` key buckets, so later
     upserts rewrite only the buckets they touch."""
@@ -160,10 +172,9 @@ def run_pipeline(
     staging = warehouse.stage()
     try:
         step("ingest")
-        loaded = ingest(spark, pages, warehouse.read(PROJECTS), staging.folder(PROJECTS))
-        staging.add(PROJECTS, loaded.path)
+        loaded, projects = ingest_projects(spark, pages, warehouse, staging)
         step("facts")
-        counts = stage_facts(staging, spark.read.parquet(loaded.path), run_ts)
+        counts = stage_facts(staging, projects, run_ts)
         step("ledger")
         ledger = record_run(warehouse.read(LEDGER), "COMPLETED", run_ts, loaded.projects_stored)
         staging.write(LEDGER, ledger.coalesce(1))
