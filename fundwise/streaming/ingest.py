@@ -30,8 +30,8 @@ from pyspark.sql import types as T
 
 from fundwise.plans.facts import disaster_metrics
 from fundwise.plans.incremental import affected_groups, refresh_metrics
-from fundwise.plans.ingest import ingest, ingest_buckets
-from fundwise.storage import Warehouse, read_buckets
+from fundwise.plans.pipeline import ingest_projects
+from fundwise.storage import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -70,17 +70,7 @@ class StreamSink:
             if top is not None:
                 old = wh.read("public_assistance_projects")
                 keys_path = staging.folder("_touched_keys") if self.with_metrics else None
-                entry = wh.entry("public_assistance_projects")
-                if isinstance(entry, dict):
-                    # Bucketed table: only the buckets this batch's keys fall in are rewritten.
-                    result = ingest_buckets(spark, pages, staging, "public_assistance_projects", entry,
-                                            touched_keys_path=keys_path)
-                    new = read_buckets(spark, staging.tables["public_assistance_projects"])
-                else:
-                    result = ingest(spark, pages, old, staging.folder("public_assistance_projects"),
-                                    touched_keys_path=keys_path)
-                    staging.add("public_assistance_projects", result.path)
-                    new = spark.read.parquet(result.path)
+                _, new = ingest_projects(spark, pages, wh, staging, touched_keys_path=keys_path)
                 if self.with_metrics:
                     groups = affected_groups(old, new, spark.read.parquet(keys_path))
                     staging.write("fact_disaster_metrics", refresh_metrics(wh.read("fact_disaster_metrics"), new, groups, self.run_ts))
