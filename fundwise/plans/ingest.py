@@ -166,7 +166,9 @@ def ingest(
         table.observe(stored, F.count(F.lit(1)).alias("rows")).write.mode("error").parquet(out_path)
         if touched_keys_path:
             cleaned.select(*KEY).distinct().write.mode("error").parquet(touched_keys_path)
-        return IngestResult(out_path, report.records_submitted, int(stored.get["rows"]), report.skipped_fields)
+        rows = int(stored.get["rows"])
+        log.info("submitted %d records, stored %d projects", report.records_submitted, rows)
+        return IngestResult(out_path, report.records_submitted, rows, report.skipped_fields)
     finally:
         cleaned.unpersist()
 
