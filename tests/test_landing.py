@@ -162,3 +162,25 @@ def test_row_fingerprints_follow_content(spark):
     c = {"disasterNumber": 1, "pwNumber": "1", "county": "B"}
     rows = landing.row_fingerprints(pages_df(spark, [envelope([a, b, c])])).orderBy("pos").collect()
     assert rows[0].fingerprint == rows[1].fingerprint != rows[2].fingerprint
+
+
+def test_validate_records_agrees_with_its_sql_statement(spark):
+    import duckdb
+
+    from fundwise.plans import sql
+    from tests.test_ingest import envelope, pages_df
+
+    # Records made up for the test: each breaks one load rule, one breaks none.
+    bad = [
+        {"disasterNumber": 1, "pwNumber": ""},
+        {"disasterNumber": 1, "pwNumber": "2", "hash": "b" * 70},
+        {"disasterNumber": 1, "pwNumber": "3", "totalObligated": "1e16", "federalShareObligated": "-inf"},
+        {"disasterNumber": "abc", "pwNumber": "4"},
+        {"disasterNumber": 5, "pwNumber": "5", "projectAmount": "12.5"},
+    ]
+    pages = pages_df(spark, [envelope(bad), envelope(bad[:2])])
+    con = duckdb.connect()
+    con.register("pa_pages", pages.toPandas())
+    expected = {tuple(r) for r in con.execute(sql.load("validate_records")).fetchall()}
+    got = {tuple(r) for r in landing.validate_records(pages).collect()}
+    assert got == expected and len(got) == 8
