@@ -69,6 +69,7 @@ def _warehouse(spark: SparkSession, data_dir: str, name: str) -> Warehouse:
 # -- loading ---------------------------------------------------------------------
 
 def ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert every landed page into the stored project table; returns the new table."""
     pages, base = _pages(spark, data_dir), _projects(spark, data_dir)
     out = config.scratch_path(spark, "ingest") + "/" + PROJECTS
     result = ingest(spark, pages, base, out)
@@ -76,6 +77,7 @@ def ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def full_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recreate the project table empty and load every landed page into it."""
     pages = _pages(spark, data_dir)
     wh = Warehouse(spark, config.scratch_path(spark, "reload"))
     recreate = wh.stage()  # drop and recreate the project table: publish an empty one
@@ -89,6 +91,7 @@ def full_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def insert_missing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add projects whose keys the stored table lacks (first arrival wins); existing rows untouched."""
     pages, base = _pages(spark, data_dir), _projects(spark, data_dir)
     cleaned = cleaned_batch(pages)
     inspect_batch(cleaned).raise_on_breach()
@@ -100,16 +103,19 @@ def insert_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unnest_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One raw record per landed array element, fields renamed, values as text."""
     return _unnest_records(_pages(spark, data_dir))
 
 
 def clean_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One typed, cleaned row per landed record, without merging keys."""
     return _clean_records(_pages(spark, data_dir))
 
 
 # -- facts, ledger, whole run ------------------------------------------------------
 
 def build_disaster_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild and publish the per-disaster, per-state metrics fact."""
     wh = _warehouse(spark, data_dir, "metrics")
     staging = wh.stage()
     staging.write(METRICS, disaster_metrics(wh.read(PROJECTS), RUN_TS))
@@ -118,6 +124,7 @@ def build_disaster_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_project_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild and publish the per-project fact with size flag and amount band."""
     wh = _warehouse(spark, data_dir, "samples")
     staging = wh.stage()
     staging.write(SAMPLES, project_samples(wh.read(PROJECTS), RUN_TS))
@@ -126,20 +133,24 @@ def build_project_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The location dimension: 56 states and territories with region and division."""
     return dim_location(config.prepare(spark))
 
 
 def build_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calendar dimension from 2000-01-01 through AS_OF plus two years."""
     return dim_date(config.prepare(spark), AS_OF)
 
 
 def refresh_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild both facts and publish them together; returns rows written per fact."""
     wh = _warehouse(spark, data_dir, "refresh")
     counts = _refresh_facts(spark, wh, RUN_TS)
     return spark.createDataFrame(sorted(counts.items()), "table_name string, row_count bigint")
 
 
 def record_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record a completed run in the ledger with the project table's row count."""
     wh = _warehouse(spark, data_dir, "ledger")
     rows = wh.read(PROJECTS).count()
     staging = wh.stage()
@@ -149,17 +160,20 @@ def record_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_etl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole run: ingest, both facts, ledger; returns the run's counts."""
     wh = _warehouse(spark, data_dir, "run")
     summary = run_pipeline(spark, _pages(spark, data_dir), wh, RUN_TS)
     return summary_frame(spark, summary)
 
 
 def ledger_from_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger status fields rebuilt from the history of fetch runs."""
     spark = config.prepare(spark)
     return _ledger_from_run_log(read_table(spark, data_dir, "etl_control"), read_table(spark, data_dir, "run_log"))
 
 
 def incremental_fact_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the landed pages and refresh only the metric groups they touch."""
     wh = _warehouse(spark, data_dir, "incremental")
     staging = wh.stage()
     staging.write(METRICS, disaster_metrics(wh.read(PROJECTS), PREVIOUS_RUN_TS))
@@ -169,6 +183,7 @@ def incremental_fact_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_clustered_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the project table and both facts clustered for their usual reads."""
     projects = _projects(spark, data_dir)
     root = config.scratch_path(spark, "clustered")
     paths = _write_clustered(projects, disaster_metrics(projects, RUN_TS), project_samples(projects, RUN_TS), root)
@@ -213,39 +228,48 @@ approx_amount_quantiles = _report(reports.approx_amount_quantiles)
 
 
 def funding_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Projects and funding per census region and division."""
     return reports.funding_by_region(_projects(spark, data_dir), dim_location(spark))
 
 
 def unknown_state_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """State codes the location dimension lacks, with their volume."""
     return reports.unknown_state_report(_projects(spark, data_dir), dim_location(spark))
 
 
 def calendar_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Projects whose declaration day is outside the calendar through AS_OF plus two years."""
     return reports.calendar_coverage_gaps(_projects(spark, data_dir), AS_OF)
 
 
 def top_projects_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The TOP_K largest funded projects of every state."""
     return reports.top_projects_per_state(_projects(spark, data_dir), TOP_K)
 
 
 def top_projects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The TOP_K largest rows of the project fact."""
     return reports.top_projects(project_samples(_projects(spark, data_dir), RUN_TS), TOP_K)
 
 
 def metrics_with_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The metrics fact with region and division of each state."""
     return reports.metrics_with_location(disaster_metrics(_projects(spark, data_dir), RUN_TS), dim_location(spark))
 
 
 def samples_with_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The project fact with calendar attributes of each declaration day."""
     samples = project_samples(_projects(spark, data_dir), RUN_TS)
     return reports.samples_with_calendar(samples, dim_date(spark, AS_OF))
 
 
 def project_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Projects of one state declared within a date range (see LOOKUP)."""
     return reports.project_lookup(_projects(spark, data_dir), **LOOKUP)
 
 
 def approx_funding_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Funding per state estimated from a SAMPLE_FRACTION sample of projects."""
     return reports.approx_funding_by_state(_projects(spark, data_dir), SAMPLE_FRACTION, SAMPLE_SEED)
 
 

@@ -174,6 +174,7 @@ def ingest(
 
 
 def empty_projects(spark: SparkSession) -> DataFrame:
+    """An empty project table with its declared schema."""
     return spark.createDataFrame([], PROJECT_SCHEMA)
 
 

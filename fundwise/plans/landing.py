@@ -44,6 +44,7 @@ def _arrival() -> Column:
 
 
 def latest_per_key(pages: DataFrame) -> DataFrame:
+    """Per record key: the last arriving record (page_id, pos) and how many arrived."""
     last = F.max(_arrival())
     return keyed_records(pages).groupBy(*KEY).agg(last.alias("_last"), F.count(F.lit(1)).alias("arrivals")).select(
         *KEY, F.col("_last.page_id").alias("page_id"), F.col("_last.pos").alias("pos"), "arrivals"
@@ -51,6 +52,7 @@ def latest_per_key(pages: DataFrame) -> DataFrame:
 
 
 def change_classification(pages: DataFrame, projects: DataFrame) -> DataFrame:
+    """Per record key: insert or update of a stored project, arrivals, first and last page."""
     keys = keyed_records(pages).groupBy(*KEY).agg(
         F.count(F.lit(1)).alias("arrivals"),
         F.min("page_id").alias("first_page_id"),
@@ -67,6 +69,7 @@ def change_classification(pages: DataFrame, projects: DataFrame) -> DataFrame:
 
 
 def late_updates_report(pages: DataFrame, projects: DataFrame) -> DataFrame:
+    """Records that will overwrite a stored project although their refresh time is older."""
     incoming = keyed_records(pages, iso_timestamp(null_sentinel(raw_field("lastRefresh"))).alias("incoming_refresh"))
     stored = projects.select(*KEY, F.col("last_refresh").alias("stored_refresh"))
     late = incoming.join(stored, list(KEY), "inner").where(F.col("incoming_refresh") < F.col("stored_refresh"))
@@ -74,6 +77,7 @@ def late_updates_report(pages: DataFrame, projects: DataFrame) -> DataFrame:
 
 
 def conflicting_duplicates(pages: DataFrame) -> DataFrame:
+    """Keys arriving more than once, with how many distinct amounts and statuses they carry."""
     rows = distinct_by_key(landed_records(pages).transform(clean_with_key))
     groups = rows.groupBy(*KEY).agg(
         F.count(F.lit(1)).alias("arrivals"),
@@ -96,6 +100,7 @@ def clean_with_key(records: DataFrame) -> DataFrame:
 
 
 def hash_change_report(pages: DataFrame, projects: DataFrame) -> DataFrame:
+    """Stored projects whose last incoming record carries a different source digest."""
     incoming = keyed_records(pages, null_sentinel(raw_field("hash")).alias("hash")).groupBy(*KEY).agg(
         F.max_by("hash", _arrival()).alias("incoming_hash")
     )
@@ -107,6 +112,7 @@ def hash_change_report(pages: DataFrame, projects: DataFrame) -> DataFrame:
 
 
 def key_truncation_collisions(pages: DataFrame) -> DataFrame:
+    """Worksheet numbers that become one key when cut to 50 characters."""
     rows = keyed_records(pages, raw_field("pwNumber").alias("raw_pw"))
     groups = rows.groupBy(*KEY).agg(
         F.countDistinct("raw_pw").alias("raw_values"), F.count(F.lit(1)).alias("records")
@@ -150,6 +156,7 @@ def page_summary(pages: DataFrame) -> DataFrame:
 
 
 def page_inventory(pages: DataFrame) -> DataFrame:
+    """Per page_id: run, offset, landing time, copies, record count and whether it ends its run."""
     return page_summary(pages).select(
         "page_id", "run_id", "page_offset", "fetched_at", "copies", "has_array",
         F.col("records").cast("int").alias("records"), (F.col("records") < PAGE_SIZE).alias("is_last"),
@@ -157,6 +164,7 @@ def page_inventory(pages: DataFrame) -> DataFrame:
 
 
 def run_summary(pages: DataFrame, run_log: DataFrame) -> DataFrame:
+    """Per logged run: landed pages, records, distinct keys, last offset and completeness."""
     per_page = page_summary(pages)
     per_run = per_page.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("pages"),
@@ -221,6 +229,7 @@ def _sentinel(src: str):
 
 
 def truncated_text_report(pages: DataFrame) -> DataFrame:
+    """Per text column: landed values longer than the stored width, and the longest."""
     metrics: dict[str, Column] = {}
     for col, width in TEXT_WIDTHS.items():
         src = COLUMN_SOURCE[col]
@@ -258,6 +267,7 @@ def _unparseable_amount(src: str):
 
 
 def dirty_value_profile(pages: DataFrame) -> DataFrame:
+    """Per source field: absent, JSON-null, sentinel and unparseable values in landed records."""
     metrics: dict[str, Column] = {}
     for src, col in SOURCE_FIELDS.items():
         metrics[f"absent_{col}"] = _count(_lacks(src))
@@ -288,6 +298,7 @@ def dirty_value_profile(pages: DataFrame) -> DataFrame:
 
 
 def skipped_fields_report(pages: DataFrame) -> DataFrame:
+    """Source fields the project table has no column for, with the records carrying them."""
     mapped = F.array(*[F.lit(f) for f in MAPPED_FIELDS])
     names = F.flatten(F.transform(
         F.col("records"),

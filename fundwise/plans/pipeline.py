@@ -189,6 +189,7 @@ def run_pipeline(
 
 
 def summary_frame(spark: SparkSession, summary: RunSummary) -> DataFrame:
+    """The run's counts as a one-row DataFrame."""
     return spark.createDataFrame(
         [asdict(summary)],
         "records_submitted bigint, projects_stored bigint, metrics_rows bigint, samples_rows bigint, status string",

@@ -46,6 +46,7 @@ def padded(c: Column) -> Column:
 # -- per dimension ---------------------------------------------------------
 
 def funding_by_state(projects: DataFrame) -> DataFrame:
+    """Projects, disasters, funding, federal share, mitigation and large projects per state code."""
     return projects.groupBy("state_abbreviation").agg(
         F.count(F.lit(1)).alias("projects"),
         F.countDistinct("disaster_number").alias("disasters"),
@@ -57,6 +58,7 @@ def funding_by_state(projects: DataFrame) -> DataFrame:
 
 
 def funding_by_disaster(projects: DataFrame) -> DataFrame:
+    """Per disaster: first declaration, most frequent incident type, states, projects, funding, largest amount."""
     return projects.groupBy("disaster_number").agg(
         F.min("declaration_date").alias("declaration_date"),
         F.mode("incident_type", deterministic=True).alias("incident_type"),
@@ -68,6 +70,7 @@ def funding_by_disaster(projects: DataFrame) -> DataFrame:
 
 
 def funding_by_region(projects: DataFrame, locations: DataFrame) -> DataFrame:
+    """Projects, funded projects, funding and disasters per census region and division (unknown states: null)."""
     located = with_location(projects.select("state_abbreviation", "disaster_number", "project_amount"), locations)
     return located.groupBy("region", "division").agg(
         F.count(F.lit(1)).alias("projects"),
@@ -78,6 +81,7 @@ def funding_by_region(projects: DataFrame, locations: DataFrame) -> DataFrame:
 
 
 def funding_by_month(projects: DataFrame) -> DataFrame:
+    """Projects, funding and disasters per year and month of declaration (null dates in one row)."""
     d = F.col("declaration_date")
     return (
         projects.select(
@@ -97,6 +101,7 @@ def funding_by_month(projects: DataFrame) -> DataFrame:
 
 
 def funding_by_weekday(projects: DataFrame) -> DataFrame:
+    """Projects and funding per day of week of declaration, with the weekend flag."""
     d = F.col("declaration_date")
     dow = (F.dayofweek(d) - 1).alias("day_of_week")
     return (
@@ -109,6 +114,7 @@ def funding_by_weekday(projects: DataFrame) -> DataFrame:
 
 
 def damage_category_breakdown(projects: DataFrame) -> DataFrame:
+    """Projects and funding per disaster and damage code, with the code's share of the disaster."""
     groups = projects.groupBy("disaster_number", "damage_category_code").agg(
         F.count(F.lit(1)).alias("projects"), money_sum("project_amount").alias("total_funding")
     )
@@ -118,6 +124,7 @@ def damage_category_breakdown(projects: DataFrame) -> DataFrame:
 
 
 def applicant_funding(projects: DataFrame) -> DataFrame:
+    """Per applicant: projects, disasters, states, funding and the obligation date span."""
     return (
         projects.where(F.col("applicant_id").isNotNull())
         .groupBy("applicant_id")
@@ -133,6 +140,7 @@ def applicant_funding(projects: DataFrame) -> DataFrame:
 
 
 def county_funding(projects: DataFrame) -> DataFrame:
+    """Projects, funding and distinct county names per state and county code."""
     return projects.groupBy("state_abbreviation", "county_code").agg(
         F.count(F.lit(1)).alias("projects"),
         money_sum("project_amount").alias("total_funding"),
@@ -141,6 +149,7 @@ def county_funding(projects: DataFrame) -> DataFrame:
 
 
 def workflow_breakdown(projects: DataFrame) -> DataFrame:
+    """Projects, funding and disasters per project status and process step."""
     return projects.groupBy("project_status", "project_process_step").agg(
         F.count(F.lit(1)).alias("projects"),
         money_sum("project_amount").alias("total_funding"),
@@ -149,6 +158,7 @@ def workflow_breakdown(projects: DataFrame) -> DataFrame:
 
 
 def incident_type_by_year(projects: DataFrame) -> DataFrame:
+    """Disasters, projects, funding and funding per disaster per incident type and declaration year."""
     groups = projects.groupBy("incident_type", F.year("declaration_date").alias("year")).agg(
         F.countDistinct("disaster_number").alias("disasters"),
         F.count(F.lit(1)).alias("projects"),
@@ -161,6 +171,7 @@ def incident_type_by_year(projects: DataFrame) -> DataFrame:
 
 
 def mitigation_by_incident(projects: DataFrame) -> DataFrame:
+    """Mitigation funding per incident type and its share of project funding."""
     groups = projects.groupBy("incident_type").agg(
         F.count(F.lit(1)).alias("projects"),
         F.count_if(F.col("mitigation_amount") > 0).alias("with_mitigation"),
@@ -171,6 +182,7 @@ def mitigation_by_incident(projects: DataFrame) -> DataFrame:
 
 
 def federal_share_by_disaster(projects: DataFrame) -> DataFrame:
+    """Obligated and federal-share totals per disaster and their ratio, with mitigation."""
     groups = projects.groupBy("disaster_number").agg(
         money_sum("total_obligated").alias("total_obligated"),
         money_sum("federal_share_obligated").alias("federal_share"),
@@ -188,6 +200,7 @@ def federal_share_by_disaster(projects: DataFrame) -> DataFrame:
 # -- amounts and bands -----------------------------------------------------
 
 def size_label_mismatch(projects: DataFrame) -> DataFrame:
+    """Funded projects whose source size label differs from their amount band."""
     funded = projects.where(_amount().isNotNull()).select(
         "disaster_number", "pw_number", "project_size", "project_amount", band().alias("amount_category")
     )
@@ -195,6 +208,7 @@ def size_label_mismatch(projects: DataFrame) -> DataFrame:
 
 
 def large_project_share(projects: DataFrame) -> DataFrame:
+    """Per state: funded projects, those above 100,000.00, their share and their funding."""
     large = _amount() > F.lit(LARGE_ABOVE)
     groups = projects.where(_amount().isNotNull()).groupBy("state_abbreviation").agg(
         F.count(F.lit(1)).alias("funded_projects"),
@@ -211,6 +225,7 @@ def large_project_share(projects: DataFrame) -> DataFrame:
 
 
 def amount_band_distribution(projects: DataFrame) -> DataFrame:
+    """Projects and funding per state and amount band."""
     return (
         projects.where(_amount().isNotNull())
         .groupBy("state_abbreviation", band().alias("amount_category"))
@@ -219,6 +234,7 @@ def amount_band_distribution(projects: DataFrame) -> DataFrame:
 
 
 def deobligation_report(projects: DataFrame) -> DataFrame:
+    """Per disaster and state with money taken back: such projects, their sum and net funding."""
     negative = _amount() < 0
     groups = projects.groupBy("disaster_number", "state_abbreviation").agg(
         F.count_if(negative).alias("deobligated_projects"),
@@ -237,6 +253,7 @@ def amount_percentiles_by_state(projects: DataFrame) -> DataFrame:
 # -- time ------------------------------------------------------------------
 
 def obligation_lag(projects: DataFrame) -> DataFrame:
+    """Per disaster: days from declaration to first obligation (count, min, max, mean, over a year)."""
     lag = F.datediff(F.to_date("first_obligation_date"), F.to_date("declaration_date"))
     rows = projects.where(F.col("first_obligation_date").isNotNull() & F.col("declaration_date").isNotNull())
     return rows.select("disaster_number", lag.alias("lag")).groupBy("disaster_number").agg(
@@ -249,6 +266,7 @@ def obligation_lag(projects: DataFrame) -> DataFrame:
 
 
 def cumulative_funding_by_disaster(projects: DataFrame) -> DataFrame:
+    """Per disaster and first-obligation day: projects, funding and running funding."""
     days = (
         projects.where(F.col("first_obligation_date").isNotNull() & _amount().isNotNull())
         .groupBy("disaster_number", F.to_date("first_obligation_date").alias("obligation_day"))
@@ -260,6 +278,7 @@ def cumulative_funding_by_disaster(projects: DataFrame) -> DataFrame:
 
 
 def yearly_state_funding(projects: DataFrame) -> DataFrame:
+    """Funding per state and obligation year beside the previous calendar year's."""
     years = (
         projects.where(F.col("first_obligation_date").isNotNull() & _amount().isNotNull())
         .groupBy("state_abbreviation", F.year("first_obligation_date").alias("year"))
@@ -275,6 +294,7 @@ def yearly_state_funding(projects: DataFrame) -> DataFrame:
 
 
 def quarterly_obligations(projects: DataFrame) -> DataFrame:
+    """Projects, obligated and federal-share totals per quarter of first obligation."""
     d = F.col("first_obligation_date")
     return (
         projects.where(d.isNotNull())
@@ -288,6 +308,7 @@ def quarterly_obligations(projects: DataFrame) -> DataFrame:
 
 
 def calendar_coverage_gaps(projects: DataFrame, as_of: dt.date) -> DataFrame:
+    """Projects whose declaration day is null or outside the calendar, by reason."""
     day = F.to_date("declaration_date")
     reason = (
         F.when(F.col("declaration_date").isNull(), "null_date")
@@ -309,6 +330,7 @@ def calendar_coverage_gaps(projects: DataFrame, as_of: dt.date) -> DataFrame:
 # -- ranks and top-k ---------------------------------------------------------
 
 def disaster_rank_in_state(projects: DataFrame) -> DataFrame:
+    """Disasters ranked by funding within each state (ties share a rank)."""
     totals = (
         projects.where(F.col("state_abbreviation").isNotNull())
         .groupBy("state_abbreviation", "disaster_number")
@@ -346,6 +368,7 @@ def top_projects(samples: DataFrame, k: int) -> DataFrame:
 # -- states and dimensions -------------------------------------------------
 
 def unknown_state_report(projects: DataFrame, locations: DataFrame) -> DataFrame:
+    """State codes missing from the location dimension, with their volume."""
     codes = locations.select(F.col("state").alias("_code"))
     unknown = projects.join(F.broadcast(codes), projects["state_abbreviation"] == F.col("_code"), "left_anti")
     return unknown.groupBy("state_abbreviation").agg(
@@ -356,6 +379,7 @@ def unknown_state_report(projects: DataFrame, locations: DataFrame) -> DataFrame
 
 
 def metrics_with_location(metrics: DataFrame, locations: DataFrame) -> DataFrame:
+    """The metrics fact with census region and division of each state."""
     return with_location(metrics, locations)
 
 
@@ -363,6 +387,7 @@ CALENDAR_COLUMNS = ["date_key", "year", "quarter", "month", "month_name", "day_o
 
 
 def samples_with_calendar(samples: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The project fact with calendar attributes of each declaration day."""
     return with_calendar(samples, calendar, "declaration_date", CALENDAR_COLUMNS)
 
 

@@ -35,12 +35,13 @@ def spread(pages: DataFrame) -> DataFrame:
     """Give the CPU-heavy JSON parse at least one task per core.
 
     Page tables are small on disk (compressed text) but expensive to parse; a file
-    with a single row group is read by one task. When the scan yields fewer
-    partitions than the session's parallelism, pages are hash-partitioned on
-    page_id first; large inputs already have enough splits and are left alone.
+    with a single row group is read by one task. When the scan yields fewer than
+    half as many partitions as the cluster has cores, pages are hash-partitioned on
+    page_id first; inputs with more splits are left alone, so a large landing area
+    is never shuffled just for this.
     """
     target = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < target:
+    if pages.rdd.getNumPartitions() * 2 <= target:
         return pages.repartition(target, "page_id")
     return pages
 
