@@ -23,7 +23,7 @@ from fundwise.plans.ingest import cleaned_batch, empty_projects, ingest, inspect
 from fundwise.plans.layout import write_clustered_tables as _write_clustered
 from fundwise.plans.ledger import ledger_from_run_log as _ledger_from_run_log
 from fundwise.plans.ledger import record_run as _record_run
-from fundwise.plans.pipeline import (
+from fundwise.plans.runs import (
     LEDGER,
     METRICS,
     PROJECTS,

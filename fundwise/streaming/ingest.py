@@ -11,7 +11,7 @@ the highest applied page_id, so:
   dropped, since page_ids grow with arrival;
 * a failing batch publishes nothing, and the query stops with the error.
 
-When the project table is bucketed (`plans.pipeline.bucket_projects`), a
+When the project table is bucketed (`plans.runs.bucket_projects`), a
 micro-batch reads and rewrites only the buckets its keys fall in, so small
 batches stay cheap however large the table grows.
 
@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 
 from fundwise.plans.facts import disaster_metrics
 from fundwise.plans.incremental import affected_groups, refresh_metrics
-from fundwise.plans.pipeline import ingest_projects
+from fundwise.plans.runs import ingest_projects
 from fundwise.storage import Warehouse
 
 log = logging.getLogger(__name__)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from fundwise import config
 from fundwise.plans.ingest import ingest, ingest_buckets, key_bucket
-from fundwise.plans.pipeline import PROJECTS, bucket_projects
+from fundwise.plans.runs import PROJECTS, bucket_projects
 from fundwise.storage import Warehouse
 
 

@@ -13,7 +13,7 @@ from fundwise.plans.dimensions import dim_date, dim_location
 from fundwise.plans.facts import disaster_metrics, project_samples
 from fundwise.plans.incremental import incremental_metrics_refresh
 from fundwise.plans.ingest import empty_projects, ingest
-from fundwise.plans.pipeline import METRICS, PROJECTS, init_warehouse
+from fundwise.plans.runs import METRICS, PROJECTS, init_warehouse
 from fundwise.schemas import PROJECT_COLUMNS, PROJECT_SCHEMA
 from tests.test_ingest import WORKED, envelope, pages_df
 

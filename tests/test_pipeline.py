@@ -8,7 +8,7 @@ import pytest
 
 from fundwise import config
 from fundwise.plans.ledger import ledger_from_run_log, record_run, seed_ledger
-from fundwise.plans.pipeline import (
+from fundwise.plans.runs import (
     LEDGER, METRICS, PROJECTS, SAMPLES, PipelineError, init_warehouse, refresh_facts, run_pipeline,
 )
 from fundwise.schemas import LEDGER_SCHEMA, PROCESS_NAME, PROJECT_COLUMNS, PROJECT_SCHEMA
