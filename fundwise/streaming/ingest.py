@@ -12,8 +12,9 @@ the highest applied page_id, so:
 * a failing batch publishes nothing, and the query stops with the error.
 
 When the project table is bucketed (`plans.runs.bucket_projects`), a
-micro-batch reads and rewrites only the buckets its keys fall in, so small
-batches stay cheap however large the table grows.
+micro-batch reads and rewrites only the buckets its keys fall in, and the metrics
+fact is folded from per-bucket partial aggregates of which only the rewritten
+buckets are recomputed, so small batches stay cheap however large the table grows.
 
 The Structured Streaming checkpoint records which files each batch read, so a
 restart resumes after the last committed batch.
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fundwise.plans.facts import disaster_metrics
-from fundwise.plans.incremental import affected_groups, refresh_metrics
+from fundwise.plans.incremental import PARTIALS, affected_groups, refresh_from_partials, refresh_metrics, seed_partials
 from fundwise.plans.runs import ingest_projects
 from fundwise.storage import Warehouse
 
@@ -68,12 +69,21 @@ class StreamSink:
         staging = wh.stage()
         try:
             if top is not None:
-                old = wh.read("public_assistance_projects")
-                keys_path = staging.folder("_touched_keys") if self.with_metrics else None
-                _, new = ingest_projects(spark, pages, wh, staging, touched_keys_path=keys_path)
-                if self.with_metrics:
-                    groups = affected_groups(old, new, spark.read.parquet(keys_path))
-                    staging.write("fact_disaster_metrics", refresh_metrics(wh.read("fact_disaster_metrics"), new, groups, self.run_ts))
+                old_entry = wh.entry("public_assistance_projects")
+                if isinstance(old_entry, dict):
+                    # Bucketed: rewrite touched buckets; re-aggregate only their partials.
+                    ingest_projects(spark, pages, wh, staging)
+                    if self.with_metrics:
+                        new_entry = staging.tables["public_assistance_projects"]
+                        refresh_from_partials(spark, wh, staging, old_entry, new_entry, self.run_ts)
+                else:
+                    old = wh.read("public_assistance_projects")
+                    keys_path = staging.folder("_touched_keys") if self.with_metrics else None
+                    _, new = ingest_projects(spark, pages, wh, staging, touched_keys_path=keys_path)
+                    if self.with_metrics:
+                        groups = affected_groups(old, new, spark.read.parquet(keys_path))
+                        fact = refresh_metrics(wh.read("fact_disaster_metrics"), new, groups, self.run_ts)
+                        staging.write("fact_disaster_metrics", fact)
             staging.set_meta(self.name, {"batch_id": batch_id, "high_water": top if top is not None else high_water})
             staging.publish()
         except BaseException:
@@ -100,11 +110,13 @@ def stream_ingest(
     if with_metrics and not warehouse.has("fact_disaster_metrics"):
         raise ValueError("the warehouse has no metrics fact to keep current")
     if with_metrics:
-        staging = warehouse.stage()
         current = warehouse.read("fact_disaster_metrics")
         if current.isEmpty():
+            staging = warehouse.stage()
             staging.write("fact_disaster_metrics", disaster_metrics(warehouse.read("public_assistance_projects"), run_ts))
             staging.publish()
+        if isinstance(warehouse.entry("public_assistance_projects"), dict) and not warehouse.has(PARTIALS):
+            seed_partials(spark, warehouse)
     source = (
         spark.readStream.schema(PAGES_SCHEMA)
         .option("maxFilesPerTrigger", max_files_per_trigger)

@@ -47,3 +47,15 @@ def test_bucketed_upsert_matches_full_rewrite(spark, sf0001):
     ingest(spark, pages, spark.read.parquet(base_path), out)
     a, b = wh.read(PROJECTS), spark.read.parquet(out)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_partials_merge_to_the_metrics(spark, data_root):
+    from fundwise.plans.facts import metrics_groups
+    from fundwise.plans.incremental import metric_partials, metrics_from_partials, with_bucket
+
+    for scale in ("sf0.01", "odd"):
+        projects = spark.read.parquet(os.path.join(data_root, scale, "project_base.parquet"))
+        merged = metrics_from_partials(metric_partials(with_bucket(projects, 16)))
+        direct = metrics_groups(projects)
+        assert merged.columns == direct.columns
+        assert merged.exceptAll(direct).count() == 0 and direct.exceptAll(merged).count() == 0
