@@ -29,6 +29,16 @@ TOUCHED = "_touched"
 CHANGE_ROW_BYTES = 1024
 
 
+def fits_broadcast(change_rows_bound: int | None, broadcast_bytes: int | None) -> bool:
+    """True when a change set of at most `change_rows_bound` rows fits the broadcast budget."""
+    return (
+        change_rows_bound is not None
+        and broadcast_bytes is not None
+        and broadcast_bytes > 0
+        and change_rows_bound * CHANGE_ROW_BYTES <= broadcast_bytes
+    )
+
+
 def latest_per_column(
     batch: DataFrame,
     keys: Sequence[str],
@@ -92,13 +102,7 @@ def upsert(
     merged = _merged_columns(target_columns, keys, change_columns, reset_on_touch, on_insert)
     dtypes = dict(target.dtypes)
 
-    small = (
-        change_rows_bound is not None
-        and broadcast_bytes is not None
-        and broadcast_bytes > 0
-        and change_rows_bound * CHANGE_ROW_BYTES <= broadcast_bytes
-    )
-    if not small:
+    if not fits_broadcast(change_rows_bound, broadcast_bytes):
         joined = stored.join(ch, list(keys), "full_outer")
         return joined.select(*merged).select(*[F.col(c).cast(dtypes[c]) for c in target_columns])
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fundwise.operators.cleaning import clean
-from fundwise.operators.merge import latest_per_column, upsert
+from fundwise.operators.merge import fits_broadcast, latest_per_column, upsert
 from fundwise.schemas import AUDIT_COLUMNS, KEY, PROJECT_SCHEMA, VALUE_COLUMNS
 from fundwise.sources.pages import landed_records
 from fundwise.storage import BUCKET, Staging, read_buckets
@@ -94,6 +95,21 @@ def broadcast_budget(spark: SparkSession) -> int:
     return int(raw) if raw.lstrip("-").isdigit() else -1
 
 
+def _changes(cleaned: DataFrame, run_ts: dt.datetime | None):
+    changes = latest_per_column(
+        cleaned,
+        KEY,
+        VALUE_COLUMNS,
+        ARRIVAL_ORDER,
+        carried={c: F.col(f"_carried_{c}") for c in VALUE_COLUMNS},
+    )
+    if run_ts is None:
+        return changes, AUDIT_COLUMNS, None
+    stamp = F.lit(run_ts).cast("timestamp_ntz")
+    changes = changes.withColumn("_new_updated_at", F.struct(stamp.alias("v")))
+    return changes, (), {"created_at": stamp}
+
+
 def merge_batch(
     base: DataFrame,
     cleaned: DataFrame,
@@ -107,28 +123,32 @@ def merge_batch(
     records carry them; with it, touched keys get `updated_at = run_ts` and new keys
     also `created_at = run_ts`.
     """
-    changes = latest_per_column(
-        cleaned,
-        KEY,
-        VALUE_COLUMNS,
-        ARRIVAL_ORDER,
-        carried={c: F.col(f"_carried_{c}") for c in VALUE_COLUMNS},
-    )
-    if run_ts is None:
-        reset, on_insert = AUDIT_COLUMNS, None
-    else:
-        stamp = F.lit(run_ts).cast("timestamp_ntz")
-        changes = changes.withColumn("_new_updated_at", F.struct(stamp.alias("v")))
-        reset, on_insert = (), {"created_at": stamp}
-    return upsert(
-        base,
-        changes,
-        KEY,
-        reset_on_touch=reset,
-        on_insert=on_insert,
-        change_rows_bound=report.rows_seen,
-        broadcast_bytes=broadcast_bytes,
-    )
+    changes, reset, on_insert = _changes(cleaned, run_ts)
+    return upsert(base, changes, KEY, reset_on_touch=reset, on_insert=on_insert,
+                  change_rows_bound=report.rows_seen, broadcast_bytes=broadcast_bytes)
+
+
+@contextmanager
+def merged_batch(
+    base: DataFrame,
+    cleaned: DataFrame,
+    report: BatchReport,
+    broadcast_bytes: int,
+    run_ts: dt.datetime | None = None,
+):
+    """`merge_batch` for one write: when the change set is broadcast it is computed
+    once and kept (it is bounded by the broadcast budget) for both of its uses,
+    then released."""
+    changes, reset, on_insert = _changes(cleaned, run_ts)
+    held = None
+    if fits_broadcast(report.rows_seen, broadcast_bytes):
+        held = changes = changes.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield upsert(base, changes, KEY, reset_on_touch=reset, on_insert=on_insert,
+                     change_rows_bound=report.rows_seen, broadcast_bytes=broadcast_bytes)
+    finally:
+        if held is not None:
+            held.unpersist()
 
 
 @dataclass
@@ -161,9 +181,10 @@ def ingest(
     try:
         report = inspect_batch(cleaned)
         report.raise_on_breach()
-        table = merge_batch(base.select(*PROJECT_SCHEMA.fieldNames()), cleaned, report, broadcast_budget(spark), run_ts)
         stored = Observation("projects_stored")
-        table.observe(stored, F.count(F.lit(1)).alias("rows")).write.mode("error").parquet(out_path)
+        base = base.select(*PROJECT_SCHEMA.fieldNames())
+        with merged_batch(base, cleaned, report, broadcast_budget(spark), run_ts) as table:
+            table.observe(stored, F.count(F.lit(1)).alias("rows")).write.mode("error").parquet(out_path)
         if touched_keys_path:
             cleaned.select(*KEY).distinct().write.mode("error").parquet(touched_keys_path)
         rows = int(stored.get["rows"])
@@ -214,12 +235,12 @@ def ingest_buckets(
             r[0] for r in cleaned.select(key_bucket(n).alias("b")).distinct().collect() if r[0] is not None
         )
         base = read_buckets(spark, entry, touched).select(*PROJECT_SCHEMA.fieldNames())
-        merged = merge_batch(base, cleaned, report, broadcast_budget(spark), run_ts)
         keep = {b: p for b, p in entry["parts"].items() if int(b) not in set(touched)}
         written = Observation("rows_written")
-        new_entry = staging.write_buckets(
-            table, bucketize(merged, n).observe(written, F.count(F.lit(1)).alias("rows")), n, keep
-        )
+        with merged_batch(base, cleaned, report, broadcast_budget(spark), run_ts) as merged:
+            new_entry = staging.write_buckets(
+                table, bucketize(merged, n).observe(written, F.count(F.lit(1)).alias("rows")), n, keep
+            )
         if touched_keys_path:
             cleaned.select(*KEY).distinct().write.mode("error").parquet(touched_keys_path)
         kept_rows = read_buckets(spark, entry, [int(b) for b in keep]).count() if keep else 0
