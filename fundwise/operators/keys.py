@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundwise import config
+
 
 def _partitions(df: DataFrame, requested: int | None) -> int:
     if requested:
@@ -28,6 +30,7 @@ def with_surrogate_key(
 ) -> DataFrame:
     """Add `name` (bigint) = 1..n following `order` (a total order over the rows)."""
     n = _partitions(df, num_partitions)
+    config.checkpoint_dir(df.sparkSession)  # the shared checkpoint folder must be known
     local = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
