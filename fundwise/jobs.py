@@ -249,7 +249,7 @@ def top_projects_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_projects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The TOP_K largest rows of the project fact."""
-    return reports.top_projects(project_samples(_projects(spark, data_dir), RUN_TS), TOP_K)
+    return reports.top_projects_from_table(_projects(spark, data_dir), RUN_TS, TOP_K)
 
 
 def metrics_with_location(spark: SparkSession, data_dir: str) -> DataFrame:

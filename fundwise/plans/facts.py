@@ -87,10 +87,12 @@ def project_samples(projects: DataFrame, run_ts: dt.datetime, *, num_partitions:
     return keyed.select(*SAMPLES_SCHEMA.fieldNames())
 
 
-def samples_rows(projects: DataFrame, run_ts: dt.datetime) -> DataFrame:
-    """The project fact without project_id (no dense key, purely map-side)."""
+def samples_rows(projects: DataFrame, run_ts: dt.datetime, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The project fact's columns without a dense key (purely map-side); `keep` names
+    input columns to carry in front, e.g. an id computed elsewhere."""
     amount = F.col("project_amount")
     return projects.where(amount.isNotNull()).select(
+        *keep,
         "disaster_number",
         "state_abbreviation",
         "declaration_date",

@@ -17,6 +17,7 @@ from fundwise.operators.aggregates import amount_band, exact_average
 from fundwise.operators.enrich import with_calendar, with_location
 from fundwise.operators.quantiles import exact_percentiles
 from fundwise.plans.dimensions import CALENDAR_START, calendar_end
+from fundwise.plans.facts import samples_rows
 from fundwise.schemas import LARGE_ABOVE, MEDIUM_BELOW, PROJECT_COLUMNS, SMALL_BELOW
 
 
@@ -365,6 +366,36 @@ def top_projects(samples: DataFrame, k: int) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
+def top_projects_from_table(projects: DataFrame, run_ts: dt.datetime, k: int) -> DataFrame:
+    """The k largest rows of the project fact, computed without building the fact.
+
+    A per-partition top-k finds the k rows (ties to the smaller key, which is what
+    the smaller project_id means); each row's project_id is 1 plus the number of
+    funded rows with a smaller (disaster_number, pw_number), counted for all k rows
+    in one aggregation. Two scans and no sort of the whole table; only the k keys
+    reach the driver.
+    """
+    funded = projects.where(_amount().isNotNull())
+    top = (
+        funded.orderBy(F.col("project_amount").desc(), "disaster_number", "pw_number")
+        .limit(k)
+        .select("disaster_number", "pw_number")
+        .collect()
+    )
+    d, p = F.col("disaster_number"), F.col("pw_number")
+    before = [
+        F.count_if((d < F.lit(r.disaster_number)) | ((d == F.lit(r.disaster_number)) & (p < F.lit(r.pw_number))))
+        for r in top
+    ]
+    counts = funded.agg(*[c.alias(f"c{i}") for i, c in enumerate(before)]).first() if top else None
+    ids = funded.sparkSession.createDataFrame(
+        [(r.disaster_number, r.pw_number, int(counts[f"c{i}"]) + 1) for i, r in enumerate(top)],
+        "disaster_number int, pw_number string, project_id long",
+    )
+    rows = funded.join(F.broadcast(ids), ["disaster_number", "pw_number"])
+    return top_projects(samples_rows(rows, run_ts, keep=("project_id",)), k)
+
+
 # -- states and dimensions -------------------------------------------------
 
 def unknown_state_report(projects: DataFrame, locations: DataFrame) -> DataFrame:

@@ -163,3 +163,18 @@ def test_exact_percentiles_match_nearest_rank(projects, rows):
         assert r.funded_projects == len(v)
         assert r.p50 == v[max(1, math.ceil(0.5 * len(v))) - 1]
         assert r.p90 == v[max(1, math.ceil(0.9 * len(v))) - 1]
+
+
+def test_direct_top_k_equals_top_k_of_the_fact(spark, projects):
+    from pyspark.sql import functions as F
+
+    # Made-up ties: many rows share the largest amounts.
+    tied = projects.withColumn(
+        "project_amount", F.when(F.col("project_amount") > 50000, F.lit(77777.77).cast("decimal(18,2)"))
+        .otherwise(F.col("project_amount")))
+    for df in (projects, tied):
+        for k in (1, 10, 25):
+            direct = reports.top_projects_from_table(df, RUN_TS, k)
+            via_fact = reports.top_projects(project_samples(df, RUN_TS), k)
+            assert direct.columns == via_fact.columns
+            assert sorted(direct.collect()) == sorted(via_fact.collect())
