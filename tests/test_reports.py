@@ -129,6 +129,10 @@ def test_clustered_tables_read_the_same(spark, projects):
                  "declaration_date >= '2010-01-01' and declaration_date < '2011-01-01'"]:
         assert stored.where(cond).exceptAll(projects.where(cond)).count() == 0
         assert projects.where(cond).exceptAll(stored.where(cond)).count() == 0
+    # Clustering lets a disaster filter touch few files (Parquet min/max statistics).
+    files = stored.select(F.input_file_name()).distinct().count()
+    hit = stored.where("disaster_number = 2196").select(F.input_file_name()).distinct().count()
+    assert files == 4 and hit <= 2
     m = spark.read.parquet(paths["fact_disaster_metrics"])
     assert m.where("disaster_number = 2196 and state_abbreviation = 'VA'").count() == \
         metrics.where("disaster_number = 2196 and state_abbreviation = 'VA'").count()
