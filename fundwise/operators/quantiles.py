@@ -29,21 +29,19 @@ def exact_percentiles(
     ceil(p * n) of the ascending values (nearest rank, no interpolation)."""
     rows = df.where(F.col(value).isNotNull()).select(group, value)
     numbered = with_surrogate_key(rows, "_rank", [F.col(group).asc_nulls_first(), F.col(value).asc()])
-    firsts = numbered.groupBy(group).agg(F.min("_rank").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    positions = nearest_rank_positions("_n", fractions)
+    firsts = numbered.groupBy(group).agg(F.min("_rank").alias("_first"), F.count(F.lit(1)).alias("n"))
+    positions = nearest_rank_positions("n", fractions)
+    # Wanted global positions: one row per group and fraction (small: groups x fractions).
     wanted = firsts.select(
-        group, "_first", "_n", *[(F.col("_first") + positions[p] - 1).alias(f"_at{i}") for i, p in enumerate(fractions)]
-    )
-    picks = []
-    for i, name in enumerate(names):
-        pick = numbered.join(
-            wanted.select(F.col(group).alias("_g"), F.col(f"_at{i}").alias("_rank")), "_rank"
-        ).select(F.col("_g").alias(group), F.col(value).alias(name))
-        picks.append(pick)
-    out = wanted.select(group, F.col("_n").alias("n"))
-    for pick in picks:
-        out = out.join(pick, out[group].eqNullSafe(pick[group]), "left").drop(pick[group])
-    return out
+        group,
+        "n",
+        F.explode(F.array(*[
+            F.struct(F.lit(name).alias("name"), (F.col("_first") + positions[p] - 1).alias("_rank"))
+            for p, name in zip(fractions, names)
+        ])).alias("w"),
+    ).select(group, "n", "w.name", "w._rank")
+    picked = numbered.select("_rank", value).join(wanted, "_rank")
+    return picked.groupBy(group, "n").pivot("name", list(names)).agg(F.first(value))
 
 
 def rank_tolerance(n: int, relative: float = 0.01) -> int:
