@@ -22,9 +22,10 @@ from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fundwise.functions.parse import amount_out_of_range, iso_timestamp, null_sentinel, parse_amount, truncate_text
-from fundwise.schemas import AMOUNT_COLUMNS, DATE_COLUMNS, HASH_WIDTH, SOURCE_FIELDS, TEXT_WIDTHS
+from fundwise.schemas import AMOUNT_COLUMNS, DATE_COLUMNS, HASH_WIDTH, NULL_SENTINELS, SOURCE_FIELDS, TEXT_WIDTHS
 from fundwise.sources.pages import extra_fields, landed_records, page_carries, raw_field
 
 
@@ -108,3 +109,52 @@ def clean_records(pages: DataFrame) -> DataFrame:
     """One cleaned row per landed record (page_id, pos); a repeated page_id counts once."""
     cleaned = clean(landed_records(pages))
     return cleaned.select("page_id", "pos", *SOURCE_FIELDS.values()).dropDuplicates(["page_id", "pos"])
+
+
+# -- the same rules as table-level operators over any DataFrame -------------------------
+
+def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Rename the columns present in `mapping`; others pass through, absent entries are ignored."""
+    return df.withColumnsRenamed({old: new for old, new in mapping.items() if old in df.columns})
+
+
+def coerce_timestamps(df: DataFrame, columns) -> DataFrame:
+    """ISO 8601 text to UTC timestamp_ntz in the given columns (bad values become null)."""
+    return df.withColumns({c: iso_timestamp(F.col(c).cast("string")) for c in columns if c in df.columns})
+
+
+def coerce_amounts(df: DataFrame, columns, fill=0) -> DataFrame:
+    """Numeric text to decimal(18,2) in the given columns; bad or missing values become `fill`."""
+    fill_value = F.lit(fill).cast("decimal(18,2)")
+    return df.withColumns(
+        {c: F.coalesce(parse_amount(F.col(c).cast("string")), fill_value) for c in columns if c in df.columns}
+    )
+
+
+def normalize_nulls(df: DataFrame, sentinels=NULL_SENTINELS) -> DataFrame:
+    """Exact sentinel strings become null in text columns, NaN becomes null in float columns."""
+    out = {}
+    for f in df.schema.fields:
+        if isinstance(f.dataType, T.StringType):
+            out[f.name] = F.when(F.col(f.name).isin(*sentinels), F.lit(None).cast("string")).otherwise(F.col(f.name))
+        elif isinstance(f.dataType, (T.FloatType, T.DoubleType)):
+            out[f.name] = F.nanvl(F.col(f.name), F.lit(None).cast(f.dataType))
+    return df.withColumns(out)
+
+
+def truncate_strings(df: DataFrame, limits: dict[str, int]) -> DataFrame:
+    """Cut text columns to their widths in characters."""
+    return df.withColumns({c: truncate_text(F.col(c), n) for c, n in limits.items() if c in df.columns})
+
+
+def conform(df: DataFrame, schema: T.StructType) -> tuple[DataFrame, list[str]]:
+    """Keep the columns the target schema has (missing ones are not added) and name,
+    sorted, the ones it lacks."""
+    names = set(schema.fieldNames())
+    return df.select(*[c for c in df.columns if c in names]), sorted(c for c in df.columns if c not in names)
+
+
+def cast_to_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Cast present columns to the schema's types (ANSI: a bad value raises)."""
+    types = {f.name: f.dataType for f in schema.fields}
+    return df.select(*[F.col(c).cast(types[c]).alias(c) if c in types else F.col(c) for c in df.columns])
