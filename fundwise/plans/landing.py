@@ -139,11 +139,22 @@ def row_fingerprints(pages: DataFrame) -> DataFrame:
 
 # -- per page ----------------------------------------------------------------
 
-def page_summary(pages: DataFrame) -> DataFrame:
-    """One row per distinct page_id: run, offset, landing time, copies, array presence and size."""
+def _record_key_struct(m: Column) -> Column:
+    return F.struct(
+        F.try_element_at(m, F.lit("disasterNumber")).try_cast("int").alias("disaster_number"),
+        F.substring(F.try_element_at(m, F.lit("pwNumber")), 1, TEXT_WIDTHS["pw_number"]).alias("pw_number"),
+    )
+
+
+def page_summary(pages: DataFrame, *, with_keys: bool = False) -> DataFrame:
+    """One row per distinct page_id: run, offset, landing time, copies, array presence
+    and size; with `with_keys`, the record keys of the page (parsed once, map-side)."""
+    extra = []
+    if with_keys:
+        extra = [F.coalesce(F.transform(F.col("records"), _record_key_struct), F.array()).alias("keys")]
     parsed = parse_pages(pages).select(
         "page_id", "run_id", "page_offset", "fetched_at",
-        F.col("records").isNotNull().alias("has_array"), F.col("n_records").alias("records"),
+        F.col("records").isNotNull().alias("has_array"), F.col("n_records").alias("records"), *extra,
     )
     return parsed.groupBy("page_id").agg(
         F.first("run_id").alias("run_id"),
@@ -152,6 +163,7 @@ def page_summary(pages: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("copies"),
         F.first("has_array").alias("has_array"),
         F.first("records").alias("records"),
+        *([F.first("keys").alias("keys")] if with_keys else []),
     )
 
 
@@ -165,21 +177,22 @@ def page_inventory(pages: DataFrame) -> DataFrame:
 
 def run_summary(pages: DataFrame, run_log: DataFrame) -> DataFrame:
     """Per logged run: landed pages, records, distinct keys, last offset and completeness."""
-    per_page = page_summary(pages)
-    per_run = per_page.groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("pages"),
-        F.sum("records").cast("long").alias("records"),
-        F.max("page_offset").alias("max_offset"),
-        (F.max_by("records", "page_offset") < PAGE_SIZE).alias("complete"),
+    per_page = page_summary(pages, with_keys=True)
+    # One row per page key (or one row for a page without records); the page's own
+    # figures count on its first row only, so one aggregation gives every measure.
+    rows = per_page.select(
+        "run_id", "page_id", "page_offset", "records", F.posexplode_outer("keys").alias("i", "k")
     )
-    keys = (
-        landed_records(pages, keep=("run_id",))
-        .select("run_id", *record_key())
-        .groupBy("run_id")
-        .agg(F.countDistinct(*KEY).alias("distinct_keys"))
+    first = F.coalesce(F.col("i"), F.lit(0)) == 0
+    per_run = rows.groupBy("run_id").agg(
+        F.count_if(first).alias("pages"),
+        F.sum(F.when(first, F.col("records"))).cast("long").alias("records"),
+        F.max("page_offset").alias("max_offset"),
+        (F.max_by(F.when(first, F.col("records")), F.when(first, F.col("page_offset"))) < PAGE_SIZE).alias("complete"),
+        F.countDistinct("k.disaster_number", "k.pw_number").alias("distinct_keys"),
     )
     runs = run_log.select("run_id", "status", F.col("started_at").cast("timestamp_ntz").alias("started_at"))
-    out = runs.join(per_run, "run_id", "left").join(keys, "run_id", "left")
+    out = runs.join(per_run, "run_id", "left")
     return out.select(
         "run_id", "status", "started_at",
         F.coalesce("pages", F.lit(0)).cast("long").alias("pages"),
