@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from fundwise import config
@@ -93,12 +94,15 @@ def full_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 def insert_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add projects whose keys the stored table lacks (first arrival wins); existing rows untouched."""
     pages, base = _pages(spark, data_dir), _projects(spark, data_dir)
-    cleaned = cleaned_batch(pages)
-    inspect_batch(cleaned).raise_on_breach()
-    first = first_per_key(cleaned.select("page_id", "pos", *SOURCE_FIELDS.values()), KEY, ("page_id", "pos"))
-    extended = _insert_missing(base, first.drop("page_id", "pos"), KEY)
-    out = config.scratch_path(spark, "insert-missing") + "/" + PROJECTS
-    extended.write.parquet(out)
+    cleaned = cleaned_batch(pages).persist(StorageLevel.MEMORY_AND_DISK)  # parsed once, used twice
+    try:
+        inspect_batch(cleaned).raise_on_breach()
+        first = first_per_key(cleaned.select("page_id", "pos", *SOURCE_FIELDS.values()), KEY, ("page_id", "pos"))
+        extended = _insert_missing(base, first.drop("page_id", "pos"), KEY)
+        out = config.scratch_path(spark, "insert-missing") + "/" + PROJECTS
+        extended.write.parquet(out)
+    finally:
+        cleaned.unpersist()
     return spark.read.parquet(out)
 
 
