@@ -236,15 +236,11 @@ def ingest_buckets(
         )
         base = read_buckets(spark, entry, touched).select(*PROJECT_SCHEMA.fieldNames())
         keep = {b: p for b, p in entry["parts"].items() if int(b) not in set(touched)}
-        written = Observation("rows_written")
         with merged_batch(base, cleaned, report, broadcast_budget(spark), run_ts) as merged:
-            new_entry = staging.write_buckets(
-                table, bucketize(merged, n).observe(written, F.count(F.lit(1)).alias("rows")), n, keep
-            )
+            new_entry = staging.write_buckets(table, bucketize(merged, n), n, keep, entry.get("rows"))
         if touched_keys_path:
             cleaned.select(*KEY).distinct().write.mode("error").parquet(touched_keys_path)
-        kept_rows = read_buckets(spark, entry, [int(b) for b in keep]).count() if keep else 0
-        stored = kept_rows + int(written.get["rows"])
+        stored = sum(new_entry["rows"].values())
         return IngestResult(new_entry["parts"], report.records_submitted, stored, report.skipped_fields)
     finally:
         cleaned.unpersist()

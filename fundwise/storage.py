@@ -138,20 +138,36 @@ class Staging:
     def add(self, table: str, path: str) -> None:
         self.tables[table] = path
 
-    def write_buckets(self, table: str, df: DataFrame, num_buckets: int, keep: Mapping[str, str] | None = None) -> dict:
+    def write_buckets(
+        self,
+        table: str,
+        df: DataFrame,
+        num_buckets: int,
+        keep: Mapping[str, str] | None = None,
+        kept_rows: Mapping[str, int] | None = None,
+    ) -> dict:
         """Write `df` (with a BUCKET column) as one folder per bucket it holds; the
-        table's other buckets are the `keep` folders of an earlier version."""
+        table's other buckets are the `keep` folders of an earlier version, whose row
+        counts `kept_rows` are carried over. The entry records rows per bucket."""
+        spark = self.warehouse.spark
         path = self.folder(table)
         df.write.mode("error").partitionBy(BUCKET).parquet(path)
         written = {
             name.split("=", 1)[1]: f"{path}/{name}"
-            for name in list_names(self.warehouse.spark, path)
+            for name in list_names(spark, path)
             if name.startswith(f"{BUCKET}=")
         }
+        # Rows per written bucket, from the new files only (kept buckets keep their counts).
+        counts = {}
+        if written:
+            counts = {str(r[0]): int(r[1]) for r in spark.read.parquet(path).groupBy(BUCKET).count().collect()}
+        kept = dict(keep or {})
+        old_rows = dict(kept_rows or {})
         entry = {
             "buckets": num_buckets,
             "schema": df.drop(BUCKET).schema.json(),
-            "parts": {**dict(keep or {}), **written},
+            "parts": {**kept, **written},
+            "rows": {**{b: old_rows.get(b, 0) for b in kept}, **counts},
         }
         self.tables[table] = entry
         return entry
