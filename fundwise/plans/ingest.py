@@ -55,16 +55,21 @@ def cleaned_batch(pages: DataFrame) -> DataFrame:
 
 
 def inspect_batch(cleaned: DataFrame) -> BatchReport:
-    """Counts and breaches of a cleaned batch (small aggregations, nothing collected per row)."""
+    """Counts, breaches and unknown fields of a cleaned batch: one small aggregation
+    (a second one only to detail breaches), nothing collected per row."""
     per_page = cleaned.groupBy("page_id").agg(
         (F.max("pos") + 1).alias("n"),
         F.count(F.lit(1)).alias("rows"),
         F.max(F.size("violations")).alias("worst"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("extra_fields")))).alias("extra"),
     )
+    # The set of distinct per-page extra-field lists is small (bounded by the source's
+    # field combinations), so it travels with the one-row summary.
     summary = per_page.agg(
         F.coalesce(F.sum("n"), F.lit(0)).alias("submitted"),
         F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"),
         F.coalesce(F.max("worst"), F.lit(0)).alias("worst"),
+        F.collect_set(F.when(F.size("extra") > 0, F.col("extra"))).alias("extra"),
     ).first()
     breaches: dict[tuple[str, str], int] = {}
     if summary["worst"]:
@@ -76,9 +81,7 @@ def inspect_batch(cleaned: DataFrame) -> BatchReport:
             .collect()
         )
         breaches = {(r["rule"], r["column_name"]): r["count"] for r in found}
-    skipped = sorted(
-        r[0] for r in cleaned.select(F.explode("extra_fields").alias("f")).distinct().collect()
-    )
+    skipped = sorted({name for names in summary["extra"] for name in names})
     if skipped:
         log.info("skipping fields the project table lacks: %s", skipped)
     return BatchReport(int(summary["submitted"]), int(summary["rows"]), skipped, breaches)
