@@ -120,6 +120,7 @@ def stream_ingest(
     source = (
         spark.readStream.schema(PAGES_SCHEMA)
         .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("recursiveFileLookup", "true")  # landing folders may nest (per run, per day)
         .parquet(landing_dir)
     )
     writer = source.writeStream.foreachBatch(StreamSink(warehouse, run_ts, with_metrics=with_metrics)).option(
