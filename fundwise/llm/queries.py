@@ -2,12 +2,35 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
+from fundwise import config
+from fundwise.llm.bpe import bpe_encode
 from fundwise.llm.simhash import simhash_groups
+from fundwise.llm.token_store import read_token_store, write_token_store
 from fundwise.sources.tables import read_table
 
 
+def vocabulary_path() -> str:
+    """The vocabulary that the queries use, in the folder named by TOKENIZER_DIR."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint of every document and the group of near copies it belongs to."""
     return simhash_groups(read_table(spark, data_dir, "documents"), shingle=3, max_bits=3)
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token count of every document, with digests of its ids and of the text decoded from them."""
+    docs = read_table(spark, data_dir, "documents")
+    return bpe_encode(docs, vocabulary_path(), with_ids=False, with_digests=True)
+
+
+def token_store_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the token ids of all documents to a seekable store, and read it back."""
+    folder = config.scratch_path(spark, "tokens")
+    write_token_store(read_table(spark, data_dir, "documents"), folder, vocabulary_path())
+    return read_token_store(spark, folder, with_ids=False)
