@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fundwise import config
 from fundwise.llm.bpe import bpe_encode
+from fundwise.llm.licenses import scan_licenses
+from fundwise.llm.pii import BASE_KINDS, find_personal_data
 from fundwise.llm.simhash import simhash_groups
 from fundwise.llm.token_store import read_token_store, write_token_store
 from fundwise.sources.tables import read_table
@@ -34,3 +37,20 @@ def token_store_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = config.scratch_path(spark, "tokens")
     write_token_store(read_table(spark, data_dir, "documents"), folder, vocabulary_path())
     return read_token_store(spark, folder, with_ids=False)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts of the base kinds and the places of all spans."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    found = find_personal_data(read_table(spark, data_dir, "documents"))
+    counts = [F.expr(f"cast(size(filter(spans, s -> s.kind = '{k}')) as bigint) as n_{k}") for k in BASE_KINDS]
+    base = F.filter("spans", lambda s: s["kind"].isin(*BASE_KINDS))
+    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences stated in every document."""
+    return scan_licenses(read_table(spark, data_dir, "documents"))
