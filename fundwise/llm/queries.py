@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 
 from fundwise import config
 from fundwise.llm.bpe import bpe_encode
+from fundwise.llm.embedding_dedup import near_duplicate_vectors
 from fundwise.llm.licenses import scan_licenses
 from fundwise.llm.pii import BASE_KINDS, find_personal_data
 from fundwise.llm.simhash import simhash_groups
+from fundwise.llm.substring_dedup import remove_repeated_passages
 from fundwise.llm.token_store import read_token_store, write_token_store
+from fundwise.llm.toxicity import fit_toxicity, score_toxicity
+from fundwise.llm.url_filter import filter_urls, page_links
 from fundwise.sources.tables import read_table
 
 
@@ -54,3 +58,39 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licences stated in every document."""
     return scan_licenses(read_table(spark, data_dir, "documents"))
+
+
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and groups of near-duplicate vectors within each label."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.98)
+
+
+URL_RULES = [
+    ("allow", "com/"),
+    ("block", "example.com/en/"),
+    ("allow", "www.example.com/en/"),
+    ("block", "net/es/"),
+    ("block", "net/fr/"),
+]
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by URL_RULES and by the redirects and canonical links of the pages."""
+    pages = read_table(spark, data_dir, "pages")
+    return filter_urls(pages, URL_RULES, page_links(pages))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that every document keeps after passages of earlier documents are removed."""
+    return remove_repeated_passages(read_table(spark, data_dir, "documents"), with_text=False)
+
+
+TOXIC_FROM = 0.7
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from two thirds of the labels; the rest is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    docs, labels = (read_table(spark, data_dir, t) for t in ("documents", "labels"))
+    scores = score_toxicity(docs, fit_toxicity(docs, labels.where(~held_out)))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
