@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fundwise import config
 from fundwise.llm.bpe import bpe_encode
+from fundwise.llm.decontamination import find_benchmark_items
 from fundwise.llm.embedding_dedup import near_duplicate_vectors
 from fundwise.llm.licenses import scan_licenses
 from fundwise.llm.pii import BASE_KINDS, find_personal_data
@@ -88,9 +89,22 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 TOXIC_FROM = 0.7
 
 
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labels that may be learned from: those of two thirds of the ids."""
+    return read_table(spark, data_dir, "labels").where(~_held_out())
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learned from two thirds of the labels; the rest is held out."""
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    docs, labels = (read_table(spark, data_dir, t) for t in ("documents", "labels"))
-    scores = score_toxicity(docs, fit_toxicity(docs, labels.where(~held_out)))
-    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+    docs = read_table(spark, data_dir, "documents")
+    scores = score_toxicity(docs, fit_toxicity(docs, training_labels(spark, data_dir)))
+    return scores.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold benchmark items, with the items."""
+    return find_benchmark_items(*(read_table(spark, data_dir, t) for t in ("documents", "benchmark")))

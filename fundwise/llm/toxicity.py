@@ -20,6 +20,7 @@ from functools import partial
 
 import ahocorasick
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -202,3 +203,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
     kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     return rows.mapInArrow(partial(_scores, model), f"id {kind}, score double").withColumnRenamed("id", id_col)
+
+
+def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7, text_col: str = "text") -> DataFrame:
+    """The rows of `docs` that score below `threshold`, with all their columns; null texts stay."""
+
+    @F.pandas_udf("double")
+    def scored(texts: pd.Series) -> pd.Series:
+        return texts.map(model.score).astype("float64")
+
+    return docs.where(scored(F.col(text_col)) < threshold)
