@@ -8,9 +8,8 @@ into that space and compared with all passages. Close ones are only candidates:
 longest common subsequence of words must cover most of the passage, or a good part of
 it together with the item's answer.
 
-Only words of the benchmark count, so windows without enough of them are passed over by
-a bound that no candidate can miss. The benchmark is handled in blocks of fixed size,
-and so is all that is sent to the executors.
+The benchmark is handled in blocks of fixed size, which bounds all that is sent to the
+executors.
 """
 
 from __future__ import annotations
@@ -29,6 +28,7 @@ BLOCK_ITEMS = 512
 RANK = 128
 KEPT_SHARE = 0.95  # of a passage's length in the latent space, else it adds a direction
 HALF = 32  # words; a window is two halves, and windows overlap by one
+SCANNED = 256 * HALF  # words projected at once
 LONGEST = 60  # words of a passage; longer items are cut
 COVERAGE, COSINE = 0.5, 0.3  # of a candidate
 COPIED, REWORDED, ANSWERED = 0.8, 0.5, 0.8  # common share of passage, of passage with answer, of answer
@@ -117,25 +117,22 @@ class _Retrieval:
         latent = vectors @ basis
         self.lengths = np.linalg.norm(vectors, axis=1).astype(np.float32)
         self.queries = (latent / np.linalg.norm(latent, axis=1, keepdims=True)).astype(np.float32)
-        # The most that one word can add to the product with any passage, over that passage's length.
-        self.most = np.append((vectors / self.lengths[:, None]).max(axis=0) * idf, 0).astype(np.float32)
-        self.least = COVERAGE * float(self.lengths.min()) * KEPT_SHARE
 
     def search(self, words: list[bytes]) -> dict[int, tuple[float, int]]:
         """Per item of the block: the largest common share and the window's first word."""
         if not words:
             return {}
-        places = np.fromiter(map(self.places.get, words, repeat(len(self.most) - 1)), np.int32, len(words))
-        halves = np.arange(0, len(words), HALF)
-        bound = np.add.reduceat(self.most[places], halves)
-        bound[:-1] += bound[1:]
+        places = np.fromiter(map(self.places.get, words, repeat(len(self.space) - 1)), np.int32, len(words))
         found: dict[int, tuple[float, int]] = {}
-        for half in np.flatnonzero(bound >= self.least):
-            start = int(half) * HALF
-            latent = self.space[places[start : start + 2 * HALF]].sum(axis=0)
-            products = self.queries @ latent
-            close = (products >= COVERAGE * self.lengths) & (products >= COSINE * np.linalg.norm(latent))
-            for k in np.flatnonzero(close):
+        for first in range(0, len(words), SCANNED):  # the half after a part belongs to its last window
+            part = places[first : first + SCANNED + HALF]
+            latent = np.add.reduceat(self.space[part], np.arange(0, len(part), HALF), axis=0)
+            latent[:-1] += latent[1:]
+            products = latent @ self.queries.T
+            lengths = np.sqrt(np.einsum("ij,ij->i", latent, latent))
+            close = (products >= COVERAGE * self.lengths) & (products >= COSINE * lengths[:, None])
+            for half, k in zip(*np.nonzero(close)):
+                start = first + int(half) * HALF
                 passage, answer = self.passages[k]
                 region = words[max(0, start - HALF) : start + 3 * HALF]
                 share = common_length(passage, region) / len(passage)

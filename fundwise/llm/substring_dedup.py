@@ -1,17 +1,16 @@
 """Removal of word sequences that an earlier document already has, by recompression.
 
-Recompression names neighbouring symbols again and again: every symbol falls on the left
-or right side of a partition, and a left symbol followed by a right one becomes one new
-symbol. Names are hashes of what they stand for, so they are the same in all documents
-without any exchange. Since a merge depends on the two symbols alone, equal passages
-get equal symbols inside, and only their ends depend on what stands around them. (A run of
-one repeated word stays as it is: a symbol is never on both sides.)
-
-After two rounds a symbol stands for up to four words, and in a window of 13 words all
-symbols that touch the middle seven are settled by the window itself. Each window is
-filed under the longest pair of neighbouring symbols there. Pairs found in a single
-document, by far the most, rule their windows out. The others are compared word by word,
-through hashes of 96 bits, so shared symbols only propose and whole windows decide.
+Recompression gives names to neighbouring symbols in rounds. In the first, every word falls
+on the left or right side of a partition, and a left word followed by a right one becomes
+one symbol. The second names runs of three symbols. Names are hashes of what they stand
+for, so all documents share them without any exchange. Since a merge depends on the two
+words alone, equal passages get equal symbols inside, and only their first and last word
+depend on what stands around them. (A repeated word never merges with itself.)
+
+Each window of 13 words is filed under the smallest name among the runs within its middle
+eleven words, so equal windows are always filed under the same name. Names found in a
+single document, by far the most, rule their windows out. The other windows are compared
+word by word, through hashes of 96 bits: shared names only propose, whole windows decide.
 """
 
 from __future__ import annotations
@@ -28,7 +27,7 @@ from pyspark.sql import functions as F
 from fundwise.llm.graph import materialise, scratch
 
 WINDOW = 13
-_EDGE = 3  # words at each end of a window whose symbols can depend on what stands outside
+_EDGE = 1  # words at each end of a window whose symbols can depend on what stands outside
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], dtype=np.uint64)
 _HALF = np.uint64(32)
 
@@ -42,37 +41,34 @@ def _word_hashes(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, words), dtype=np.uint64, count=len(words))
 
 
-def _merged(symbols: np.ndarray, sizes: np.ndarray, turn: int) -> tuple[np.ndarray, np.ndarray]:
-    """One round: name every left symbol and the right symbol after it as one."""
-    left = (_mixed(symbols + _ODD[turn]) & np.uint64(1)).astype(bool)
+def _merged(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One round: name every left symbol and the right symbol after it as one; also how many each name holds."""
+    left = (_mixed(symbols) & np.uint64(1)).astype(bool)
     pairs = np.flatnonzero(left[:-1] & ~left[1:])
-    symbols, sizes = symbols.copy(), sizes.copy()
-    symbols[pairs] = _mixed(symbols[pairs] * _ODD[0] + symbols[pairs + 1] * _ODD[1] + _ODD[turn])
-    sizes[pairs] += sizes[pairs + 1]
+    symbols, sizes = symbols.copy(), np.ones(len(symbols), dtype=np.int64)
+    symbols[pairs] = _mixed(symbols[pairs] * _ODD[0] + symbols[pairs + 1] * _ODD[1])
+    sizes[pairs] = 2
     kept = np.ones(len(symbols), dtype=bool)
     kept[pairs + 1] = False
     return symbols[kept], sizes[kept]
 
 
 def window_symbols(hashes: np.ndarray) -> np.ndarray:
-    """For every window of a document, the name of the symbol pair that it is filed under."""
-    symbols, sizes = hashes, np.ones(len(hashes), dtype=np.int64)
-    for turn in (0, 1):
-        symbols, sizes = _merged(symbols, sizes, turn)
-    # The four highest bits hold the length, so that the smallest name is of a longest pair.
-    length = (np.uint64(15) - (sizes[:-1] + sizes[1:]).astype(np.uint64)) << np.uint64(60)
-    names = length | (_mixed(symbols[:-1] * _ODD[1] + symbols[1:] * _ODD[2]) >> np.uint64(4))
+    """For every window of a document, the name that it is filed under."""
+    symbols, sizes = _merged(hashes)
+    # The second round names every run of three neighbouring symbols.
+    names = _mixed(symbols[:-2] * _ODD[0] + symbols[1:-1] * _ODD[1] + symbols[2:] * _ODD[2])
     at = np.repeat(np.arange(len(symbols)), sizes)
     count = len(hashes) - WINDOW + 1
-    low, high = at[_EDGE : _EDGE + count], at[WINDOW - 1 - _EDGE : WINDOW - 1 - _EDGE + count]
-    # Smallest name from low up to high - 1, from minima over 1, 2 and 4 neighbours.
+    low, high = at[_EDGE : _EDGE + count], at[WINDOW - 1 - _EDGE : WINDOW - 1 - _EDGE + count] - 1
+    # Smallest name from low up to high - 1, from minima over 1, 2, 4 and 8 neighbours.
     minima = [names]
-    for step in (1, 2):
+    for step in (1, 2, 4):
         longer = minima[-1].copy()
         longer[:-step] = np.minimum(longer[:-step], longer[step:])
         minima.append(longer)
     reach = high - low
-    level = np.where(reach >= 4, 2, np.where(reach >= 2, 1, 0))
+    level = (reach >= 2).astype(np.int64) + (reach >= 4) + (reach >= 8)
     table = np.stack(minima)
     return np.minimum(table[level, low], table[level, high - (1 << level)])
 
