@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -32,8 +31,9 @@ def prepare(spark: SparkSession) -> SparkSession:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    Read from the SparkContext or `spark.checkpoint.dir`; only when neither is set
-    (a local session, as in tests) a fresh local folder is taken and registered.
+    Read from the SparkContext or `spark.checkpoint.dir`. Only a local session, as in
+    tests, may leave both unset and gets a fresh local folder; on a cluster each executor
+    would write to its own disk, so there it is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -41,6 +41,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="fundwise-checkpoints-")
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")
@@ -49,7 +51,3 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder inside the shared checkpoint location."""
     return f"{checkpoint_dir(spark)}/fundwise-{name}-{uuid.uuid4().hex[:12]}"
-
-
-def env_setting(name: str, default: str | None = None) -> str | None:
-    return os.environ.get(name, default)

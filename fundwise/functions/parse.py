@@ -42,6 +42,8 @@ def iso_timestamp(c: Column) -> Column:
         | F.array_contains(sign, F.substring(c, -5, 1))
         | F.array_contains(sign, F.substring(c, -3, 1))
     )
+    # A time without seconds gets them: the cast needs all three parts.
+    c, given = F.regexp_replace(c, r"(T\d{2}:\d{2})(?=Z|[+-]|$)", "$1:00"), c
     instant_text = (
         F.when(F.length(c) == 10, F.concat(c, F.lit("T00:00:00Z")))
         .when(has_zone, c)
@@ -49,7 +51,7 @@ def iso_timestamp(c: Column) -> Column:
     )
     instant = instant_text.try_cast("timestamp")
     utc = F.convert_timezone(F.current_timezone(), F.lit("UTC"), instant.cast("timestamp_ntz"))
-    return F.when(c.rlike(ISO_8601), utc)
+    return F.when(given.rlike(ISO_8601), utc)
 
 
 def parse_amount(c: Column) -> Column:

@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from fundwise.functions.parse import amount_out_of_range, iso_timestamp, null_sentinel, parse_amount, truncate_text
 from fundwise.schemas import AMOUNT_COLUMNS, DATE_COLUMNS, HASH_WIDTH, NULL_SENTINELS, SOURCE_FIELDS, TEXT_WIDTHS
-from fundwise.sources.pages import extra_fields, landed_records, page_carries, raw_field
+from fundwise.sources.pages import extra_fields, landed_records, page_carries, raw_field, text_field
 
 
 
@@ -82,7 +82,7 @@ def clean(records: DataFrame, *, with_flags: bool = False) -> DataFrame:
     raw = records.select(
         *base_cols,
         *(["malformed"] if has_malformed else []),
-        *[raw_field(src).alias(RAW + col) for src, col in SOURCE_FIELDS.items()],
+        *[(text_field if col in TEXT_WIDTHS else raw_field)(src).alias(RAW + col) for src, col in SOURCE_FIELDS.items()],
         *[page_carries(src).alias(f"_carried_{col}") for src, col in SOURCE_FIELDS.items()],
         *([extra_fields().alias("extra_fields")] if with_flags else []),
     )

@@ -45,18 +45,36 @@ def latest_per_column(
     columns: Sequence[str],
     order: Sequence[str],
     carried: dict[str, Column] | None = None,
+    with_arrival: bool = False,
 ) -> DataFrame:
     """One row per key: `_new_<c>` = struct(v) of the last arrival (by `order`) whose
-    `carried[c]` is true, else null. Without `carried`, every arrival carries every column."""
+    `carried[c]` is true, else null. Without `carried`, every arrival carries every column.
+    `with_arrival` adds that arrival's order to the struct, as `at`."""
     ordering = F.struct(*[F.col(o) for o in order])
     aggs = []
     for c in columns:
         flag = (carried or {}).get(c)
         rank = ordering if flag is None else F.when(flag, ordering)
-        aggs.append(F.max_by(F.struct(F.col(c).alias("v")), rank).alias(NEW + c))
+        value = F.struct(F.col(c).alias("v"), *([ordering.alias("at")] if with_arrival else []))
+        aggs.append(F.max_by(value, rank).alias(NEW + c))
     return batch.groupBy(*keys).agg(*aggs)
 
 
+def arrivals_per_column(batch: DataFrame, keys: Sequence[str], order: Sequence[str], carried: dict[str, Column]) -> DataFrame:
+    """One row per key: `at_<c>`, the last arrival that carries column c, and `at`, the last of all."""
+    ordering = F.struct(*[F.col(o) for o in order])
+    latest = [F.max(F.when(flag, ordering)).alias(f"at_{c}") for c, flag in carried.items()]
+    return batch.groupBy(*keys).agg(F.max(ordering).alias("at"), *latest)
+
+
+def without_late(changes: DataFrame, arrivals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Changes (made `with_arrival`) less the values that a later arrival has already set."""
+    columns = [c[len(NEW):] for c in changes.columns if c.startswith(NEW)]
+    known = arrivals.select(*keys, *[f"at_{c}" for c in columns])
+    newer = {c: F.col(f"at_{c}").isNull() | (F.col(NEW + c)["at"] > F.col(f"at_{c}")) for c in columns}
+    return changes.join(known, list(keys), "left").select(*keys, *[F.when(newer[c], F.col(NEW + c)).alias(NEW + c) for c in columns])
+
+
 def _merged_columns(target_columns: Sequence[str], keys: Sequence[str], change_columns: set[str],
                     reset_on_touch: Sequence[str], on_insert: dict[str, Column] | None) -> list[Column]:
     out = []

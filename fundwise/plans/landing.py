@@ -16,7 +16,7 @@ from fundwise.functions.fingerprint import map_fingerprint
 from fundwise.functions.parse import amount_out_of_range, iso_timestamp, null_sentinel, parse_amount
 from fundwise.operators.cleaning import clean
 from fundwise.schemas import AMOUNT_COLUMNS, DATE_COLUMNS, KEY, NULL_SENTINELS, PAGE_SIZE, SOURCE_FIELDS, TEXT_WIDTHS
-from fundwise.sources.pages import MAPPED_FIELDS, landed_records, parse_pages, raw_field
+from fundwise.sources.pages import MAPPED_FIELDS, as_written, landed_records, parse_pages, raw_field, text_field
 
 COLUMN_SOURCE = {col: src for src, col in SOURCE_FIELDS.items()}
 
@@ -25,7 +25,7 @@ def record_key() -> list[Column]:
     """disasterNumber as an integer and pwNumber cut to its stored width, from `rec`."""
     return [
         raw_field("disasterNumber").try_cast("int").alias("disaster_number"),
-        F.substring(raw_field("pwNumber"), 1, TEXT_WIDTHS["pw_number"]).alias("pw_number"),
+        F.substring(text_field("pwNumber"), 1, TEXT_WIDTHS["pw_number"]).alias("pw_number"),
     ]
 
 
@@ -113,7 +113,7 @@ def hash_change_report(pages: DataFrame, projects: DataFrame) -> DataFrame:
 
 def key_truncation_collisions(pages: DataFrame) -> DataFrame:
     """Worksheet numbers that become one key when cut to 50 characters."""
-    rows = keyed_records(pages, raw_field("pwNumber").alias("raw_pw"))
+    rows = keyed_records(pages, text_field("pwNumber").alias("raw_pw"))
     groups = rows.groupBy(*KEY).agg(
         F.countDistinct("raw_pw").alias("raw_values"), F.count(F.lit(1)).alias("records")
     )
@@ -121,8 +121,11 @@ def key_truncation_collisions(pages: DataFrame) -> DataFrame:
 
 
 def validate_records(pages: DataFrame) -> DataFrame:
-    """Every rule breach of the cleaned records (one row per page_id, pos, rule, column)."""
-    cleaned = clean(landed_records(pages, include_malformed=True), with_flags=True)
+    """Every rule breach of the cleaned records (one row per page_id, pos, rule, column).
+
+    A body that is not JSON has no records to check; the load itself refuses such a page.
+    """
+    cleaned = clean(landed_records(pages), with_flags=True)
     breaches = cleaned.select("page_id", "pos", F.explode("violations").alias("v"))
     return breaches.select(
         "page_id", "pos", F.col("v.rule").alias("rule"), F.col("v.column_name").alias("column_name")
@@ -141,8 +144,8 @@ def row_fingerprints(pages: DataFrame) -> DataFrame:
 
 def _record_key_struct(m: Column) -> Column:
     return F.struct(
-        F.try_element_at(m, F.lit("disasterNumber")).try_cast("int").alias("disaster_number"),
-        F.substring(F.try_element_at(m, F.lit("pwNumber")), 1, TEXT_WIDTHS["pw_number"]).alias("pw_number"),
+        _value(m, "disasterNumber").try_cast("int").alias("disaster_number"),
+        F.substring(_value(m, "pwNumber"), 1, TEXT_WIDTHS["pw_number"]).alias("pw_number"),
     )
 
 
@@ -214,7 +217,7 @@ def _count(predicate) -> Column:
 
 
 def _value(m: Column, field: str) -> Column:
-    return F.try_element_at(m, F.lit(field))
+    return as_written(F.try_element_at(m, F.lit(field)))
 
 
 def _has(m: Column, field: str) -> Column:

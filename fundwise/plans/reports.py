@@ -470,9 +470,10 @@ def project_lookup(
 
 def approx_distinct_applicants(projects: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Distinct applicants per state from mergeable HLL sketches: exact while a sketch
-    is in its small-cardinality list mode, about 0.8% relative error beyond."""
+    is in its small-cardinality list mode, about 0.8% relative error beyond. Ids are
+    prefixed, since sketches skip empty text."""
     return projects.groupBy("state_abbreviation").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("applicant_id", lg_config_k)).alias("applicants"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), "applicant_id"), lg_config_k)).alias("applicants"),
         F.count(F.lit(1)).alias("projects"),
     )
 
@@ -495,10 +496,14 @@ def approx_amount_quantiles(projects: DataFrame, accuracy: int = 10000) -> DataF
 
 
 def approx_funding_by_state(projects: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Totals per state estimated from an independent Bernoulli sample of rows."""
+    """Totals per state estimated from a sample of projects.
+
+    A hash of the project's key and the seed decides, so the sample does not depend on
+    how the input is split."""
     if not 0 < fraction <= 1:
         raise ValueError("fraction must be in (0, 1]")
-    kept = projects.select("state_abbreviation", "project_amount").sample(withReplacement=False, fraction=fraction, seed=seed)
+    place = F.pmod(F.xxhash64("disaster_number", "pw_number", F.lit(seed)), F.lit(1_000_000_000))
+    kept = projects.where(place < int(fraction * 1_000_000_000))
     return kept.groupBy("state_abbreviation").agg(
         (F.count(F.lit(1)) / F.lit(fraction)).cast("double").alias("est_projects"),
         (F.sum("project_amount").cast("double") / F.lit(fraction)).alias("est_funding"),

@@ -3,8 +3,9 @@
 A landed page is a row `(page_id, run_id, page_offset, fetched_at, body)` whose body
 is the API's JSON envelope with the records in an array under RECORD_ARRAY. Bodies
 are parsed once per page with `from_json` into `array<map<string,string>>`: a map
-keeps the difference between a field that is absent and one that is JSON null, and
-numbers keep their written digits as text. Everything stays JVM-side.
+keeps the difference between a field that is absent and one that is JSON null. Numbers
+are put in quotes behind NUMBER_MARK first, so they keep their digits as written and
+stay distinct from text. Everything stays JVM-side.
 
 Copies of a page (the same page_id landed twice) are byte-identical. Operators
 that need each page once either deduplicate on `(page_id, pos)` together with a
@@ -24,6 +25,11 @@ from fundwise.schemas import RECORD_ARRAY, SOURCE_FIELDS
 ENVELOPE_SCHEMA = f"struct<{RECORD_ARRAY}: array<map<string,string>>, _corrupt_record: string>"
 _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
 
+# Stands before the digits of a JSON number in record maps; a private-use character.
+NUMBER_MARK = "\ue000"
+# Whatever is no number (whole strings are stepped over), then a number.
+_NUMBERS = r'\G((?:[^"\d\-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?\d[\d.eE+\-]*+)'
+
 MAPPED_FIELDS = tuple(SOURCE_FIELDS)
 
 
@@ -50,7 +56,8 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     """Add `records` (the record array, null when absent), `page_fields` (field names any
     record on the page carries), `n_records` and `malformed` (body is not a JSON object)."""
     pages = spread(pages)
-    env = F.from_json(F.col("body"), ENVELOPE_SCHEMA, _PARSE_OPTIONS)
+    body = F.regexp_replace("body", _NUMBERS, f'$1"{NUMBER_MARK}$2"')
+    env = F.from_json(body, ENVELOPE_SCHEMA, _PARSE_OPTIONS)
     records = env.getField(RECORD_ARRAY)
     fields = F.array_distinct(F.flatten(F.transform(records, lambda m: F.coalesce(F.map_keys(m), F.array().cast("array<string>")))))
     return (
@@ -85,10 +92,24 @@ def landed_records(
     ).withColumn("pos", F.col("pos").cast("int"))
 
 
+def as_written(value: Column) -> Column:
+    """A value of a record map as the page writes it, without NUMBER_MARK."""
+    return F.ltrim(value, F.lit(NUMBER_MARK))
+
+
 @cache
 def raw_field(field: str) -> Column:
     """Text of a source field of `rec`; null when absent or JSON null."""
-    return F.try_element_at(F.col("rec"), F.lit(field))
+    return as_written(F.try_element_at(F.col("rec"), F.lit(field)))
+
+
+@cache
+def text_field(field: str) -> Column:
+    """A source field of `rec` for a text column: a whole number becomes integer text."""
+    value = F.try_element_at(F.col("rec"), F.lit(field))
+    number = as_written(value)
+    whole = F.when(value.startswith(NUMBER_MARK) & number.rlike("[.eE]"), number.try_cast("decimal(38,6)"))
+    return F.when(whole == F.floor(whole), whole.cast("decimal(38,0)").cast("string")).otherwise(number)
 
 
 @cache

@@ -1,14 +1,13 @@
 """Landed pages as a stream of micro-batches into the project table.
 
-`readStream` picks up page files as they land (oldest first); `foreachBatch` runs
-the batch ingest on each micro-batch and publishes the new project table (and,
-optionally, the incrementally refreshed metrics fact) together with the stream's
-progress in one manifest switch. The progress holds the last applied batch id and
-the highest applied page_id, so:
-
-* a micro-batch replayed after a restart (same batch id) is skipped;
-* a page landed again later (same page_id, at or below the high-water mark) is
-  dropped, since page_ids grow with arrival;
+`readStream` picks up page files as they land; `foreachBatch` runs the batch ingest on
+each micro-batch and publishes the new project table (and, optionally, the incrementally
+refreshed metrics fact) in one manifest switch. Beside the projects stands a table of
+arrivals: for every key that the stream has touched and every column, the page and
+position that its value came from. A record sets a column only if it arrived later, so:
+
+* pages can be delivered in any order and split, and late pages count in their place;
+* a page or micro-batch that is read again, also under a new checkpoint, changes nothing;
 * a failing batch publishes nothing, and the query stops with the error.
 
 When the project table is bucketed (`plans.runs.bucket_projects`), a
@@ -23,10 +22,8 @@ restart resumes after the last committed batch.
 from __future__ import annotations
 
 import datetime as dt
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fundwise.plans.facts import disaster_metrics
@@ -34,8 +31,6 @@ from fundwise.plans.incremental import PARTIALS, affected_groups, refresh_from_p
 from fundwise.plans.runs import ingest_projects
 from fundwise.storage import Warehouse
 
-log = logging.getLogger(__name__)
-
 PAGES_SCHEMA = T.StructType([
     T.StructField("page_id", T.LongType()),
     T.StructField("run_id", T.LongType()),
@@ -44,47 +39,42 @@ PAGES_SCHEMA = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
-PROGRESS = "stream"
+ARRIVALS = "project_arrivals"
 
 
 class StreamSink:
-    """Idempotent per-batch apply of landed pages to a warehouse."""
+    """Applies batches of landed pages to a warehouse; applying one again changes nothing."""
 
-    def __init__(self, warehouse: Warehouse, run_ts: dt.datetime, *, with_metrics: bool = False, name: str = PROGRESS):
+    def __init__(self, warehouse: Warehouse, run_ts: dt.datetime, *, with_metrics: bool = False):
         self.warehouse = warehouse
         self.run_ts = run_ts
         self.with_metrics = with_metrics
-        self.name = name
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+    def __call__(self, pages: DataFrame, batch_id: int) -> None:
         wh = self.warehouse
-        spark = batch.sparkSession
-        progress = wh.meta(self.name)
-        if batch_id <= progress.get("batch_id", -1):
-            log.info("batch %s already applied, skipped", batch_id)
-            return
-        high_water = progress.get("high_water")
-        pages = batch if high_water is None else batch.where(F.col("page_id") > F.lit(high_water))
-        top = pages.agg(F.max("page_id").alias("top")).first()["top"]
+        spark = pages.sparkSession
         staging = wh.stage()
         try:
-            if top is not None:
-                old_entry = wh.entry("public_assistance_projects")
-                if isinstance(old_entry, dict):
-                    # Bucketed: rewrite touched buckets; re-aggregate only their partials.
-                    ingest_projects(spark, pages, wh, staging)
-                    if self.with_metrics:
-                        new_entry = staging.tables["public_assistance_projects"]
-                        refresh_from_partials(spark, wh, staging, old_entry, new_entry, self.run_ts)
-                else:
-                    old = wh.read("public_assistance_projects")
-                    keys_path = staging.folder("_touched_keys") if self.with_metrics else None
-                    _, new = ingest_projects(spark, pages, wh, staging, touched_keys_path=keys_path)
-                    if self.with_metrics:
-                        groups = affected_groups(old, new, spark.read.parquet(keys_path))
-                        fact = refresh_metrics(wh.read("fact_disaster_metrics"), new, groups, self.run_ts)
-                        staging.write("fact_disaster_metrics", fact)
-            staging.set_meta(self.name, {"batch_id": batch_id, "high_water": top if top is not None else high_water})
+            old_entry = wh.entry("public_assistance_projects")
+            if isinstance(old_entry, dict):
+                # Bucketed: rewrite touched buckets; re-aggregate only their partials.
+                ingest_projects(spark, pages, wh, staging, arrivals_table=ARRIVALS)
+                if self.with_metrics:
+                    new_entry = staging.tables["public_assistance_projects"]
+                    refresh_from_partials(spark, wh, staging, old_entry, new_entry, self.run_ts)
+            else:
+                old = wh.read("public_assistance_projects")
+                keys_path = staging.folder("_touched_keys") if self.with_metrics else None
+                known = wh.read(ARRIVALS) if wh.has(ARRIVALS) else None
+                arrivals_path = staging.folder(ARRIVALS)
+                _, new = ingest_projects(
+                    spark, pages, wh, staging, touched_keys_path=keys_path, arrivals=known, arrivals_path=arrivals_path
+                )
+                staging.add(ARRIVALS, arrivals_path)
+                if self.with_metrics:
+                    groups = affected_groups(old, new, spark.read.parquet(keys_path))
+                    fact = refresh_metrics(wh.read("fact_disaster_metrics"), new, groups, self.run_ts)
+                    staging.write("fact_disaster_metrics", fact)
             staging.publish()
         except BaseException:
             staging.discard()
