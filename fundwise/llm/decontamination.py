@@ -29,6 +29,7 @@ RANK = 128
 KEPT_SHARE = 0.95  # of a passage's length in the latent space, else it adds a direction
 HALF = 32  # words; a window is two halves, and windows overlap by one
 SCANNED = 256 * HALF  # words projected at once
+SUMMED = 256  # rows of a matrix product that are summed together
 LONGEST = 60  # words of a passage; longer items are cut
 COVERAGE, COSINE = 0.5, 0.3  # of a candidate
 COPIED, REWORDED, ANSWERED = 0.8, 0.5, 0.8  # common share of passage, of passage with answer, of answer
@@ -94,17 +95,28 @@ def randomised_svd(rows: DataFrame, width: int, rank: int, rounds: int = 2) -> n
                 for places, weights in zip(batch.column(0), batch.column(1)):
                     places, weights = np.asarray(places.values), np.asarray(weights.values)
                     np.add.at(total, places, np.outer(weights, weights @ basis[places]))
-            used = np.flatnonzero(total.any(axis=1))
-            yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(list(total[used]), pa.list_(pa.float64()))], ["place", "part"])
+            yield blocks(total)
 
         return run
 
+    def blocks(total: np.ndarray) -> pa.RecordBatch:
+        parts = [total[k : k + SUMMED].tobytes() for k in range(0, width, SUMMED)]
+        return pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array(parts, pa.binary())], ["block", "part"])
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, part in zip(batch.column(0).to_pylist(), batch.column(1)):
+                sums[block] = sums.get(block, 0) + np.frombuffer(part.as_py())
+        parts = [pa.array(sums, pa.int32()), pa.array([v.tobytes() for v in sums.values()], pa.binary())]
+        yield pa.RecordBatch.from_arrays(parts, ["block", "part"])
+
     for _ in range(rounds):
-        parts = rows.select("places", "weights").mapInArrow(products(basis), "place int, part array<double>")
-        sums = parts.select("place", F.posexplode("part").alias("k", "x")).groupBy("place", "k").agg(F.sum("x").alias("x")).toPandas()
-        total = np.zeros_like(basis)
-        total[sums["place"], sums["k"]] = sums["x"]
-        basis = np.linalg.qr(total)[0]
+        # Whole blocks of the product travel as one value each, so the driver gets few rows.
+        parts = rows.select("places", "weights").mapInArrow(products(basis), "block int, part binary")
+        found = parts.repartition("block").mapInArrow(summed, "block int, part binary").collect()
+        total = b"".join(bytes(r["part"]) for r in sorted(found, key=lambda r: r["block"]))
+        basis = np.linalg.qr(np.frombuffer(total).reshape(width, rank))[0]
     return basis
 
 
