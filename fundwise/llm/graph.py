@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from fundwise import config
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def materialise(df: DataFrame) -> DataFrame:
     """Write `df` to the session's checkpoint folder and go on from there."""
@@ -40,11 +42,16 @@ class Scratch:
 
 @contextmanager
 def scratch(spark: SparkSession, name: str) -> Iterator[Scratch]:
-    """A Scratch whose folder is deleted at the end; nothing lazy may outlive it."""
-    made = Scratch(spark, name)
+    """A Scratch whose folder is deleted at the end; nothing lazy may outlive it.
+
+    Every step ends in a written table, so its shuffle files go as soon as it is done.
+    """
+    made, before = Scratch(spark, name), spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
         yield made
     finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
         path = spark._jvm.org.apache.hadoop.fs.Path(made.path)
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 

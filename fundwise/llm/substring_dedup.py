@@ -7,6 +7,10 @@ for, so all documents share them without any exchange. Since a merge depends on
 words alone, equal passages get equal symbols inside, and only their first and last word
 depend on what stands around them. (A repeated word never merges with itself.)
 
+The last symbol of all would stand for a whole text. It is taken first, as a digest: a text
+that an earlier document has word for word loses all its windows at once, and only the
+other texts go through the rounds.
+
 Each window of 13 words is filed under the smallest name among the runs within its middle
 eleven words, so equal windows are always filed under the same name. Names found in a
 single document, by far the most, rule their windows out. The other windows are compared
@@ -126,10 +130,12 @@ def _cut(with_text: bool):
             texts = batch.column(1).cast(pa.binary())
             for start in range(0, len(texts), 200):
                 out = []
-                for text, windows in zip(texts.slice(start, 200), batch.column(2).slice(start, 200)):
+                for text, windows, copied in zip(*(c.slice(start, 200) for c in (texts, batch.column(2), batch.column(3)))):
                     words, removed = _words(text), 0
                     total = len(words)
-                    if windows.is_valid and total >= WINDOW:
+                    if copied.as_py() and total >= WINDOW:
+                        words, removed = [], total
+                    elif windows.is_valid and total >= WINDOW:
                         found = np.isin(window_hashes(_word_hashes(words))[0], np.asarray(windows.values).view(np.uint64))
                         edges = np.zeros(total + 1, dtype=np.int64)
                         edges[: len(found)] += found
@@ -146,6 +152,12 @@ def _cut(with_text: bool):
     return run
 
 
+def _later(found: DataFrame, what: list[str]) -> DataFrame:
+    """Rows of `found` (an id and the columns `what`) whose `what` a smaller id has too."""
+    first = found.groupBy(*what).agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    return found.join(first, what).where("id > first").select("id", *what)
+
+
 def remove_repeated_passages(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", with_text: bool = True
 ) -> DataFrame:
@@ -158,16 +170,20 @@ def remove_repeated_passages(
     a null id neither lose words nor take any. Other columns are ignored.
     """
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-    named = rows.where("id is not null")
+    named, whole = rows.where("id is not null"), F.md5(F.col("text").cast("binary"))
     with scratch(docs.sparkSession, "passages") as tables:
-        filed = tables.keep(named.mapInArrow(_filed, "id bigint, symbol bigint"))
+        copies = tables.keep(_later(named.where("text is not null").select("id", whole.alias("whole")), ["whole"]))
+        others = named.where("text is not null").withColumn("whole", whole).join(copies, ["id", "whole"], "left_anti")
+        filed = tables.keep(others.select("id", "text").mapInArrow(_filed, "id bigint, symbol bigint"))
         shared = filed.groupBy("symbol").agg(F.count("*").alias("n")).where("n > 1").select("symbol")
         symbols = filed.join(shared, "symbol").groupBy("id").agg(F.collect_list("symbol").alias("symbols"))
         likely = named.where("text is not null").join(symbols, "id").select("id", "text", "symbols")
         proposed = tables.keep(likely.mapInArrow(_proposed, "id bigint, window bigint, rest int"))
-        first = proposed.groupBy("window", "rest").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-        later = proposed.join(first, ["window", "rest"]).where("id > first")
-        windows = later.groupBy("id").agg(F.collect_set("window").alias("windows"))
+        repeated = tables.keep(_later(proposed, ["window", "rest"]).drop("rest"))
+        known = repeated.unionByName(copies, allowMissingColumns=True).groupBy("id").agg(
+            F.collect_set("window").alias("windows"), F.collect_set("whole").alias("wholes")
+        )
+        copied = F.coalesce(F.array_contains("wholes", whole), F.lit(False))
         schema = "id bigint, n_words bigint, n_removed bigint, kept_sha256 string" + ", text string" * with_text
-        result = rows.join(windows, "id", "left").select("id", "text", "windows").mapInArrow(_cut(with_text), schema)
+        result = rows.join(known, "id", "left").select("id", "text", "windows", copied).mapInArrow(_cut(with_text), schema)
         return materialise(result).withColumnRenamed("id", id_col)

@@ -83,6 +83,7 @@ def test_repeated_passages_match_a_plain_removal(spark):
             start = rnd.randrange(300)
             text += words[start : start + rnd.randrange(30)] + ["same"] * rnd.randrange(18)
         rows.append((n, " ".join(text)))
+    rows += [(80 + n, text) for n, (_, text) in enumerate(rows[::4])]  # whole copies
     first = {}
     for n, text in rows:
         split = text.split()
