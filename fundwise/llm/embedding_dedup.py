@@ -1,11 +1,17 @@
 """Near-duplicate embedding vectors by NN-descent.
 
-A neighbour list per vector starts from random hyperplane codes: vectors are sorted by
-code, several times with other hyperplanes, and each is compared with those next to it.
-Then the neighbours of a vector are compared with each other, since a neighbour of a
-neighbour is likely a neighbour; lists that are full of links grow. This goes on until
-no two groups of linked vectors join any more. An audit compares a sample of vectors with
-all others; where it finds links that the lists lack, more hyperplanes are drawn.
+Every vector has a list of its best neighbours, whatever their cosine. The first ones come
+from random hyperplane codes: vectors are sorted by code, several times with other
+hyperplanes, and each is compared with those next to it. Then the neighbours of a vector
+are compared with each other, since a neighbour of a neighbour is likely a neighbour, until
+the lists settle. Only then does the threshold say which neighbours are linked.
+
+Near neighbours in a vector's own group of linked vectors would soon fill its list and hide
+links to other groups, so those of other groups have places of their own. After groups have
+joined, the search goes on until no list links two groups. An audit compares a sample of
+vectors with all others. Links that it finds between groups always join them, and more
+hyperplanes are drawn until a fresh sample shows none; a search that still misses too many
+links at the end fails.
 
 All links of a vector lie within its group, so they are counted there exactly, in pairs
 of bounded blocks. Equal vectors are handled once, with their number.
@@ -26,10 +32,12 @@ from fundwise.llm.graph import connected_components, materialise
 
 TABLES = 12  # sorted orders per attempt
 BESIDE = 4  # rows compared with each row of an order
-LIST = 8  # neighbours kept at first
+LIST = 8  # neighbours kept in a vector's own group, and as many in others
+SETTLED = 0.001  # share of new neighbours at which lists count as settled
 BLOCK = 1000  # vectors per block when links are counted
-AUDITED = 200  # vectors compared with all others
-ATTEMPTS = 5
+AUDITED = 1000  # vectors compared with all others, at least; more in tables of over a million
+ATTEMPTS = 8
+RECALL = 0.999  # share of an audit's links that the last attempt must have found
 
 
 def _vectors(column: pa.Array) -> np.ndarray:
@@ -50,7 +58,7 @@ def _coded(first: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
                 yield pa.RecordBatch.from_pydict(columns | {c: part.column(c) for c in ("place", "size", "vector", "node")})
 
 
-def _beside(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _beside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare each row with the few rows before it; the last rows of a batch stay for the next one."""
     last: pa.Table | None = None
     for batch in batches:
@@ -64,17 +72,28 @@ def _beside(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
             nodes, units = np.asarray(part["node"]), _vectors(part["vector"].combine_chunks())
             for gap in range(1, min(BESIDE, len(nodes) - 1) + 1):
                 cosines = np.einsum("ij,ij->i", units[gap:], units[:-gap])
-                near = cosines >= threshold
-                columns = [nodes[gap:][near], nodes[:-gap][near], cosines[near]]
+                columns = [nodes[gap:], nodes[:-gap], cosines]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["a", "b", "cosine"])
 
 
-def _among_neighbours(threshold: float, group: pd.DataFrame) -> pd.DataFrame:
-    units = np.array(group["vector"].tolist(), dtype=np.float64)
-    units /= np.linalg.norm(units, axis=1, keepdims=True)
-    nodes, cosines = group["b"].to_numpy(), units @ units.T
-    i, j = np.nonzero(np.triu(cosines >= threshold, 1))
-    return pd.DataFrame({"a": nodes[i], "b": nodes[j], "cosine": cosines[i, j]})
+def _among_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare the neighbours of each vector; a pair goes to each end whose list it can still enter."""
+    for batch in batches:
+        ends, near = np.asarray(batch.column(0).offsets), batch.column(0).values
+        nodes, components, fresh, inner, outer = (
+            near.field(c).to_numpy(zero_copy_only=False) for c in ("node", "component", "fresh", "inner", "outer")
+        )
+        vectors, found = near.field("vector"), []
+        for start, end in zip(ends[:-1], ends[1:]):
+            units, here = _vectors(vectors.slice(start, end - start)), slice(start, end)
+            cosines, inside = units @ units.T, components[here, None] == components[None, here]
+            better = cosines > np.where(inside, inner[here, None], outer[here, None])
+            better &= fresh[here, None] | fresh[None, here]
+            np.fill_diagonal(better, False)
+            i, j = np.nonzero(better)
+            found.append((nodes[start + i], nodes[start + j], cosines[i, j], inside[i, j]))
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["a", "b", "cosine", "inside"])
 
 
 def _count_block(threshold: float, group: pd.DataFrame) -> pd.DataFrame:
@@ -90,25 +109,43 @@ def _count_block(threshold: float, group: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"node": np.r_[nodes[one], nodes[two]], "n": n})
 
 
-def _both_ways(links: DataFrame) -> DataFrame:
-    return links.select("a", "b", "cosine").union(links.select("b", "a", "cosine")).distinct()
+def _best(pairs: DataFrame) -> DataFrame:
+    """The best neighbours of every `a`, in its own component and in others; a pair met before is not fresh."""
+    pairs = pairs.groupBy("a", "b").agg(F.max("cosine").alias("cosine"), F.first("inside").alias("inside"), F.min("fresh").alias("fresh"))
+    rank = F.row_number().over(Window.partitionBy("a", "inside").orderBy(F.desc("cosine"), "b"))
+    return materialise(pairs.withColumn("rank", rank).where(F.col("rank") <= LIST).drop("rank"))
 
 
-def _refined(links: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
-    """Components of the links, after joins through common neighbours found no more that matter."""
-    size, groups = LIST, connected_components(links.select("a", "b"))
-    count = groups.select("component").distinct().count()
-    while True:
-        ranked = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("cosine"), "b"))
-        lists = _both_ways(links).withColumn("rank", ranked).where(F.col("rank") <= size).select("a", "b")
-        near = lists.join(vectors.select(F.col("node").alias("b"), "vector"), "b")
-        more = near.groupBy("a").applyInPandas(lambda g: _among_neighbours(threshold, g), "a bigint, b bigint, cosine double")
-        links = materialise(links.union(more).distinct())
-        groups = connected_components(links.select("a", "b"))
-        found = groups.select("component").distinct().count()
-        if found == count:
-            return groups
-        count, size = found, 2 * size
+def _placed(pairs: DataFrame, components: DataFrame) -> DataFrame:
+    """Pairs `a, b, cosine` with the components of both ends, all fresh."""
+    for end in ("a", "b"):
+        pairs = pairs.join(components.select(F.col("node").alias(end), F.col("component").alias(f"{end}_in")), end)
+    return pairs.select("a", "b", "cosine", "a_in", "b_in", (F.col("a_in") == F.col("b_in")).alias("inside"), F.lit(True).alias("fresh"))
+
+
+def _joined(components: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Components after those of each pair have become one."""
+    merged = connected_components(pairs).toDF("component", "whole")
+    return materialise(components.join(merged, "component", "left").select("node", F.coalesce("whole", "component").alias("component")))
+
+
+def _descended(lists: DataFrame, vectors: DataFrame, components: DataFrame) -> DataFrame:
+    """Compare neighbours of neighbours until the lists settle."""
+    members = vectors.select("node", "vector").join(components, "node")
+    while lists.where("fresh").count() > SETTLED * lists.count():
+        full = lambda inside: F.when(F.count_if(F.col("inside") == inside) == LIST, F.min(F.when(F.col("inside") == inside, F.col("cosine"))))
+        worst = lists.groupBy(F.col("a").alias("node")).agg(full(True).alias("inner"), full(False).alias("outer"))
+        known = members.join(worst, "node", "left").fillna(-2.0, ["inner", "outer"])
+        turned = F.row_number().over(Window.partitionBy("b", "inside").orderBy(F.xxhash64("a", "b")))
+        back = lists.withColumn("rank", turned).where(F.col("rank") <= LIST).select(F.col("b").alias("centre"), F.col("a").alias("node"), "fresh")
+        around = lists.select(F.col("a").alias("centre"), F.col("b").alias("node"), "fresh").union(back)
+        around = around.groupBy("centre", "node").agg(F.max("fresh").alias("fresh")).join(known, "node")
+        near = around.groupBy("centre").agg(
+            F.collect_list(F.struct("node", "component", "fresh", "inner", "outer", "vector")).alias("near"), F.max("fresh").alias("fresh")
+        )
+        more = near.where("fresh").select("near").mapInArrow(_among_neighbours, "a bigint, b bigint, cosine double, inside boolean")
+        lists = _best(lists.withColumn("fresh", F.lit(False)).unionByName(more.withColumn("fresh", F.lit(True))))
+    return lists
 
 
 def near_duplicate_vectors(
@@ -133,54 +170,65 @@ def near_duplicate_vectors(
         F.min("id").alias("node"), F.count("*").alias("copies"), F.first(F.xxhash64("place")).alias("place"), F.first("vector").alias("vector")
     )
     vectors = materialise(groups.withColumn("size", F.size("vector")))
-    links, attempt = None, 0
-    while True:
+    components, pairs = materialise(vectors.select("node", F.col("node").alias("component"))), None
+    for attempt in range(ATTEMPTS):
         coded = vectors.select("place", "size", "vector", "node").mapInArrow(
             partial(_coded, attempt * TABLES), "turn int, code bigint, place bigint, size int, vector array<double>, node bigint"
         )
         order = ["turn", "place", "size", "code", "node"]
-        beside = coded.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
-            partial(_beside, threshold), "a bigint, b bigint, cosine double"
-        )
-        links = materialise(beside.distinct() if links is None else links.union(beside).distinct())
-        components = _refined(links, vectors, threshold)
-        missed = materialise(_audit(vectors, components, threshold))
-        attempt += 1
-        if missed.isEmpty() or attempt == ATTEMPTS:
+        beside = coded.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_beside, "a bigint, b bigint, cosine double")
+        beside = beside.union(beside.select("b", "a", "cosine")).distinct()
+        pairs = beside if pairs is None else pairs.union(beside)
+        while True:
+            lists = _best(_placed(pairs, components).drop("a_in", "b_in"))
+            pairs = _descended(lists, vectors, components).select("a", "b", "cosine")
+            links = materialise(_placed(pairs.where(F.col("cosine") >= threshold), components).where("not inside").select("a_in", "b_in").distinct())
+            if links.isEmpty():
+                break
+            components = _joined(components, links)
+        audit = _audit(vectors, components, threshold, attempt)
+        missed = audit.where("a_in <> b_in")
+        if missed.isEmpty():
             break
-        links = links.union(missed)
+        recall = audit.agg(F.sum(F.when(F.col("a_in") == F.col("b_in"), F.col("n")).otherwise(0)) / F.sum("n")).first()[0]
+        components = _joined(components, missed.select("a_in", "b_in"))
+    else:
+        if recall < RECALL:
+            raise RuntimeError(f"the search found only {recall:.2%} of the links of sampled vectors")
     return _counted(rows, vectors, components, threshold).select(
         F.col("id").alias(id_col), "n_links", "component_id", (F.col("id") == F.col("component_id")).alias("kept")
     )
 
 
-def _audit(vectors: DataFrame, components: DataFrame, threshold: float) -> DataFrame:
-    """Links of a fixed number of vectors, compared with all others, that no component holds."""
-    sample = vectors.orderBy(F.xxhash64("node", F.lit(7))).limit(AUDITED).select("node", "place", "size", "vector").toPandas()
+def _audit(vectors: DataFrame, components: DataFrame, threshold: float, turn: int) -> DataFrame:
+    """Links between a sample of vectors and all others, as numbers `n` per pair of components `a_in, b_in`."""
+    members = vectors.select("node", "place", "size", "vector").join(components, "node")
+    number = max(AUDITED, int(vectors.count() ** 0.5))
+    sample = members.orderBy(F.xxhash64("node", F.lit(turn))).limit(number).toPandas()
     units = {}
     for (place, size), part in sample.groupby(["place", "size"]):
         matrix = np.array(part["vector"].tolist(), dtype=np.float64)
-        units[place, size] = part["node"].to_numpy(), matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+        matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+        units[place, size] = part["node"].to_numpy(), part["component"].to_numpy(), matrix
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             places, sizes = np.asarray(batch.column("place")), np.asarray(batch.column("size"))
-            for (place, size), (nodes, matrix) in units.items():
+            for (place, size), (nodes, groups, matrix) in units.items():
                 part = batch.filter(pa.array((places == place) & (sizes == size)))
                 if len(part):
-                    cosines = _vectors(part.column("vector")) @ matrix.T
-                    i, j = np.nonzero(cosines >= threshold)
-                    columns = [np.asarray(part.column("node"))[i], nodes[j], cosines[i, j]]
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["a", "b", "cosine"])
+                    near = _vectors(part.column("vector")) @ matrix.T >= threshold
+                    i, j = np.nonzero(near & (np.asarray(part.column("node"))[:, None] != nodes))
+                    pairs, n = np.unique(np.c_[np.asarray(part.column("component"))[i], groups[j]], axis=0, return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in (pairs[:, 0], pairs[:, 1], n)], ["a_in", "b_in", "n"])
 
-    found = vectors.select("node", "place", "size", "vector").mapInArrow(compare, "a bigint, b bigint, cosine double").where("a <> b")
-    for end in ("a", "b"):
-        found = found.join(components.select(F.col("node").alias(end), F.col("component").alias(f"{end}_in")), end, "left")
-    return found.where("not (a_in <=> b_in) or a_in is null").select("a", "b", "cosine")
+    found = members.mapInArrow(compare, "a_in bigint, b_in bigint, n bigint")
+    return materialise(found.groupBy("a_in", "b_in").agg(F.sum("n").alias("n")))
 
 
 def _counted(rows: DataFrame, vectors: DataFrame, components: DataFrame, threshold: float) -> DataFrame:
-    sizes = components.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    sizes = components.groupBy("component").agg(F.count("*").alias("n")).where("n > 1")
+    sizes = sizes.select("component", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
     members = vectors.join(components, "node").join(sizes, "component")
     members = members.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")

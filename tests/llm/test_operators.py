@@ -156,6 +156,25 @@ def test_near_duplicate_vectors_match_all_pairs(spark):
     assert all(component[i] == component[j] for i, j in zip(*np.nonzero(near)))
 
 
+def test_a_single_link_between_dense_groups_is_found(spark):
+    # Two clouds of linked vectors, so far apart that only their closest members link.
+    draw = np.random.default_rng(2)
+    cloud = draw.standard_normal((4000, 6))
+    cloud *= 0.09 * draw.random((4000, 1)) ** (1 / 6) / np.linalg.norm(cloud, axis=1, keepdims=True)
+    one, two = cloud[:2000], cloud[2000:]
+    apart = lambda gap: np.linalg.norm(one[:, None] - two - [gap, 0, 0, 0, 0, 0], axis=2).min()
+    gap = next(g for g in np.arange(0.2, 0.5, 0.001) if apart(g) > 0.1985)
+    two[:, 0] += gap
+    vectors = np.c_[np.ones(4000), cloud - [gap / 2, 0, 0, 0, 0, 0]]
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    near = units @ units.T >= 0.98
+    assert 0 < near[:2000, 2000:].sum() < 10
+    rows = [(n, v.tolist(), 1) for n, v in enumerate(vectors)]
+    found = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert {r.vec_id: r.n_links for r in found} == dict(enumerate((near.sum(axis=1) - 1).tolist()))
+    assert {r.component_id for r in found} == {0}
+
+
 def test_licences_need_their_sentences_in_order(spark):
     rules = [("ONE", ["First part. Second part."]), ("TWO", ["Just this line"])]
     rows = [(1, "Intro.\nFirst part. More. SECOND   part!"), (2, "Second part. First part."), (3, "just*** this line\nFirst part."), (4, None)]
