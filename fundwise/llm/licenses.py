@@ -1,9 +1,10 @@
 """Licences that texts name, by rules over sentences.
 
-Texts are cut into sentences, which are brought to a common form (lower case, single
-spaces, no punctuation). Known licence sentences have identifiers, and a rule lists the
-identifiers that a licence needs, in order. A text has a licence when its sentences
-hold the rule's identifiers in that order, with anything in between.
+Texts are brought to a common form (lower case, single spaces, no punctuation), in which
+line breaks and comment marks make no difference. Known licence sentences have identifiers
+and are found wherever they stand, also after other words, but not after "not". A rule
+lists the identifiers that a licence needs, in order. A text has a licence when its known
+sentences hold the rule's identifiers in that order, with anything in between.
 
 Everything runs as column functions on single rows, so nothing is shuffled.
 """
@@ -19,6 +20,9 @@ from pyspark.sql import functions as F
 RULES = [
     ("MIT", ["Released under the MIT License"]),
     ("MIT", ["Licensed under the MIT License"]),
+    ("MIT", ["Distributed under the MIT License"]),
+    ("MIT", ["Available under the MIT License"]),
+    ("MIT", ["Licensed under the terms of the MIT License"]),
     ("MIT", [
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:",
         "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.",
@@ -34,13 +38,35 @@ RULES = [
         "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.",
     ]),
     ("MPL-2.0", [
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "This Source Code Form is subject to the terms of the Mozilla Public License",
         "If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
     ]),
     ("BSD-2-Clause", [
         "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
         "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.",
     ]),
+    ("BSD-3-Clause", [
+        "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
+        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.",
+        "nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
+    ]),
+    ("ISC", ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."]),
+    ("ISC", ["Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."]),
+    ("ISC", ["Licensed under the ISC License"]),
+    ("Apache-2.0", ["Apache License Version 2.0, January 2004"]),
+    ("MPL-2.0", ["Licensed under the Mozilla Public License, version 2.0"]),
+    ("GPL-2.0", ["GNU General Public License Version 2, June 1991"]),
+    ("GPL-2.0", ["under the terms of the GNU General Public License version 2 as published by the Free Software Foundation"]),
+    ("GPL-2.0", ["Licensed under the GNU General Public License, version 2"]),
+    ("GPL-3.0", ["GNU General Public License Version 3, 29 June 2007"]),
+    ("GPL-3.0", ["Licensed under the GNU General Public License, version 3"]),
+    ("LGPL-2.1", ["GNU Lesser General Public License Version 2.1, February 1999"]),
+    ("LGPL-3.0", ["GNU Lesser General Public License Version 3, 29 June 2007"]),
+    ("AGPL-3.0", ["GNU Affero General Public License Version 3, 19 November 2007"]),
+    ("GPL-2.0-or-later", ["you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 2 of the License, or (at your option) any later version."]),
+    ("LGPL-2.1-or-later", ["you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 2.1 of the License, or (at your option) any later version."]),
+    ("LGPL-3.0-or-later", ["you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."]),
+    ("AGPL-3.0-or-later", ["you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."]),
     ("CC-BY-4.0", ["Licensed under CC BY 4.0"]),
     ("CC-BY-NC-4.0", ["Licensed under CC BY-NC 4.0"]),
     ("CC-BY-SA-4.0", ["Licensed under CC BY-SA 4.0"]),
@@ -48,12 +74,12 @@ RULES = [
 ]
 
 
-# A sentence ends at a line break, or at white space after a mark that ends a statement.
-_ENDS = r"\n|\s(?<=[.!?:;]\s)"
+# Where the statement of a rule is cut: at a line break, or at white space after a full stop.
+_ENDS = r"\n|\s(?<=[.!?]\s)"
 
 
-def _common_form(sentence: Column) -> Column:
-    return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+def _common_form(text: Column) -> Column:
+    return F.regexp_replace(F.concat(F.lit(" "), F.lower(text), F.lit(" ")), r"[^\p{L}\p{N}]+", " ")
 
 
 def _known_sentences(rules: list[tuple[str, list[str]]]) -> tuple[dict[str, int], list[tuple[str, list[int]]]]:
@@ -78,14 +104,16 @@ def scan_licenses(
     """
     numbers, numbered = _known_sentences(rules)
     known = F.create_map(*(F.lit(x) for pair in numbers.items() for x in pair))
-    sentences = F.split(F.coalesce(F.col(text_col), F.lit("")), _ENDS)
-    # Most sentences are ruled out by their first word alone.
-    starts = "|".join(sorted({line.split()[0] for line in numbers}))
-    likely = F.filter(sentences, lambda s: s.rlike(rf"(?iu)^[^\p{{L}}\p{{N}}]*(?:{starts})(?![\p{{L}}\p{{N}}])"))
-    # A key that the map lacks gives null.
-    found = F.filter(F.transform(likely, lambda s: F.try_element_at(known, _common_form(s))), lambda n: n.isNotNull())
+    # Of sentences that start alike, the longest is tried first.
+    stated = rf"(?<= )(?<! not )(?:{'|'.join(sorted(numbers, key=len, reverse=True))})(?= )"
+    text = _common_form(F.coalesce(F.col(text_col), F.lit("")))
+    found = F.transform(F.regexp_extract_all(text, F.lit(stated), F.lit(0)), lambda s: F.element_at(known, s))
     rows = docs.select(F.col(id_col), found.alias("sentence_ids"))
     text = F.concat(F.lit(" "), F.array_join(F.transform("sentence_ids", lambda n: n.cast("string")), "  "), F.lit(" "))
-    met = [F.when(text.rlike(".*".join(f" {n} " for n in ids)), F.lit(name)) for name, ids in numbered]
+    met = []
+    for name, ids in numbered:
+        # Where another licence is this one and a further sentence, that sentence must not follow.
+        longer = "".join(f"(?! {more[len(ids)]} )" for _, more in numbered if more[: len(ids)] == ids and len(more) > len(ids))
+        met.append(F.when(text.rlike(".*".join(f" {n} " for n in ids) + longer), F.lit(name)))
     licenses = F.array_sort(F.array_distinct(F.array_compact(F.array(*met))))
     return rows.select(id_col, licenses.alias("licenses"), "sentence_ids")

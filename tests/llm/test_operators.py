@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from fundwise.llm.bpe import bpe_encode
 from fundwise.llm.decontamination import common_length, find_benchmark_items
 from fundwise.llm.embedding_dedup import near_duplicate_vectors
 from fundwise.llm.graph import connected_components
-from fundwise.llm.licenses import scan_licenses
+from fundwise.llm.licenses import RULES, scan_licenses
 from fundwise.llm.pii import find_personal_data, find_spans, redact
 from fundwise.llm.simhash import fingerprint, simhash_groups
 from fundwise.llm.substring_dedup import remove_repeated_passages
@@ -182,6 +183,19 @@ def test_licences_need_their_sentences_in_order(spark):
     assert found == {1: ["ONE"], 2: [], 3: ["TWO"], 4: []}
 
 
+def test_licences_are_found_in_wrapped_and_commented_texts(spark):
+    names = {name for name, _ in RULES}
+    rows, expected = [], []
+    for name, statement in RULES:
+        for mark in ("", " * ", "# ", "// "):
+            rows.append((len(rows), "\n".join(mark + line for line in textwrap.wrap("Some words. " + " ".join(statement), 70))))
+            expected.append([name])
+    rows += [(len(rows), "This project is licensed under the MIT License, see LICENSE."), (len(rows) + 1, "It is not licensed under the MIT License.")]
+    found = {r.doc_id: r.licenses for r in scan_licenses(frame(spark, rows)).collect()}
+    assert found == dict(enumerate([*expected, ["MIT"], []]))
+    assert {"BSD-3-Clause", "GPL-2.0", "LGPL-3.0", "AGPL-3.0", "ISC"} <= names
+
+
 def test_blocks_reach_aliases_but_not_allowed_pages(spark):
     pages = spark.createDataFrame(
         [(1, "http://a.org/x", '<link rel="canonical" href="http://bad.net/1">'), (2, "https://a.org/x#t", None), (3, "http://c.org/", "<p>"),
