@@ -7,9 +7,11 @@ follows its anchors and not its length times the number of patterns.
 
 Kinds, in the order of their spans: `email`; `ip` (four numbers up to 255); `card`
 (13 to 19 digits that pass the Luhn check); `phone` (a plus sign and 9 to 15 digits);
-`login` (a URL with a user name before its host); `account` (a value of at least six
-characters with a digit after a cue and `=` or `:`). Spans of one kind never overlap;
-spans of different kinds can. Positions count code points, the end is exclusive.
+`login` (a URL with a user name before its host); `account` (what a cue announces: an IBAN
+that passes its check, in one piece or in groups; an account, passport or social security
+number, also without a colon; or a value of at least six characters with a digit after
+`=` or `:`). Spans of one kind never overlap; spans of different kinds can. Positions
+count code points, the end is exclusive.
 """
 
 from __future__ import annotations
@@ -37,6 +39,25 @@ _PHONE = re.compile(r"[0-9][ ().0-9-]+[0-9]")
 _LOGIN = re.compile(r"[^\s/?#@\"'<>]+@[^\s/?#@\"'<>]+")
 _SCHEME = re.compile(r"[a-z][a-z0-9+.-]*\Z", re.I)
 _VALUE = re.compile(r"\s{0,2}[=:]\s{0,2}[\"']?([A-Za-z0-9_+/=-]{6,})")
+_TITLE = r"(?:[ _-]?(?:number|num|no|nr)\b\.?)?\s{0,2}(?:[=:#]|is\b)?\s{0,2}[\"']?"
+_IBAN = re.compile(_TITLE + r"([A-Z]{2}[0-9]{2}(?:[ -]?[A-Z0-9]){11,30})", re.I)
+_NUMBERS = {
+    "account": re.compile(_TITLE + r"([0-9](?:[ -]?[0-9]){5,33})(?![A-Za-z0-9])", re.I),
+    "passport": re.compile(_TITLE + r"([A-Z]{0,2}[0-9]{6,9})(?![A-Za-z0-9])", re.I),
+    "ssn": re.compile(_TITLE + r"([0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4})(?![A-Za-z0-9])", re.I),
+}
+_TITLED_VALUE = re.compile(r"[ _-]?(?:number|num|no|nr)\b\.?" + _VALUE.pattern, re.I)
+# Characters of an IBAN by country.
+_IBAN_SIZES = {
+    country: size
+    for size, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+        26: "IS TR", 27: "FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU",
+        31: "MT SC", 32: "LC",
+    }.items()
+    for country in countries.split()
+}
 
 
 @cache
@@ -56,6 +77,31 @@ def _luhn(digits: str) -> bool:
     return (sum(map(int, odd)) + sum(sum(divmod(2 * int(d), 10)) for d in even)) % 10 == 0
 
 
+def _iban(text: str, at: int) -> tuple[int, int] | None:
+    """Start and end of the IBAN that follows a cue ending at `at`, if its check digits are right."""
+    found = _IBAN.match(text, at)
+    size = _IBAN_SIZES.get(found[1][:2].upper()) if found else None
+    places = [k for k in range(*found.span(1)) if text[k] not in " -"][:size] if size else []
+    if not size or len(places) < size or text[places[-1] + 1 : places[-1] + 2].isalnum():
+        return None
+    value = "".join(text[k] for k in places)
+    whole = int("".join(str(int(c, 36)) for c in value[4:] + value[:4]))
+    return (places[0], places[-1] + 1) if whole % 97 == 1 else None
+
+
+def _account(text: str, cue: str, at: int) -> tuple[int, int] | None:
+    """Start and end of the value that `cue`, ending at `at`, announces."""
+    if cue in ("iban", "account") and (span := _iban(text, at)):
+        return span
+    if cue in _NUMBERS:
+        if number := _NUMBERS[cue].match(text, at):
+            return number.span(1)
+        value = _VALUE.match(text, at) or _TITLED_VALUE.match(text, at)
+    else:
+        value = _VALUE.match(text, at) if cue != "iban" else None
+    return value.span(1) if value and any(map(str.isdigit, value[1])) else None
+
+
 def find_spans(text: str | None) -> list[tuple[str, int, int]]:
     """All spans of a text as (kind, start, end), by kind and then by start."""
     spans: dict[str, list[tuple[str, int, int]]] = {k: [] for k in KINDS}
@@ -94,10 +140,9 @@ def find_spans(text: str | None) -> list[tuple[str, int, int]]:
                 done["login"] = login.end()
                 spans["login"].append(("login", scheme.start(), login.end()))
         elif anchor == "=" and at >= done["account"]:
-            value = _VALUE.match(text, end + 1)
-            if value and any(map(str.isdigit, value[1])):
-                done["account"] = value.end()
-                spans["account"].append(("account", value.start(1), value.end(1)))
+            if value := _account(text, text[at : end + 1].lower(), end + 1):
+                done["account"] = value[1]
+                spans["account"].append(("account", *value))
     return [s for kind in KINDS for s in spans[kind]]
 
 

@@ -132,6 +132,17 @@ def test_personal_data_matches_plain_patterns():
     assert redact("mail a@b.org now", find_spans("mail a@b.org now")) == "mail <email> now"
 
 
+def test_account_values_are_found_as_people_write_them():
+    # Invented or published example values.
+    iban = "DE89 3704 0044 0532 0130 00"
+    cases = {f"IBAN: {iban} and more": iban, "my IBAN DE89370400440532013000.": "DE89370400440532013000", "account number: 12345678": "12345678",
+             "Account no. 1234 5678, please": "1234 5678", f"account {iban}": iban, "SSN 123-45-6789": "123-45-6789", "passport: X1234567": "X1234567"}
+    for text, value in cases.items():
+        assert [text[a:b] for kind, a, b in find_spans(text) if kind == "account"] == [value]
+    for text in ("IBAN: DE88 3704 0044 0532 0130 00", "an account of 12 years", "account number unknown"):
+        assert not [s for s in find_spans(text) if s[0] == "account"]
+
+
 def test_toxicity_learns_insults_and_scores_held_out_texts(spark):
     # "zorgle" and its forms are the made-up insult of this test.
     calm = [" ".join(rnd.choice(LONG.split()[:50]) for _ in range(12)) + f" word{n}long" for n in range(400)]
