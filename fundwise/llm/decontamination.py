@@ -2,11 +2,13 @@
 
 Benchmark items are cut into passages, and passages become TF-IDF vectors with word
 frequencies of the whole corpus. A randomised SVD, whose matrix products run as Spark
-jobs over the passages, gives a latent space; passages that it keeps poorly add a
-direction of their own, so none is lost. Every window of every document is projected
-into that space and compared with all passages. Close ones are only candidates: the
-longest common subsequence of words must cover most of the passage, or a good part of
-it together with the item's answer.
+jobs over the passages, gives a latent space; what it lacks of the passages is added, so
+products with a passage are exact. Every window of every document is projected into that
+space and compared with all passages. Close ones are only candidates: the longest common
+subsequence of words must cover most of the passage, or a good part of it together with
+the item's answer. A window is long enough for a whole passage at any place, counts a
+repeated word once, and is a candidate as soon as it could hold the least share of words
+that is accepted, even if those are the most common ones.
 
 The benchmark is handled in blocks of fixed size, which bounds all that is sent to the
 executors.
@@ -26,12 +28,11 @@ from pyspark.sql import functions as F
 
 BLOCK_ITEMS = 512
 RANK = 128
-KEPT_SHARE = 0.95  # of a passage's length in the latent space, else it adds a direction
-HALF = 32  # words; a window is two halves, and windows overlap by one
-SCANNED = 256 * HALF  # words projected at once
+STEP = 32  # words from one window to the next
+STEPS = 3  # per window, which so holds LONGEST words from any place in its first step
+SCANNED = 256 * STEP  # words projected at once
 SUMMED = 256  # rows of a matrix product that are summed together
 LONGEST = 60  # words of a passage; longer items are cut
-COVERAGE, COSINE = 0.5, 0.3  # of a candidate
 COPIED, REWORDED, ANSWERED = 0.8, 0.5, 0.8  # common share of passage, of passage with answer, of answer
 
 _PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
@@ -123,12 +124,27 @@ def randomised_svd(rows: DataFrame, width: int, rank: int, rounds: int = 2) -> n
 class _Retrieval:
     """What the executors need to search documents for one block of passages."""
 
-    def __init__(self, items: list, passages: list, places: dict[bytes, int], idf: np.ndarray, basis: np.ndarray, vectors: np.ndarray):
+    def __init__(self, items: list, passages: list, places: dict[bytes, int], weights: np.ndarray, basis: np.ndarray, vectors: np.ndarray):
         self.items, self.passages, self.places = items, passages, places
-        self.space = np.vstack([basis * idf[:, None], np.zeros((1, basis.shape[1]))]).astype(np.float32)
-        latent = vectors @ basis
-        self.lengths = np.linalg.norm(vectors, axis=1).astype(np.float32)
-        self.queries = (latent / np.linalg.norm(latent, axis=1, keepdims=True)).astype(np.float32)
+        self.space = np.vstack([basis * weights[:, None], np.zeros((1, basis.shape[1]))]).astype(np.float32)
+        self.queries = (vectors @ basis).astype(np.float32)
+        # The least product of a window that holds the share REWORDED of a passage's words.
+        values = [np.sort([weights[places[w]] ** 2 for w in words]) for words, _ in passages]
+        self.least = np.array([v[: int(np.ceil(REWORDED * len(v)))].sum() * 0.999 for v in values], np.float32)
+
+    def _windows(self, part: np.ndarray) -> np.ndarray:
+        """Latent vectors of the windows that start at each step of `part`, every word counted once in each."""
+        none, steps = len(self.space) - 1, np.arange(len(part)) // STEP
+        order = np.argsort(part, kind="stable")
+        gaps = np.full(len(part), STEPS)  # steps since the word was last met
+        again = part[order[1:]] == part[order[:-1]]
+        gaps[order[1:][again]] = (steps[order[1:]] - steps[order[:-1]])[again]
+        starts = np.arange(0, len(part), STEP)
+        latent = np.zeros((len(starts), self.space.shape[1]), np.float32)
+        for k in range(min(STEPS, len(starts))):
+            # In a window's step k, a word is new if none of the k steps before it has it.
+            latent[: len(starts) - k] += np.add.reduceat(self.space[np.where(gaps > k, part, none)], starts, axis=0)[k:]
+        return latent
 
     def search(self, words: list[bytes]) -> dict[int, tuple[float, int]]:
         """Per item of the block: the largest common share and the window's first word."""
@@ -136,17 +152,12 @@ class _Retrieval:
             return {}
         places = np.fromiter(map(self.places.get, words, repeat(len(self.space) - 1)), np.int32, len(words))
         found: dict[int, tuple[float, int]] = {}
-        for first in range(0, len(words), SCANNED):  # the half after a part belongs to its last window
-            part = places[first : first + SCANNED + HALF]
-            latent = np.add.reduceat(self.space[part], np.arange(0, len(part), HALF), axis=0)
-            latent[:-1] += latent[1:]
-            products = latent @ self.queries.T
-            lengths = np.sqrt(np.einsum("ij,ij->i", latent, latent))
-            close = (products >= COVERAGE * self.lengths) & (products >= COSINE * lengths[:, None])
-            for half, k in zip(*np.nonzero(close)):
-                start = first + int(half) * HALF
+        for first in range(0, len(words), SCANNED):  # the steps after a part belong to its last windows
+            latent = self._windows(places[first : first + SCANNED + (STEPS - 1) * STEP])
+            for step, k in zip(*np.nonzero(latent @ self.queries.T >= self.least)):
+                start = first + int(step) * STEP
                 passage, answer = self.passages[k]
-                region = words[max(0, start - HALF) : start + 3 * HALF]
+                region = words[max(0, start - STEP) : start + (STEPS + 1) * STEP]
                 share = common_length(passage, region) / len(passage)
                 answered = share >= REWORDED and common_length(answer, region) >= ANSWERED * len(answer)
                 if (share >= COPIED or answered) and share > found.get(self.items[k], (0.0, 0))[0]:
@@ -197,18 +208,17 @@ def _prepared(texts: DataFrame, rows: list) -> _Retrieval | None:
     counts = texts.select("text").mapInArrow(_frequencies(set(places)), "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
     seen = {bytes(r["word"]): r["n"] for r in counts.collect()}
     total = seen.get(b"", 0)
-    idf = np.log((total + 1) / (np.array([seen.get(w, 0) for w in places]) + 1)) + 0.1
+    weights = np.sqrt(np.log((total + 1) / (np.array([seen.get(w, 0) for w in places]) + 1)) + 0.1)
     vectors = np.zeros((len(passages), len(places)))
     for row, (_, words, _) in zip(vectors, passages):
         for word in words:
-            row[places[word]] += idf[places[word]]
+            row[places[word]] += weights[places[word]]
     sparse = [(np.flatnonzero(v).tolist(), v[np.flatnonzero(v)].tolist()) for v in vectors]
     matrix = spark.createDataFrame(sparse, "places array<int>, weights array<double>")
     basis = randomised_svd(matrix, len(places), min(RANK, *vectors.shape))
-    poor = np.linalg.norm(vectors @ basis, axis=1) < KEPT_SHARE * np.linalg.norm(vectors, axis=1)
-    if poor.any():
-        basis = np.linalg.qr(np.hstack([basis, vectors[poor].T]))[0]
-    return _Retrieval([i for i, _, _ in passages], [p[1:] for p in passages], places, idf, basis, vectors)
+    _, sizes, lacking = np.linalg.svd(vectors - vectors @ basis @ basis.T, full_matrices=False)
+    basis = np.hstack([basis, lacking[sizes > 1e-6 * np.linalg.norm(vectors)].T])
+    return _Retrieval([i for i, _, _ in passages], [p[1:] for p in passages], places, weights, basis, vectors)
 
 
 def _searched(shared):

@@ -228,6 +228,21 @@ def test_benchmark_items_are_found_in_long_and_reworded_texts(spark):
     assert common_length([b"a", b"b", b"c"], [b"c", b"a", b"x", b"c"]) == 2
 
 
+def test_benchmark_items_are_found_at_any_place_and_beside_repeated_words(spark):
+    common, rare = [f"c{k}" for k in range(30)], [f"r{k}" for k in range(29)]
+    mixed = [w for pair in zip(common, [*rare, "end"]) for w in pair][:59]
+    reworded = [w if w[0] == "c" or k > 50 else "changed" for k, w in enumerate(mixed)]
+    short = [f"s{k}" for k in range(15)]
+    items = [(1, " ".join(mixed), "r28"), (2, " ".join(short), None), (3, "loud", None)]
+    rows = [(n, " ".join(["x"] * n + reworded + ["x"] * 70)) for n in range(0, 64, 3)]
+    rows += [(100 + n, " ".join(["loud"] * (40 + n) + short + ["loud"] * 60)) for n in range(0, 32, 5)]
+    rows += [(1000 + n, " ".join(common)) for n in range(200)]  # makes these words common
+    benchmark = spark.createDataFrame(items, "item_id long, text string, answer string")
+    found = {(r.doc_id, r.item_id) for r in find_benchmark_items(frame(spark, rows), benchmark, answer_col="answer").collect()}
+    assert {(n, 1) for n in range(0, 64, 3)} | {(100 + n, 2) for n in range(0, 32, 5)} <= found
+    assert not {pair for pair in found if pair[0] >= 1000}
+
+
 @pytest.mark.parametrize("rows", [[], ODD], ids=["empty", "odd"])
 def test_every_operator_returns_a_row_for_each_row(spark, tmp_path, rows):
     docs = frame(spark, rows)
