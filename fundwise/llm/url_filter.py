@@ -9,6 +9,9 @@ keeps its own URL open whatever its aliases are.
 
 from __future__ import annotations
 
+from urllib.parse import urljoin
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +37,18 @@ def _address(url: Column) -> Column:
     return F.concat(url_host(url), path, F.when(F.size(fields) > 0, F.concat(F.lit("?"), F.array_join(fields, "&"))).otherwise(""))
 
 
+def _joined(page: str, link: str) -> str | None:
+    try:
+        return urljoin(page, link)
+    except ValueError:  # not a URL, such as one with half a bracketed host
+        return None
+
+
+def _resolved(pages: pd.Series, links: pd.Series) -> pd.Series:
+    """Links as whole URLs, relative ones seen from their page."""
+    return pd.Series([_joined(p, t) if p and t else None for p, t in zip(pages, links)], dtype=object)
+
+
 def page_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """Canonical links and redirects that pages declare: `source, target`, both URLs."""
     html = F.col(html_col)
@@ -42,11 +57,9 @@ def page_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
     canonical = F.when(F.col("tag").rlike(r"(?i)\brel\s*=\s*[\"']?canonical\b"), F.regexp_extract("tag", r"(?i)\bhref\s*=\s*[\"']?([^\"'\s>]+)", 1))
     refresh = F.when(F.col("tag").rlike(r"(?i)http-equiv\s*=\s*[\"']?refresh\b"), F.regexp_extract("tag", r"(?i)\burl\s*=\s*([^\"'\s>]+)", 1))
     target = F.coalesce(canonical, refresh)
-    base = F.regexp_extract("source", r"(?s)\A(.*?://[^/?#]*)", 1)
-    whole = F.when(target.startswith("//"), F.concat(F.regexp_extract("source", r"(?s)\A(.*?:)//", 1), target)).when(
-        target.startswith("/"), F.concat(base, target)
-    ).otherwise(target)
-    return tag.select("source", whole.alias("target")).where("target like '%://%'")
+    return tag.select("source", target.alias("target")).where("target <> ''").select(
+        "source", F.pandas_udf(_resolved, "string")("source", "target").alias("target")
+    ).where("target like '%://%'")
 
 
 def filter_urls(
@@ -68,7 +81,8 @@ def filter_urls(
     aliases = connected_components(links.select(_address(F.col(source)).alias("a"), _address(F.col(target)).alias("b")).where("a <> '' and b <> ''"))
     # A linked address can carry a block without being a page itself.
     as_url = F.concat(F.lit("x://"), F.col("node"))
-    named = _by_rules(aliases.withColumns({"host": url_host(as_url), "path": url_path(as_url)}), rules)
+    path = F.when(url_path(as_url) == "", "/").otherwise(url_path(as_url))  # addresses of home pages have no slash
+    named = _by_rules(aliases.withColumns({"host": url_host(as_url), "path": path}), rules)
     blocked = named.where("rule_verdict = 'block'").select("component").distinct()
     blocked = materialise(aliases.join(blocked, "component").select(F.col("node").alias("address"), F.lit(True).alias("alias")))
     by_alias = F.col("rule").isNull() & F.col("alias").isNotNull()

@@ -217,6 +217,16 @@ def test_blocks_reach_aliases_but_not_allowed_pages(spark):
     assert {r.page_id: r.verdict for r in found} == {1: "block", 2: "block", 3: "allow", 4: "allow", 5: "allow"}
 
 
+def test_blocks_come_from_home_pages_and_relative_links(spark):
+    pages = spark.createDataFrame(
+        [(1, "http://a.org/x", '<link rel="canonical" href="http://bad.org/">'), (2, "http://c.org/en/x?q=1", '<link rel="canonical" href="../no/y">'),
+         (3, "http://c.org/en/z", '<link rel="canonical" href="z2">'), (4, "http://d.org/", '<link rel="canonical" href="http://[half">')],
+        "page_id long, url string, html string",
+    )
+    found = filter_urls(pages, [("block", "bad.org/"), ("block", "c.org/no/")], page_links(pages)).collect()
+    assert {r.page_id: r.verdict for r in found} == {1: "block", 2: "block", 3: "allow", 4: "allow"}
+
+
 def test_benchmark_items_are_found_in_long_and_reworded_texts(spark):
     items = [(n, " ".join(f"q{n}x{k % 23}" for k in range(20 + n)) + f". The answer is r{n}") for n in range(12)]
     reworded = items[3][1].split()
