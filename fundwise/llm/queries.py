@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +13,15 @@ from fundwise.llm.bpe import bpe_encode
 from fundwise.llm.decontamination import find_benchmark_items
 from fundwise.llm.embedding_dedup import near_duplicate_vectors
 from fundwise.llm.licenses import scan_licenses
+from fundwise.llm.merkle import merkle_manifest
 from fundwise.llm.pii import BASE_KINDS, find_personal_data
 from fundwise.llm.simhash import simhash_groups
 from fundwise.llm.substring_dedup import remove_repeated_passages
 from fundwise.llm.token_store import read_token_store, write_token_store
+from fundwise.llm.top_matches import top_matches
 from fundwise.llm.toxicity import fit_toxicity, score_toxicity
 from fundwise.llm.url_filter import filter_urls, page_links
+from fundwise.llm.vector_codes import compress_vectors
 from fundwise.sources.tables import read_table
 
 
@@ -108,3 +112,27 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold benchmark items, with the items."""
     return find_benchmark_items(*(read_table(spark, data_dir, t) for t in ("documents", "benchmark")))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector as 16 bytes, with its error, that of its label and a digest of the codebooks."""
+    codes, books = compress_vectors(read_table(spark, data_dir, "embeddings"))
+    digest = sha256(",".join(map(str, books.ravel())).encode()).hexdigest()
+    errors = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return codes.join(errors, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle proofs of all documents, checked after the line breaks of about half of them were removed."""
+    docs = read_table(spark, data_dir, "documents")
+    tampered = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
+    text = F.when(tampered, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    return merkle_manifest(docs, ["doc_id", "source", "lang", "n_chars", "text"], now={"text": text})
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 5 best matches, by whole-number inner product, of every fiftieth vector among all others."""
+    rows = read_table(spark, data_dir, "embeddings")
+    return top_matches(rows, rows.where("vec_id % 50 = 0"), k=5)
