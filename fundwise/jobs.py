@@ -19,6 +19,7 @@ from fundwise.operators.merge import first_per_key, insert_missing as _insert_mi
 from fundwise.plans import landing, reports
 from fundwise.plans.dimensions import dim_date, dim_location
 from fundwise.plans.facts import disaster_metrics, project_samples
+from fundwise.plans.history import extend_history, funding_change_by_run as _funding_change, start_history
 from fundwise.plans.incremental import incremental_metrics_refresh
 from fundwise.plans.ingest import cleaned_batch, empty_projects, ingest, inspect_batch
 from fundwise.plans.layout import write_clustered_tables as _write_clustered
@@ -106,6 +107,14 @@ def insert_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def project_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every version of each project, from the stored table on through all landed pages."""
+    pages, base = _pages(spark, data_dir), _projects(spark, data_dir)
+    out = config.scratch_path(spark, "history") + "/project_history"
+    extend_history(start_history(base), pages, out)
+    return spark.read.parquet(out)
+
+
 def unnest_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One raw record per landed array element, fields renamed, values as text."""
     return _unnest_records(_pages(spark, data_dir))
@@ -289,6 +298,7 @@ def _landing(fn, *tables: str):
     return job
 
 
+funding_change_by_run = _landing(_funding_change, "project_base")
 latest_per_key = _landing(landing.latest_per_key)
 change_classification = _landing(landing.change_classification, "project_base")
 late_updates_report = _landing(landing.late_updates_report, "project_base")

@@ -49,9 +49,10 @@ class BatchReport:
             raise LoadError(f"batch rejected, no table changed ({detail})")
 
 
-def cleaned_batch(pages: DataFrame) -> DataFrame:
-    """Cleaned records with page-carry flags, extra field names and rule breaches."""
-    return clean(landed_records(pages, include_malformed=True), with_flags=True)
+def cleaned_batch(pages: DataFrame, keep: tuple[str, ...] = ("page_id",)) -> DataFrame:
+    """Cleaned records with page-carry flags, extra field names and rule breaches; `keep`
+    names the page columns to carry along."""
+    return clean(landed_records(pages, keep=keep, include_malformed=True), with_flags=True)
 
 
 def inspect_batch(cleaned: DataFrame) -> BatchReport:
@@ -98,13 +99,13 @@ def broadcast_budget(spark: SparkSession) -> int:
     return int(raw) if raw.lstrip("-").isdigit() else -1
 
 
-def _carried() -> dict[str, Column]:
+def carried_columns() -> dict[str, Column]:
     return {c: F.col(f"_carried_{c}") for c in VALUE_COLUMNS}
 
 
 def _changes(cleaned: DataFrame, run_ts: dt.datetime | None, arrivals: DataFrame | None = None):
     late = arrivals is not None
-    changes = latest_per_column(cleaned, KEY, VALUE_COLUMNS, ARRIVAL_ORDER, carried=_carried(), with_arrival=late)
+    changes = latest_per_column(cleaned, KEY, VALUE_COLUMNS, ARRIVAL_ORDER, carried=carried_columns(), with_arrival=late)
     if late:
         changes = without_late(changes, arrivals, KEY)
     if run_ts is None:
@@ -158,7 +159,7 @@ def merged_batch(
 
 def merged_arrivals(cleaned: DataFrame, arrivals: DataFrame | None) -> DataFrame:
     """The arrivals of every key so far: those stored and those of a batch."""
-    new = arrivals_per_column(cleaned, KEY, ARRIVAL_ORDER, _carried())
+    new = arrivals_per_column(cleaned, KEY, ARRIVAL_ORDER, carried_columns())
     if arrivals is None:
         return new
     both = arrivals.select(new.columns).union(new)
