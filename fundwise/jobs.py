@@ -18,6 +18,7 @@ from fundwise.operators.cleaning import clean_records as _clean_records
 from fundwise.operators.merge import first_per_key, insert_missing as _insert_missing
 from fundwise.plans import landing, reports
 from fundwise.plans.dimensions import dim_date, dim_location
+from fundwise.plans.double_funding import double_funding_groups as _double_funding_groups
 from fundwise.plans.facts import disaster_metrics, project_samples
 from fundwise.plans.history import extend_history, funding_change_by_run as _funding_change, start_history
 from fundwise.plans.incremental import incremental_metrics_refresh
@@ -238,6 +239,7 @@ disaster_rank_in_state = _report(reports.disaster_rank_in_state)
 null_profile = _report(reports.null_profile)
 approx_distinct_applicants = _report(reports.approx_distinct_applicants)
 approx_amount_quantiles = _report(reports.approx_amount_quantiles)
+double_funding_groups = _report(_double_funding_groups)
 
 
 def funding_by_region(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,5 @@
-"""A made-up paged API for tests: `fake://<total>` serves `total` invented records."""
+"""A made-up paged API for tests: `fake://<total>` serves `total` invented records; with
+`?fail=<skip>` the request at that offset fails, with `?nameless=1` no record has a number."""
 
 import json
 import urllib.parse
@@ -8,7 +9,10 @@ def serve(url: str, params: dict, timeout: float) -> str:
     parsed = urllib.parse.urlparse(url)
     if parsed.netloc == "broken":
         raise OSError("HTTP 503 service unavailable")
+    options = dict(urllib.parse.parse_qsl(parsed.query))
+    if params["$skip"] == int(options.get("fail", -1)):
+        raise OSError("HTTP 503 service unavailable")
     total = int(parsed.netloc)
     top, skip = int(params["$top"]), int(params["$skip"])
-    records = [{"disasterNumber": 1, "pwNumber": str(i)} for i in range(skip, min(total, skip + top))]
+    records = [{"disasterNumber": 1, "pwNumber": "" if "nameless" in options else str(i)} for i in range(skip, min(total, skip + top))]
     return json.dumps({"metadata": {"skip": skip, "top": top}, "PublicAssistanceFundedProjectsDetails": records})
