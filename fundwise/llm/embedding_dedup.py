@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundwise.llm.graph import connected_components, materialise
+from fundwise.operators.graph import connected_components, materialise
 
 TABLES = 12  # sorted orders per attempt
 BESIDE = 4  # rows compared with each row of an order

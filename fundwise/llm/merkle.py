@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundwise.llm.graph import Scratch, materialise, scratch
+from fundwise.operators.graph import Scratch, materialise, scratch
 from fundwise.operators.keys import with_surrogate_key
 
 RUN = 3  # children of a parent

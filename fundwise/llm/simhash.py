@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundwise.llm.graph import connected_components, materialise
+from fundwise.operators.graph import connected_components, materialise
 
 MAX_BITS = 3
 SEED = 42

@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundwise.llm.graph import materialise, scratch
+from fundwise.operators.graph import materialise, scratch
 
 WINDOW = 13
 _EDGE = 1  # words at each end of a window whose symbols can depend on what stands outside

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundwise.llm.graph import materialise, scratch
+from fundwise.operators.graph import materialise, scratch
 from fundwise.llm.vectors import is_sound, whole_vector
 
 SHARD = 8192  # rows, or queries, that meet in one task

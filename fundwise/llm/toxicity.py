@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundwise.llm.graph import scratch
+from fundwise.operators.graph import scratch
 
 # Labelled texts that are used at most (in expectation), whatever the size of the corpus.
 TRAINING_TEXTS = 20_000

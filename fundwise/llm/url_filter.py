@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundwise.llm.graph import connected_components, materialise
+from fundwise.operators.graph import connected_components, materialise
 
 
 def url_host(url: Column) -> Column:
