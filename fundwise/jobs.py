@@ -21,7 +21,7 @@ from fundwise.plans.dimensions import dim_date, dim_location
 from fundwise.plans.double_funding import double_funding_groups as _double_funding_groups
 from fundwise.plans.facts import disaster_metrics, project_samples
 from fundwise.plans.history import extend_history, funding_change_by_run as _funding_change, start_history
-from fundwise.plans.incremental import incremental_metrics_refresh
+from fundwise.plans.incremental import incremental_metrics_refresh, incremental_samples_refresh
 from fundwise.plans.ingest import cleaned_batch, empty_projects, ingest, inspect_batch
 from fundwise.plans.layout import write_clustered_tables as _write_clustered
 from fundwise.plans.ledger import ledger_from_run_log as _ledger_from_run_log
@@ -35,7 +35,7 @@ from fundwise.plans.runs import (
     run_pipeline,
     summary_frame,
 )
-from fundwise.schemas import KEY, SOURCE_FIELDS
+from fundwise.schemas import KEY, SAMPLES_SCHEMA, SOURCE_FIELDS
 from fundwise.sources.pages import unnest_records as _unnest_records
 from fundwise.sources.tables import read_table, table_path
 from fundwise.storage import Warehouse
@@ -196,6 +196,16 @@ def incremental_fact_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.read(METRICS)
 
 
+def incremental_project_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the landed pages and refresh the project fact only for projects they name."""
+    wh = _warehouse(spark, data_dir, "project-facts")
+    staging = wh.stage()
+    staging.write(SAMPLES, project_samples(wh.read(PROJECTS), PREVIOUS_RUN_TS, with_number=True))
+    staging.publish()
+    incremental_samples_refresh(spark, wh, _pages(spark, data_dir), RUN_TS)
+    return wh.read(SAMPLES).select(*SAMPLES_SCHEMA.fieldNames())
+
+
 def write_clustered_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the project table and both facts clustered for their usual reads."""
     projects = _projects(spark, data_dir)

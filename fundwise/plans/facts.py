@@ -58,35 +58,6 @@ def _checked_width(column: str, width: int) -> Column:
     ).otherwise(c).alias(column)
 
 
-def project_samples(projects: DataFrame, run_ts: dt.datetime, *, num_partitions: int | None = None) -> DataFrame:
-    """fact_project_samples; project_id follows (disaster_number, pw_number).
-
-    A kept row whose damage category is longer than the column fails the job, so a
-    caller that writes before publishing publishes nothing.
-    """
-    amount = F.col("project_amount")
-    rows = projects.where(amount.isNotNull()).select(
-        "disaster_number",
-        "pw_number",
-        "state_abbreviation",
-        "declaration_date",
-        "project_amount",
-        F.col("damage_category_descrip").alias("damage_category"),
-        "project_size",
-        (amount > F.lit(LARGE_ABOVE)).alias("is_large_project"),
-        amount_band(amount, SMALL_BELOW, MEDIUM_BELOW).alias("amount_category"),
-        run_ts_literal(run_ts).alias("last_updated"),
-    )
-    rows = rows.select(*[_checked_width(c, SAMPLES_WIDTHS[c]) if c in SAMPLES_WIDTHS else F.col(c) for c in rows.columns])
-    keyed = with_surrogate_key(
-        rows,
-        "project_id",
-        [F.col("disaster_number").asc_nulls_last(), F.col("pw_number").asc_nulls_last()],
-        num_partitions=num_partitions,
-    )
-    return keyed.select(*SAMPLES_SCHEMA.fieldNames())
-
-
 def samples_rows(projects: DataFrame, run_ts: dt.datetime, keep: tuple[str, ...] = ()) -> DataFrame:
     """The project fact's columns without a dense key (purely map-side); `keep` names
     input columns to carry in front, e.g. an id computed elsewhere."""
@@ -103,3 +74,24 @@ def samples_rows(projects: DataFrame, run_ts: dt.datetime, keep: tuple[str, ...]
         amount_band(amount, SMALL_BELOW, MEDIUM_BELOW).alias("amount_category"),
         run_ts_literal(run_ts).alias("last_updated"),
     )
+
+
+def checked_samples(projects: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """`samples_rows` with `pw_number`. A kept row whose damage category is longer than the
+    column fails the job, so a caller that writes before publishing publishes nothing."""
+    rows = samples_rows(projects, run_ts, keep=("pw_number",))
+    return rows.select(*[_checked_width(c, SAMPLES_WIDTHS[c]) if c in SAMPLES_WIDTHS else F.col(c) for c in rows.columns])
+
+
+def project_samples(
+    projects: DataFrame, run_ts: dt.datetime, *, num_partitions: int | None = None, with_number: bool = False
+) -> DataFrame:
+    """fact_project_samples; project_id follows (disaster_number, pw_number). `with_number`
+    adds `pw_number`, by which a later batch finds its projects again."""
+    keyed = with_surrogate_key(
+        checked_samples(projects, run_ts),
+        "project_id",
+        [F.col("disaster_number").asc_nulls_last(), F.col("pw_number").asc_nulls_last()],
+        num_partitions=num_partitions,
+    )
+    return keyed.select(*SAMPLES_SCHEMA.fieldNames(), *["pw_number"] * with_number)

@@ -5,6 +5,10 @@ every table, the folder readers should use. A publish writes all new tables firs
 and then adds one new manifest file `<root>/_manifest/<version>.json` by rename,
 so readers see either every table of a publish or none. Older versions stay
 readable; a single writer per root is assumed.
+
+A table can also consist of layers: a first folder and later ones that replace or add
+rows by a key. A small change then writes one small folder and leaves the stored
+files alone; `compact` folds the layers into one folder again.
 """
 
 from __future__ import annotations
@@ -112,11 +116,13 @@ class Warehouse:
     def path(self, table: str) -> str:
         entry = self.entry(table)
         if isinstance(entry, dict):
-            raise TypeError(f"table {table!r} is bucketed; it has one folder per bucket")
+            raise TypeError(f"table {table!r} has more than one folder")
         return entry
 
     def read(self, table: str) -> DataFrame:
         entry = self.entry(table)
+        if isinstance(entry, dict) and "layers" in entry:
+            return read_layers(self.spark, entry)
         if isinstance(entry, dict):
             return read_buckets(self.spark, entry)
         return self.spark.read.parquet(entry)
@@ -184,6 +190,13 @@ class Staging:
         self.tables[table] = entry
         return entry
 
+    def write_layer(self, table: str, df: DataFrame, key: str) -> None:
+        """Lay rows over the published table: a row replaces the one with its `key`, or
+        is added if there is none."""
+        entry = self.warehouse.entry(table)
+        layers = entry["layers"] if isinstance(entry, dict) else [entry]
+        self.tables[table] = {"layers": [*layers, self.write(table, df)], "key": key}
+
     def set_meta(self, name: str, value: dict) -> None:
         """Publish a small JSON document with the tables (e.g. stream progress)."""
         self.tables[f"_meta_{name}"] = value
@@ -212,6 +225,22 @@ def read_buckets(spark: SparkSession, entry: dict, buckets=None) -> DataFrame:
     return spark.read.schema(schema).parquet(*[parts[b] for b in chosen])
 
 
+def read_layers(spark: SparkSession, entry: dict) -> DataFrame:
+    """The current rows of a layered table: of each key, the one in its latest layer."""
+    key, later, current = entry["key"], None, None
+    for path in reversed(entry["layers"]):
+        rows = spark.read.parquet(path)
+        kept = rows if later is None else rows.join(later, key, "left_anti")
+        later = rows.select(key) if later is None else later.union(rows.select(key))
+        current = kept if current is None else current.unionByName(kept)
+    return current
+
+
+def compact(warehouse: Warehouse, table: str) -> None:
+    """Publish a layered table as a single folder."""
+    publish_tables(warehouse, {table: warehouse.read(table)})
+
+
 def publish_tables(warehouse: Warehouse, frames: Mapping[str, DataFrame]) -> dict[str, str]:
     """Write every frame, then publish them together; on error publish nothing."""
     staging = warehouse.stage()
