@@ -1,21 +1,56 @@
 """Physical layouts for fast reads, and export to a relational database.
 
-Parquet keeps min/max statistics per row group, so a table written in the order
-of the columns readers filter on lets the scan skip most row groups for an
-equality or range predicate. Range partitioning on the full sort key splits a
-hot leading value (one large disaster) over several files instead of one.
+Parquet keeps min/max statistics per row group, so a table written in the order of the
+columns readers filter on lets the scan skip most row groups. A plain sort helps its first
+column only. The project table is read by disaster, by state or by declaration date alone,
+so it follows a space-filling curve: each column is cut into ranges of about equally many
+rows, and the bits of the range numbers are interleaved. Every file then holds few ranges of
+each column. Columns for point reads get Bloom filters, which skip row groups that lack a
+value inside their range. Range partitioning on the full order splits a hot leading value
+(one large disaster) over several files instead of one.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PROJECT_ORDER = ("disaster_number", "state_abbreviation", "declaration_date")
+POINT_READS = ("pw_number", "applicant_id")
 METRICS_ORDER = ("disaster_number", "state_abbreviation")
+DATES = "-dates"  # ends the folder that tells which dates each file holds
+CURVE_BITS = 5  # each column is cut into 2^5 ranges
+
+
+def _as_number(df: DataFrame, column: str) -> Column:
+    """A number in the order of the column: of a text, its first six bytes."""
+    if dict(df.dtypes)[column] == "string":
+        start = F.rpad(F.substring(F.encode(column, "UTF-8"), 1, 6), 6, F.lit(b"\0"))
+        return F.conv(F.hex(start), 16, 10).cast("double")
+    if dict(df.dtypes)[column].startswith(("timestamp", "date")):
+        return F.unix_micros(F.col(column).cast("timestamp")).cast("double")
+    return F.col(column).cast("double")
+
+
+def curve_place(df: DataFrame, columns: Sequence[str], bits: int = CURVE_BITS) -> Column:
+    """Place of a row on a space-filling (Morton) curve through `columns`; null counts as lowest.
+
+    One aggregation finds the borders of the ranges: 2^bits - 1 numbers for each column.
+    """
+    numbers = {c: _as_number(df, c) for c in columns}
+    shares = [k / 2**bits for k in range(1, 2**bits)]
+    borders = df.agg(*[F.percentile_approx(n, shares).alias(c) for c, n in numbers.items()]).first()
+    place = F.lit(0).cast("bigint")
+    for turn, (column, number) in enumerate(numbers.items()):
+        cuts = F.array(*[F.lit(b) for b in borders[column] or []]).cast("array<double>")
+        index = F.coalesce(F.size(F.filter(cuts, lambda cut: cut <= number)), F.lit(0))
+        for bit in range(bits):
+            place = place + F.shiftleft(F.shiftright(index, bit).bitwiseAND(F.lit(1)).cast("bigint"), bit * len(columns) + turn)
+    return place
 
 
 def clustered(df: DataFrame, order: Sequence[Column], num_partitions: int | None = None) -> DataFrame:
@@ -25,23 +60,48 @@ def clustered(df: DataFrame, order: Sequence[Column], num_partitions: int | None
 
 
 def write_clustered(df: DataFrame, path: str, order: Sequence[Column], *, num_partitions: int | None = None,
-                    max_records_per_file: int | None = None) -> str:
-    writer = clustered(df, order, num_partitions).write.mode("error")
+                    max_records_per_file: int | None = None, options: Mapping[str, str] | None = None) -> str:
+    writer = clustered(df, order, num_partitions).write.mode("error").options(**(options or {}))
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
     writer.parquet(path)
     return path
 
 
+def write_clustered_projects(projects: DataFrame, path: str, *, num_partitions: int | None = None) -> str:
+    """The project table along the curve, with Bloom filters on the columns of POINT_READS."""
+    curve = curve_place(projects, PROJECT_ORDER)
+    order = [curve, *[F.col(c).asc_nulls_last() for c in (*PROJECT_ORDER, "pw_number")]]
+    blooms = {f"parquet.bloom.filter.enabled#{c}": "true" for c in POINT_READS}
+    write_clustered(projects, path, order, num_partitions=num_partitions, options=blooms)
+    declared = projects.sparkSession.read.parquet(path).groupBy(F.col("_metadata.file_name").alias("file")).agg(
+        F.min("declaration_date").alias("first"), F.max("declaration_date").alias("last")
+    )
+    declared.coalesce(1).write.parquet(path + DATES)
+    return path
+
+
+def declared_between(spark: SparkSession, path: str, start: dt.datetime, end: dt.datetime) -> DataFrame:
+    """Projects of a clustered table declared in [start, end), from the files that can hold any.
+
+    Spark doesn't compare times without a zone to Parquet statistics, so the range of each
+    file stands in a small table beside the projects.
+    """
+    start, end = (F.lit(t).cast("timestamp_ntz") for t in (start, end))
+    files = spark.read.parquet(path + DATES).where((F.col("last") >= start) & (F.col("first") < end)).select("file").collect()
+    table = spark.read.schema(spark.read.parquet(path).schema)
+    rows = table.parquet(*[f"{path}/{r.file}" for r in files]) if files else spark.read.parquet(path)
+    return rows.where((F.col("declaration_date") >= start) & (F.col("declaration_date") < end))
+
+
 def write_clustered_tables(projects: DataFrame, metrics: DataFrame, samples: DataFrame, root: str,
                            *, num_partitions: int | None = None) -> dict[str, str]:
-    """Project table by (disaster, state, declaration date); metrics fact by (disaster,
-    state); project fact by amount, largest first."""
+    """Project table along a curve through disaster, state and declaration date; metrics fact
+    by (disaster, state); project fact by amount, largest first."""
     root = root.rstrip("/")
     return {
-        "public_assistance_projects": write_clustered(
-            projects, f"{root}/public_assistance_projects", [F.col(c).asc_nulls_last() for c in PROJECT_ORDER],
-            num_partitions=num_partitions),
+        "public_assistance_projects": write_clustered_projects(
+            projects, f"{root}/public_assistance_projects", num_partitions=num_partitions),
         "fact_disaster_metrics": write_clustered(
             metrics, f"{root}/fact_disaster_metrics", [F.col(c).asc_nulls_last() for c in METRICS_ORDER],
             num_partitions=num_partitions),
