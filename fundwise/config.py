@@ -11,12 +11,14 @@ from pyspark.sql import SparkSession
 # arithmetic (money overflow raises instead of wrapping) and adaptive execution.
 # The wide cleaning projections generate large methods; past HotSpot's 8000-byte
 # JIT limit they would run interpreted, so such subtrees leave whole-stage codegen.
+# A record that repeats a field name keeps its last value, as JSON readers do.
 JOB_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
 }
 
 

@@ -9,7 +9,7 @@ The rules, applied per field in this order:
   from zero to cents; a null, junk or missing value is 0 when the record's page
   carries the field at all, and null when no record of the page has it;
 * text is cut to the column's width in code points (`hash_value` is not cut);
-* `disaster_number` becomes an integer.
+* `disaster_number` becomes an integer (a JSON number 4001.0 is one, the text "4001.0" is not).
 
 Each cleaned record also carries, per column, whether its page carries the field
 (`_carried_<column>`), which decides what a keyed upsert may overwrite, and the list
@@ -31,6 +31,7 @@ from fundwise.sources.pages import extra_fields, landed_records, page_carries, r
 
 
 RAW = "_raw_"
+WHOLE = {*TEXT_WIDTHS, "disaster_number"}  # where a JSON number such as 12.0 counts as 12
 
 
 @cache
@@ -58,7 +59,7 @@ def violations(with_malformed: bool = False) -> Column:
     array<struct<rule, column_name>>."""
     raw_dn = null_sentinel(F.col(RAW + "disaster_number"))
     checks = [
-        _breach("null_key", "disaster_number", F.col("disaster_number").isNull()),
+        _breach("null_key", "disaster_number", raw_dn.isNull()),
         _breach("null_key", "pw_number", F.col("pw_number").isNull()),
         _breach("too_long", "hash_value", F.coalesce(F.length("hash_value") > HASH_WIDTH, F.lit(False))),
         *[_breach("out_of_range", col, amount_out_of_range(F.col(RAW + col))) for col in AMOUNT_COLUMNS],
@@ -82,7 +83,7 @@ def clean(records: DataFrame, *, with_flags: bool = False) -> DataFrame:
     raw = records.select(
         *base_cols,
         *(["malformed"] if has_malformed else []),
-        *[(text_field if col in TEXT_WIDTHS else raw_field)(src).alias(RAW + col) for src, col in SOURCE_FIELDS.items()],
+        *[(text_field if col in WHOLE else raw_field)(src).alias(RAW + col) for src, col in SOURCE_FIELDS.items()],
         *[page_carries(src).alias(f"_carried_{col}") for src, col in SOURCE_FIELDS.items()],
         *([extra_fields().alias("extra_fields")] if with_flags else []),
     )

@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundwise.functions.fingerprint import map_fingerprint
-from fundwise.functions.parse import amount_out_of_range, iso_timestamp, null_sentinel, parse_amount
+from fundwise.functions.parse import iso_timestamp, null_sentinel, parse_amount
 from fundwise.operators.cleaning import clean
 from fundwise.schemas import AMOUNT_COLUMNS, DATE_COLUMNS, KEY, NULL_SENTINELS, PAGE_SIZE, SOURCE_FIELDS, TEXT_WIDTHS
-from fundwise.sources.pages import MAPPED_FIELDS, as_written, landed_records, parse_pages, raw_field, text_field
+from fundwise.sources.pages import MAPPED_FIELDS, as_written, landed_records, parse_pages, raw_field, text_field, whole_text
 
 COLUMN_SOURCE = {col: src for src, col in SOURCE_FIELDS.items()}
 
@@ -24,7 +24,7 @@ COLUMN_SOURCE = {col: src for src, col in SOURCE_FIELDS.items()}
 def record_key() -> list[Column]:
     """disasterNumber as an integer and pwNumber cut to its stored width, from `rec`."""
     return [
-        raw_field("disasterNumber").try_cast("int").alias("disaster_number"),
+        text_field("disasterNumber").try_cast("int").alias("disaster_number"),
         F.substring(text_field("pwNumber"), 1, TEXT_WIDTHS["pw_number"]).alias("pw_number"),
     ]
 
@@ -144,8 +144,8 @@ def row_fingerprints(pages: DataFrame) -> DataFrame:
 
 def _record_key_struct(m: Column) -> Column:
     return F.struct(
-        _value(m, "disasterNumber").try_cast("int").alias("disaster_number"),
-        F.substring(_value(m, "pwNumber"), 1, TEXT_WIDTHS["pw_number"]).alias("pw_number"),
+        whole_text(F.try_element_at(m, F.lit("disasterNumber"))).try_cast("int").alias("disaster_number"),
+        F.substring(whole_text(F.try_element_at(m, F.lit("pwNumber"))), 1, TEXT_WIDTHS["pw_number"]).alias("pw_number"),
     )
 
 
@@ -220,10 +220,6 @@ def _value(m: Column, field: str) -> Column:
     return as_written(F.try_element_at(m, F.lit(field)))
 
 
-def _has(m: Column, field: str) -> Column:
-    return F.coalesce(F.map_contains_key(m, F.lit(field)), F.lit(False))
-
-
 def _longer_than(src: str, width: int):
     return lambda m: F.length(_value(m, src)) > width
 
@@ -232,18 +228,6 @@ def _length_of(src: str):
     return lambda m: F.length(_value(m, src))
 
 
-def _lacks(src: str):
-    return lambda m: ~_has(m, src)
-
-
-def _json_null(src: str):
-    return lambda m: _has(m, src) & _value(m, src).isNull()
-
-
-def _sentinel(src: str):
-    return lambda m: F.coalesce(_value(m, src).isin(*NULL_SENTINELS), F.lit(False))
-
-
 def truncated_text_report(pages: DataFrame) -> DataFrame:
     """Per text column: landed values longer than the stored width, and the longest."""
     metrics: dict[str, Column] = {}
@@ -266,51 +250,29 @@ def truncated_text_report(pages: DataFrame) -> DataFrame:
     return rows.where(F.col("values_cut") > 0)
 
 
-def _unparseable_date(src: str):
-    def predicate(m: Column) -> Column:
-        v = _value(m, src)
-        return v.isNotNull() & ~v.isin(*NULL_SENTINELS) & iso_timestamp(v).isNull()
-
-    return predicate
-
-
-def _unparseable_amount(src: str):
-    def predicate(m: Column) -> Column:
-        v = _value(m, src)
-        return v.isNotNull() & ~v.isin(*NULL_SENTINELS) & parse_amount(v).isNull() & ~amount_out_of_range(v)
-
-    return predicate
+FAULTS = ("absent", "json_null", "sentinel", "unparseable")
 
 
 def dirty_value_profile(pages: DataFrame) -> DataFrame:
     """Per source field: absent, JSON-null, sentinel and unparseable values in landed records."""
-    metrics: dict[str, Column] = {}
-    for src, col in SOURCE_FIELDS.items():
-        metrics[f"absent_{col}"] = _count(_lacks(src))
-        metrics[f"null_{col}"] = _count(_json_null(src))
-        metrics[f"sent_{col}"] = _count(_sentinel(src))
-        if col in DATE_COLUMNS:
-            bad = _unparseable_date(src)
-        elif col in AMOUNT_COLUMNS:
-            bad = _unparseable_amount(src)
-        else:
-            bad = None
-        metrics[f"bad_{col}"] = _count(bad) if bad is not None else F.lit(0)
-    once = _per_page_counts(pages, metrics)
-    totals = once.agg(*[F.sum(n).alias(n) for n in metrics])
-    rows = totals.select(
-        F.explode(F.array(*[
-            F.struct(
-                F.lit(col).alias("column_name"),
-                F.col(f"absent_{col}").cast("long").alias("absent"),
-                F.col(f"null_{col}").cast("long").alias("json_null"),
-                F.col(f"sent_{col}").cast("long").alias("sentinel"),
-                F.col(f"bad_{col}").cast("long").alias("unparseable"),
-            )
-            for col in SOURCE_FIELDS.values()
-        ])).alias("r")
-    ).select("r.*")
-    return rows
+    fields = [
+        F.struct(F.lit(col).alias("column_name"), F.map_contains_key("rec", F.lit(src)).alias("present"), raw_field(src).alias("value"))
+        for src, col in SOURCE_FIELDS.items()
+    ]
+    values = landed_records(pages).select("page_id", "pos", F.explode(F.array(*fields)).alias("f")).select("page_id", "pos", "f.*")
+    value, column = F.col("value"), F.col("column_name")
+    unparseable = (column.isin(*DATE_COLUMNS) & iso_timestamp(value).isNull()) | (column.isin(*AMOUNT_COLUMNS) & parse_amount(value).isNull())
+    fault = (
+        F.when(value.isNull(), F.when(F.col("present"), "json_null").otherwise("absent"))
+        .when(value.isin(*NULL_SENTINELS), "sentinel")
+        .when(unparseable, "unparseable")
+    )
+    per_page = values.withColumn("fault", fault).groupBy("page_id", "column_name").agg(
+        (F.count("*") / (F.max("pos") + 1)).cast("bigint").alias("copies"), *[F.count_if(F.col("fault") == f).alias(f) for f in FAULTS]
+    )
+    found = per_page.groupBy("column_name").agg(*[F.sum(F.expr(f"{f} div copies")).alias(f) for f in FAULTS])
+    names = pages.sparkSession.createDataFrame([(c,) for c in SOURCE_FIELDS.values()], "column_name string")
+    return names.join(found, "column_name", "left").fillna(0)
 
 
 def skipped_fields_report(pages: DataFrame) -> DataFrame:

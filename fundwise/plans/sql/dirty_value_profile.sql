@@ -114,21 +114,21 @@ SELECT 'project_amount' AS column_name,
        count(*) FILTER (WHERE NOT json_exists(rec, '$.projectAmount'))::BIGINT AS absent,
        count(*) FILTER (WHERE json_exists(rec, '$.projectAmount') AND (rec ->> 'projectAmount') IS NULL)::BIGINT AS json_null,
        count(*) FILTER (WHERE (rec ->> 'projectAmount') IN ('NaT', 'nan', 'None', ''))::BIGINT AS sentinel,
-       (count(*) FILTER (WHERE (rec ->> 'projectAmount') IS NOT NULL AND (rec ->> 'projectAmount') NOT IN ('NaT', 'nan', 'None', '') AND NOT regexp_full_match((rec ->> 'projectAmount'), '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*') AND NOT regexp_full_match((rec ->> 'projectAmount'), '\s*[+-]?([iI][nN][fF]|[iI][nN][fF][iI][nN][iI][tT][yY])\s*')))::BIGINT AS unparseable
+       (count(*) FILTER (WHERE (rec ->> 'projectAmount') IS NOT NULL AND (rec ->> 'projectAmount') NOT IN ('NaT', 'nan', 'None', '') AND (NOT regexp_full_match((rec ->> 'projectAmount'), '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*') OR TRY_CAST(trim(rec ->> 'projectAmount') AS DECIMAL(18,2)) IS NULL)))::BIGINT AS unparseable
 FROM e
 UNION ALL
 SELECT 'federal_share_obligated' AS column_name,
        count(*) FILTER (WHERE NOT json_exists(rec, '$.federalShareObligated'))::BIGINT AS absent,
        count(*) FILTER (WHERE json_exists(rec, '$.federalShareObligated') AND (rec ->> 'federalShareObligated') IS NULL)::BIGINT AS json_null,
        count(*) FILTER (WHERE (rec ->> 'federalShareObligated') IN ('NaT', 'nan', 'None', ''))::BIGINT AS sentinel,
-       (count(*) FILTER (WHERE (rec ->> 'federalShareObligated') IS NOT NULL AND (rec ->> 'federalShareObligated') NOT IN ('NaT', 'nan', 'None', '') AND NOT regexp_full_match((rec ->> 'federalShareObligated'), '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*') AND NOT regexp_full_match((rec ->> 'federalShareObligated'), '\s*[+-]?([iI][nN][fF]|[iI][nN][fF][iI][nN][iI][tT][yY])\s*')))::BIGINT AS unparseable
+       (count(*) FILTER (WHERE (rec ->> 'federalShareObligated') IS NOT NULL AND (rec ->> 'federalShareObligated') NOT IN ('NaT', 'nan', 'None', '') AND (NOT regexp_full_match((rec ->> 'federalShareObligated'), '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*') OR TRY_CAST(trim(rec ->> 'federalShareObligated') AS DECIMAL(18,2)) IS NULL)))::BIGINT AS unparseable
 FROM e
 UNION ALL
 SELECT 'total_obligated' AS column_name,
        count(*) FILTER (WHERE NOT json_exists(rec, '$.totalObligated'))::BIGINT AS absent,
        count(*) FILTER (WHERE json_exists(rec, '$.totalObligated') AND (rec ->> 'totalObligated') IS NULL)::BIGINT AS json_null,
        count(*) FILTER (WHERE (rec ->> 'totalObligated') IN ('NaT', 'nan', 'None', ''))::BIGINT AS sentinel,
-       (count(*) FILTER (WHERE (rec ->> 'totalObligated') IS NOT NULL AND (rec ->> 'totalObligated') NOT IN ('NaT', 'nan', 'None', '') AND NOT regexp_full_match((rec ->> 'totalObligated'), '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*') AND NOT regexp_full_match((rec ->> 'totalObligated'), '\s*[+-]?([iI][nN][fF]|[iI][nN][fF][iI][nN][iI][tT][yY])\s*')))::BIGINT AS unparseable
+       (count(*) FILTER (WHERE (rec ->> 'totalObligated') IS NOT NULL AND (rec ->> 'totalObligated') NOT IN ('NaT', 'nan', 'None', '') AND (NOT regexp_full_match((rec ->> 'totalObligated'), '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*') OR TRY_CAST(trim(rec ->> 'totalObligated') AS DECIMAL(18,2)) IS NULL)))::BIGINT AS unparseable
 FROM e
 UNION ALL
 SELECT 'last_obligation_date' AS column_name,
@@ -149,7 +149,7 @@ SELECT 'mitigation_amount' AS column_name,
        count(*) FILTER (WHERE NOT json_exists(rec, '$.mitigationAmount'))::BIGINT AS absent,
        count(*) FILTER (WHERE json_exists(rec, '$.mitigationAmount') AND (rec ->> 'mitigationAmount') IS NULL)::BIGINT AS json_null,
        count(*) FILTER (WHERE (rec ->> 'mitigationAmount') IN ('NaT', 'nan', 'None', ''))::BIGINT AS sentinel,
-       (count(*) FILTER (WHERE (rec ->> 'mitigationAmount') IS NOT NULL AND (rec ->> 'mitigationAmount') NOT IN ('NaT', 'nan', 'None', '') AND NOT regexp_full_match((rec ->> 'mitigationAmount'), '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*') AND NOT regexp_full_match((rec ->> 'mitigationAmount'), '\s*[+-]?([iI][nN][fF]|[iI][nN][fF][iI][nN][iI][tT][yY])\s*')))::BIGINT AS unparseable
+       (count(*) FILTER (WHERE (rec ->> 'mitigationAmount') IS NOT NULL AND (rec ->> 'mitigationAmount') NOT IN ('NaT', 'nan', 'None', '') AND (NOT regexp_full_match((rec ->> 'mitigationAmount'), '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*') OR TRY_CAST(trim(rec ->> 'mitigationAmount') AS DECIMAL(18,2)) IS NULL)))::BIGINT AS unparseable
 FROM e
 UNION ALL
 SELECT 'gm_project_id' AS column_name,

@@ -5,7 +5,7 @@ WITH p AS (
 ), e AS (
   SELECT page_id, generate_subscripts(recs, 1) - 1 AS pos, unnest(recs) AS rec FROM r
 ), breaches AS (
-SELECT page_id, pos, 'null_key' AS rule, 'disaster_number' AS column_name FROM e WHERE TRY_CAST((CASE WHEN rec ->> 'disasterNumber' IN ('NaT', 'nan', 'None', '') THEN NULL ELSE rec ->> 'disasterNumber' END) AS INT) IS NULL
+SELECT page_id, pos, 'null_key' AS rule, 'disaster_number' AS column_name FROM e WHERE (CASE WHEN rec ->> 'disasterNumber' IN ('NaT', 'nan', 'None', '') THEN NULL ELSE rec ->> 'disasterNumber' END) IS NULL
 UNION ALL
 SELECT page_id, pos, 'null_key', 'pw_number' FROM e WHERE (CASE WHEN rec ->> 'pwNumber' IN ('NaT', 'nan', 'None', '') THEN NULL ELSE rec ->> 'pwNumber' END) IS NULL
 UNION ALL

@@ -27,8 +27,9 @@ _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_r
 
 # Stands before the digits of a JSON number in record maps; a private-use character.
 NUMBER_MARK = "\ue000"
-# Whatever is no number (whole strings are stepped over), then a number.
-_NUMBERS = r'\G((?:[^"\d\-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?\d[\d.eE+\-]*+)'
+# Whatever is no number (whole strings are stepped over), then a number as JSON allows it.
+# Anything else, such as 01 or 1.2.3, ends the matches and is left for the parser to refuse.
+_NUMBERS = r'\G((?:[^"\d\-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+\-]?+\d++)?+)(?=[\s,\]}]|$)'
 
 MAPPED_FIELDS = tuple(SOURCE_FIELDS)
 
@@ -58,11 +59,12 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     pages = spread(pages)
     body = F.regexp_replace("body", _NUMBERS, f'$1"{NUMBER_MARK}$2"')
     env = F.from_json(body, ENVELOPE_SCHEMA, _PARSE_OPTIONS)
-    records = env.getField(RECORD_ARRAY)
-    fields = F.array_distinct(F.flatten(F.transform(records, lambda m: F.coalesce(F.map_keys(m), F.array().cast("array<string>")))))
+    # Of a repeated field name, the last value counts (the session's map setting).
+    records = F.transform(env.getField(RECORD_ARRAY), lambda m: F.map_from_entries(F.map_entries(m)))
+    fields = F.array_distinct(F.flatten(F.transform("records", lambda m: F.coalesce(F.map_keys(m), F.array().cast("array<string>")))))
     return (
         pages.withColumn("_env", env)
-        .withColumn("records", F.col("_env").getField(RECORD_ARRAY))
+        .withColumn("records", records)
         .withColumn("malformed", F.col("_env").getField("_corrupt_record").isNotNull() | F.col("_env").isNull())
         .withColumn("page_fields", F.coalesce(fields, F.array().cast("array<string>")))
         .withColumn("n_records", F.when(F.col("records").isNull(), 0).otherwise(F.size(F.col("records"))).cast("int"))
@@ -103,15 +105,19 @@ def raw_field(field: str) -> Column:
     return as_written(F.try_element_at(F.col("rec"), F.lit(field)))
 
 
-@cache
-def text_field(field: str) -> Column:
-    """A source field of `rec` for a text column: a whole number becomes integer text."""
-    value = F.try_element_at(F.col("rec"), F.lit(field))
+def whole_text(value: Column) -> Column:
+    """A value of a record map for a text column: a whole JSON number becomes integer text."""
     number = as_written(value)
     whole = F.when(value.startswith(NUMBER_MARK) & number.rlike("[.eE]"), number.try_cast("decimal(38,6)"))
     return F.when(whole == F.floor(whole), whole.cast("decimal(38,0)").cast("string")).otherwise(number)
 
 
+@cache
+def text_field(field: str) -> Column:
+    """A source field of `rec` as `whole_text`."""
+    return whole_text(F.try_element_at(F.col("rec"), F.lit(field)))
+
+
 @cache
 def has_field(field: str) -> Column:
     return F.map_contains_key(F.coalesce(F.col("rec"), F.create_map().cast("map<string,string>")), F.lit(field))

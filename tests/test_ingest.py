@@ -148,3 +148,17 @@ def test_repartitioned_and_repeated_pages_give_same_table(spark, sf0001):
     # Applying the same pages again changes nothing (idempotent).
     _, again = run_ingest(spark, pages, once)
     assert once.exceptAll(again).count() == 0 and again.exceptAll(once).count() == 0
+
+
+@pytest.mark.parametrize("number", ["01", "1.2.3", "1.", "--1", "1e", "+1", ".5", "0x1"])
+def test_numbers_that_json_does_not_know_fail(spark, number):
+    body = '{"PublicAssistanceFundedProjectsDetails": [{"disasterNumber": 1, "pwNumber": "1", "projectAmount": %s}]}'
+    with pytest.raises(LoadError, match="malformed_page"):
+        run_ingest(spark, pages_df(spark, [body % number]), empty_projects(spark))
+
+
+@pytest.mark.parametrize("number", ["0", "-0", "10.50", "-1.5E+2", "1e2", "12345678901234.56"])
+def test_json_numbers_keep_their_value(spark, number):
+    body = '{"PublicAssistanceFundedProjectsDetails": [{"disasterNumber": 1, "pwNumber": "1", "projectAmount": %s}], "more": [1, -2]}'
+    _, table = run_ingest(spark, pages_df(spark, [body % number]), empty_projects(spark))
+    assert table.first().project_amount == Decimal(number).quantize(Decimal("0.01"))

@@ -119,8 +119,7 @@ def test_profiles(spark, data_root, scale):
                 p["sentinel"] += 1
             elif col in DATE_COLUMNS and brute_force.parse_date(v) is None:
                 p["unparseable"] += 1
-            elif col in AMOUNT_COLUMNS and brute_force.parse_amount(v) is None and not brute_force.NUMERIC.match(v) \
-                    and v.strip().lower() not in ("inf", "+inf", "-inf", "infinity", "+infinity", "-infinity"):
+            elif col in AMOUNT_COLUMNS and brute_force.parse_amount(v) is None:
                 p["unparseable"] += 1
             if col in TEXT_WIDTHS and v is not None and len(v) > TEXT_WIDTHS[col]:
                 c = cut.setdefault(col, {"column_name": col, "values_cut": 0, "max_length": 0})
@@ -150,7 +149,6 @@ def test_validate_records_lists_every_breach(spark):
         (1, 2, "out_of_range", "project_amount"),
         (1, 2, "out_of_range", "mitigation_amount"),
         (1, 3, "bad_integer", "disaster_number"),
-        (1, 3, "null_key", "disaster_number"),
     }
 
 
@@ -183,4 +181,39 @@ def test_validate_records_agrees_with_its_sql_statement(spark):
     con.register("pa_pages", pages.toPandas())
     expected = {tuple(r) for r in con.execute(sql.load("validate_records")).fetchall()}
     got = {tuple(r) for r in landing.validate_records(pages).collect()}
-    assert got == expected and len(got) == 8
+    assert got == expected and len(got) == 7
+
+
+def test_numbers_that_no_column_can_hold_are_unparseable(spark):
+    from tests.test_ingest import envelope, pages_df
+
+    # Amounts made up for the test.
+    pages = pages_df(spark, [envelope([{"projectAmount": v} for v in ("1e17", "Infinity", "0", "abc", "nan", None)])])
+    profile = {r.column_name: r for r in landing.dirty_value_profile(pages.union(pages)).collect()}
+    assert tuple(profile["project_amount"]) == ("project_amount", 0, 1, 1, 3)
+    assert tuple(profile["county"]) == ("county", 6, 0, 0, 0) and len(profile) == 25
+    empty = landing.dirty_value_profile(pages.limit(0)).collect()
+    assert len(empty) == 25 and {tuple(r)[1:] for r in empty} == {(0, 0, 0, 0)}
+
+
+def record_page(record):
+    return '{"PublicAssistanceFundedProjectsDetails": [%s]}' % record
+
+
+def test_repeated_field_names_keep_the_last_value(spark):
+    from tests.test_ingest import pages_df
+
+    one, two = '{"disasterNumber": 1, "pwNumber": "1", "county": "B"}', '{"county": "A", "disasterNumber": 1, "pwNumber": "1", "county": "B"}'
+    pages = pages_df(spark, [record_page(one), record_page(two)])
+    assert len({r.fingerprint for r in landing.row_fingerprints(pages).collect()}) == 1
+    assert {r.county for r in clean_records(pages).collect()} == {"B"}
+
+
+@pytest.mark.parametrize("number,key", [("4001.0", 4001), ('"4001.0"', None), ("4.001e3", 4001), ("4001.5", None)])
+def test_whole_numbers_are_disaster_numbers(spark, number, key):
+    from tests.test_ingest import pages_df
+
+    pages = pages_df(spark, [record_page('{"disasterNumber": %s, "pwNumber": 5.0}' % number)])
+    row = clean_records(pages).first()
+    assert (row.disaster_number, row.pw_number) == (key, "5")
+    assert [r.rule for r in landing.validate_records(pages).collect()] == ["bad_integer"] * (key is None)
