@@ -5,18 +5,18 @@ frequencies of the whole corpus. A randomised SVD, whose matrix products run as
 jobs over the passages, gives a latent space; what it lacks of the passages is added, so
 products with a passage are exact. Every window of every document is projected into that
 space and compared with all passages. Close ones are only candidates: the longest common
-subsequence of words must cover most of the passage, or a good part of it together with
-the item's answer. A window is long enough for a whole passage at any place, counts a
-repeated word once, and is a candidate as soon as it could hold the least share of words
-that is accepted, even if those are the most common ones.
-
-The benchmark is handled in blocks of fixed size, which bounds all that is sent to the
-executors.
+subsequence of words must cover most of the passage within a stretch of about its length.
+Where the benchmark names an item's answer, half of the passage counts as a paraphrase if
+the answer stands beside it. A window is long enough
+for a whole passage at any place, counts a repeated word once, and is a candidate as soon as
+it could hold the least share of words that is accepted, even if those are the most common.
+
+The passages are handled in blocks of fixed size, which bounds all that is sent to the
+executors, however many and long the items are.
 """
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 from itertools import repeat
@@ -26,13 +26,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_ITEMS = 512
+from fundwise.operators.graph import materialise
+
+BLOCK = 512  # passages searched in one pass over the documents
 RANK = 128
 STEP = 32  # words from one window to the next
 STEPS = 3  # per window, which so holds LONGEST words from any place in its first step
 SCANNED = 256 * STEP  # words projected at once
 SUMMED = 256  # rows of a matrix product that are summed together
 LONGEST = 60  # words of a passage; longer items are cut
+SHORT = 12  # shorter passages must stand in a text word for word
+DISTINCT = 4  # different words of a passage, at least; fewer mark no text
 COPIED, REWORDED, ANSWERED = 0.8, 0.5, 0.8  # common share of passage, of passage with answer, of answer
 
 _PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
@@ -56,17 +60,29 @@ def common_length(one: list[bytes], two: list[bytes]) -> int:
     return len(one) - row.bit_count()
 
 
-def _passages(item: str, answer: str | None) -> list[tuple[list[bytes], list[bytes]]]:
-    """Word lists of at most LONGEST words, each with the words of the item's answer.
+def copied_share(passage: list[bytes], region: list[bytes], least: float) -> float:
+    """Largest share of the passage that a stretch of half its length more has in common with
+    it; 0 if the whole region has less than `least`. A short passage counts as a whole only."""
+    if common_length(passage, region) < least * len(passage):
+        return 0.0
+    if len(passage) < SHORT:
+        return float(any(region[k : k + len(passage)] == passage for k in range(len(region))))
+    size, step = len(passage) * 3 // 2 + 4, len(passage) // 4 + 1
+    starts = range(0, max(1, len(region) - size + step), step)
+    return max(common_length(passage, region[k : k + size]) for k in starts) / len(passage)
 
-    Without an answer of its own, an item's last sentence stands for it.
-    """
-    words = plain_words(item)
-    parts = max(1, -(-len(words) // LONGEST))
-    size = -(-len(words) // parts)
-    sentences = [s for s in re.split(r"[.!?\n]+", item) if plain_words(s)]
-    ending = plain_words(answer) or (plain_words(sentences[-1]) if sentences else [])
-    return [(words[k : k + size], ending) for k in range(0, len(words), size)] if words else []
+
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Passages of at most LONGEST words; an item's parts are about equally long."""
+    for batch in batches:
+        for item, text, answer in zip(batch.column(0), batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+            words, ending = plain_words(text), plain_words(answer)
+            size = -(-len(words) // max(1, -(-len(words) // LONGEST)))
+            parts = [words[k : k + size] for k in range(0, len(words), size)] if words else []
+            parts = [p for p in parts if len(set(p)) >= DISTINCT]
+            columns = [pa.array([item.as_py()] * len(parts), batch.schema.field(0).type)]
+            columns += [pa.array(c, pa.list_(pa.binary())) for c in (parts, [ending] * len(parts))]
+            yield pa.RecordBatch.from_arrays(columns, ["item", "words", "answer"])
 
 
 def _frequencies(words: set[bytes]):
@@ -128,9 +144,10 @@ class _Retrieval:
         self.items, self.passages, self.places = items, passages, places
         self.space = np.vstack([basis * weights[:, None], np.zeros((1, basis.shape[1]))]).astype(np.float32)
         self.queries = (vectors @ basis).astype(np.float32)
-        # The least product of a window that holds the share REWORDED of a passage's words.
+        # The least product of a window that holds the share of words that is accepted.
+        self.shares = [REWORDED if answer else COPIED for _, answer in passages]
         values = [np.sort([weights[places[w]] ** 2 for w in words]) for words, _ in passages]
-        self.least = np.array([v[: int(np.ceil(REWORDED * len(v)))].sum() * 0.999 for v in values], np.float32)
+        self.least = np.array([v[: int(np.ceil(s * len(v)))].sum() * 0.999 for s, v in zip(self.shares, values)], np.float32)
 
     def _windows(self, part: np.ndarray) -> np.ndarray:
         """Latent vectors of the windows that start at each step of `part`, every word counted once in each."""
@@ -158,8 +175,8 @@ class _Retrieval:
                 start = first + int(step) * STEP
                 passage, answer = self.passages[k]
                 region = words[max(0, start - STEP) : start + (STEPS + 1) * STEP]
-                share = common_length(passage, region) / len(passage)
-                answered = share >= REWORDED and common_length(answer, region) >= ANSWERED * len(answer)
+                share = copied_share(passage, region, self.shares[k])
+                answered = answer and share >= REWORDED and common_length(answer, region) >= ANSWERED * len(answer)
                 if (share >= COPIED or answered) and share > found.get(self.items[k], (0.0, 0))[0]:
                     found[self.items[k]] = share, start
         return found
@@ -180,7 +197,9 @@ def find_benchmark_items(
     `common_share` (of the passage's words that the document has in the same order) and
     `near_word` (the first word of the window). Null and empty texts and items meet
     nothing, nor do rows with a null item id; an empty benchmark gives an empty result.
-    Repeated rows are reported each. Other columns are ignored.
+    Repeated rows are reported each, and an item of several passages at most once for each. Passages of fewer than DISTINCT different words stand in
+    any text and are not searched for. `answer_col` names a text with the item's answer, if
+    there is one; without it only copies count. Other columns are ignored.
     """
     spark = docs.sparkSession
     kinds = [t.schema[c].dataType.simpleString() for t, c in ((docs, id_col), (benchmark, item_col))]
@@ -189,21 +208,20 @@ def find_benchmark_items(
     answer = F.col(answer_col) if answer_col else F.lit(None)
     items = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text"), answer.cast("string").alias("answer"))
     items = items.where("item is not null and text is not null")
-    blocks = max(1, -(-items.count() // BLOCK_ITEMS))
+    passages = materialise(items.mapInArrow(_cut, f"item {kinds[1]}, words array<binary>, answer array<binary>"))
+    blocks = max(1, -(-passages.count() // BLOCK))
     found = spark.createDataFrame([], schema)
     for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).orderBy("item").collect()
-        retrieval = _prepared(texts, rows)
-        if retrieval is not None:
+        rows = passages.where(F.pmod(F.xxhash64("item", "words"), F.lit(blocks)) == block).orderBy("item", "words").collect()
+        if rows:
+            retrieval = _prepared(texts, rows)
             found = found.union(texts.mapInArrow(_searched(spark.sparkContext.broadcast(retrieval)), schema))
     return found.withColumnsRenamed({"id": id_col, "item": item_col})
 
 
-def _prepared(texts: DataFrame, rows: list) -> _Retrieval | None:
+def _prepared(texts: DataFrame, rows: list) -> _Retrieval:
     spark = texts.sparkSession
-    passages = [(r["item"], *p) for r in rows for p in _passages(r["text"], r["answer"])]
-    if not passages:
-        return None
+    passages = [(r["item"], list(map(bytes, r["words"])), list(map(bytes, r["answer"]))) for r in rows]
     places = {w: k for k, w in enumerate(sorted({w for _, words, _ in passages for w in words}))}
     counts = texts.select("text").mapInArrow(_frequencies(set(places)), "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
     seen = {bytes(r["word"]): r["n"] for r in counts.collect()}
@@ -226,10 +244,10 @@ def _searched(shared):
         retrieval = shared.value
         for batch in batches:
             out = []
-            for doc, text in zip(batch.column(0), batch.column(1).cast(pa.binary())):
-                for item, (share, start) in retrieval.search(plain_words(text.as_py())).items():
-                    out.append({"id": doc.as_py(), "item": item, "common_share": share, "near_word": start})
+            for row, text in enumerate(batch.column(1).cast(pa.binary())):
+                out += [(row, item, share, start) for item, (share, start) in retrieval.search(plain_words(text.as_py())).items()]
             if out:
-                yield pa.RecordBatch.from_pylist(out)
+                rows, *columns = zip(*out)
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows)), *map(pa.array, columns)], ["id", "item", "common_share", "near_word"])
 
     return run

@@ -72,6 +72,10 @@ def _anchors() -> ahocorasick.Automaton:
     return found
 
 
+def _is_byte(digits: str) -> bool:
+    return len(digits) < 3 or (len(digits) == 3 and digits <= "255")
+
+
 def _luhn(digits: str) -> bool:
     odd, even = digits[::-1][::2], digits[::-1][1::2]
     return (sum(map(int, odd)) + sum(sum(divmod(2 * int(d), 10)) for d in even)) % 10 == 0
@@ -85,6 +89,8 @@ def _iban(text: str, at: int) -> tuple[int, int] | None:
     if not size or len(places) < size or text[places[-1] + 1 : places[-1] + 2].isalnum():
         return None
     value = "".join(text[k] for k in places)
+    if not value.isascii():  # some other letters count as a latin one in another case
+        return None
     whole = int("".join(str(int(c, 36)) for c in value[4:] + value[:4]))
     return (places[0], places[-1] + 1) if whole % 97 == 1 else None
 
@@ -118,7 +124,7 @@ def find_spans(text: str | None) -> list[tuple[str, int, int]]:
             if at >= done["ip"]:
                 quad = _QUAD.match(text, at)
                 done["ip"] = quad.end() if quad else _DIGITS.match(text, at).end()
-                if quad and all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in quad.groups()):
+                if quad and all(_is_byte(p.lstrip("0")) for p in quad.groups()):
                     spans["ip"].append(("ip", at, quad.end()))
         elif anchor == "@" and at >= done["email"]:
             start = at

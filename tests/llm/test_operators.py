@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from fundwise.llm.bpe import bpe_encode
-from fundwise.llm.decontamination import common_length, find_benchmark_items
+from fundwise.llm.decontamination import common_length, find_benchmark_items, plain_words
 from fundwise.llm.embedding_dedup import near_duplicate_vectors
 from fundwise.operators.graph import connected_components
 from fundwise.llm.licenses import RULES, scan_licenses
@@ -132,6 +132,28 @@ def test_personal_data_matches_plain_patterns():
     assert redact("mail a@b.org now", find_spans("mail a@b.org now")) == "mail <email> now"
 
 
+def luhn(digits):
+    doubled = [int(d) * (1 + k % 2) for k, d in enumerate(reversed(digits))]
+    return sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
+
+
+def test_base_kinds_match_plain_patterns_in_any_text():
+    digits = lambda text: re.sub("[^0-9]", "", text)
+    plain = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda t: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda t: all(int(p.lstrip("0") or 0) <= 255 for p in t.split("."))),
+        "card": (r"[0-9]([ -]?[0-9])+", lambda t: 13 <= len(digits(t)) <= 19 and luhn(digits(t))),
+        "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda t: 9 <= len(digits(t)) <= 15),
+    }
+    # Invented texts: pieces of such values, other letters and digits, a very long number.
+    pieces = ["4111 1111", "-1111", "1111", "+1 (0", "17) 5", "55-77", "13", "me", "@", "host", ".org", ".", "255", "256", " ", "ſ", "K", "ı", "٣", "\U0001f600",
+              "IBAN ", "GB82WEST1234569876543ſ", "GB82 WEST 1234 5698 7654 32", "account: ", "0" * 5000]
+    for _ in range(20_000):
+        text = "".join(rnd.choices(pieces, weights=[9] * 20 + [3] * 4 + [1] if rnd.random() < 0.1 else [9] * 20 + [3] * 4 + [0], k=rnd.randrange(14)))
+        found = [(kind, m.start(), m.end()) for kind, (pattern, sound) in plain.items() for m in re.finditer(pattern, text) if sound(m[0])]
+        assert [s for s in find_spans(text) if s[0] in plain] == found, text
+
+
 def test_account_values_are_found_as_people_write_them():
     # Invented or published example values.
     iban = "DE89 3704 0044 0532 0130 00"
@@ -253,6 +275,36 @@ def test_benchmark_items_are_found_at_any_place_and_beside_repeated_words(spark)
     assert not {pair for pair in found if pair[0] >= 1000}
 
 
+def test_benchmark_items_equal_a_search_of_all_pairs(spark, monkeypatch):
+    """Everyday words alone are no leak, however many of them a text shares with an item."""
+    monkeypatch.setattr("fundwise.llm.decontamination.BLOCK", 7)
+    random.seed(6)
+    everyday = ["the", "of", "is", "was", "that", "and", "to", "in"] * 4 + [f"w{k}" for k in range(60)]
+    items = [(n, " ".join(random.choices(everyday, k=random.choice([12, 20, 45, 150])))) for n in range(20)] + [(90, "The"), (91, "Is the was that of.")]
+    rows = []
+    for n in range(150):
+        words = random.choices(everyday, k=random.randrange(400))
+        if n % 3 == 0:
+            copied = [w if random.random() > 0.1 else "other" for w in items[n % 20][1].split()]
+            words[len(words) // 2 : len(words) // 2] = copied
+        rows.append((n, " ".join(words)))
+    surely, at_most = set(), set()
+    for item, text in items:
+        words = plain_words(text)
+        size = -(-len(words) // -(-len(words) // 60))
+        for part in (words[k : k + size] for k in range(0, len(words), size)):
+            exact = len(part) < 12
+            for pairs, stretch in ((surely, len(part) * 5 // 4), (at_most, len(part) * 3 // 2 + 4)):
+                for n, doc in rows if len(set(part)) >= 4 else ():
+                    doc = plain_words(doc)
+                    runs = (doc[k : k + (len(part) if exact else stretch)] for k in range(len(doc)))
+                    if any(run == part if exact else common_length(part, run) >= 0.8 * len(part) for run in runs):
+                        pairs.add((n, item))
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in find_benchmark_items(frame(spark, rows), benchmark).collect()}
+    assert surely <= found <= at_most and 40 < len(found) < 80
+
+
 @pytest.mark.parametrize("rows", [[], ODD], ids=["empty", "odd"])
 def test_every_operator_returns_a_row_for_each_row(spark, tmp_path, rows):
     docs = frame(spark, rows)
