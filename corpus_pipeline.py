@@ -3,6 +3,10 @@
 Each stage takes all documents that the one before kept and returns what it keeps, with
 the columns of `documents`; the last returns token ids. `run` writes every stage to the
 shared checkpoint folder and reads it back, so a later stage never repeats an earlier one.
+
+Documents are told apart by id and text: equal rows are copies, while different texts of one
+id, or without an id, are judged each. Null and empty texts are near copies of each other.
+Empty tables pass through.
 """
 
 from __future__ import annotations
@@ -25,20 +29,27 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     return without_toxic(docs, fit_toxicity(docs, training_labels(spark, data_dir)), TOXIC_FROM)
 
 
-def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document of smallest id from each group of near copies, once.
+ROW = "_row"
+
 
-    Rows without an id can't be told apart, and all stay.
-    """
-    groups = simhash_groups(docs, shingle=3, max_bits=3)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).union(docs.where("doc_id is null"))
+def _by_row(docs: DataFrame) -> DataFrame:
+    """Documents with a key of their own, where ids may be missing or repeated."""
+    return docs.withColumn(ROW, F.struct("doc_id", F.xxhash64("text").alias("text")))
+
+
+def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep one document of each group of near copies: that of the smallest id, a null id first."""
+    rows = _by_row(docs)
+    groups = simhash_groups(rows, id_col=ROW, shingle=3, max_bits=3)
+    first = groups.where(F.col(ROW) == F.col("component_id")).select(ROW).distinct()
+    return rows.join(first, ROW, "left_semi").dropDuplicates([ROW]).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    leaks = find_benchmark_items(docs, read_table(spark, data_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    rows = _by_row(docs)
+    leaks = find_benchmark_items(rows, read_table(spark, data_dir, "benchmark"), id_col=ROW)
+    return rows.join(leaks.select(ROW).distinct(), ROW, "left_anti").select(docs.columns)
 
 
 def redact(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
