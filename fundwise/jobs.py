@@ -17,10 +17,11 @@ from fundwise import config
 from fundwise.operators.cleaning import clean_records as _clean_records
 from fundwise.operators.merge import first_per_key, insert_missing as _insert_missing
 from fundwise.plans import landing, reports
+from fundwise.plans.api_answers import load_usable, unlisted_projects as _unlisted_projects
 from fundwise.plans.dimensions import dim_date, dim_location
 from fundwise.plans.double_funding import double_funding_groups as _double_funding_groups
 from fundwise.plans.facts import disaster_metrics, project_samples
-from fundwise.plans.history import extend_history, funding_change_by_run as _funding_change, start_history
+from fundwise.plans.history import extend_history, funding_change_by_run as _funding_change, start_history, value_sources as _value_sources
 from fundwise.plans.incremental import incremental_metrics_refresh, incremental_samples_refresh
 from fundwise.plans.ingest import cleaned_batch, empty_projects, ingest, inspect_batch
 from fundwise.plans.layout import write_clustered_tables as _write_clustered
@@ -44,6 +45,7 @@ from fundwise.storage import Warehouse
 RUN_TS = dt.datetime(2027, 1, 1, 0, 0, 0)
 PREVIOUS_RUN_TS = dt.datetime(2026, 6, 1, 0, 0, 0)
 AS_OF = dt.date(2026, 12, 31)
+PROJECTED_AS_OF = dt.date(2026, 6, 1)
 TOP_K = 10
 SAMPLE_FRACTION = 0.25
 SAMPLE_SEED = 20260601
@@ -108,6 +110,13 @@ def insert_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every usable record of the stored API answers; the rest is set aside beside the table."""
+    projects, out = _projects(spark, data_dir), config.scratch_path(spark, "quarantine")
+    load_usable(read_table(spark, data_dir, "api_responses"), projects, f"{out}/{PROJECTS}", f"{out}/set_aside")
+    return spark.read.parquet(f"{out}/{PROJECTS}")
+
+
 def project_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every version of each project, from the stored table on through all landed pages."""
     pages, base = _pages(spark, data_dir), _projects(spark, data_dir)
@@ -293,6 +302,17 @@ def project_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.project_lookup(_projects(spark, data_dir), **LOOKUP)
 
 
+def projected_final_funding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each disaster will have cost in the end, by how older ones grew."""
+    return reports.projected_final_funding(_projects(spark, data_dir), PROJECTED_AS_OF)
+
+
+def unlisted_projects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored projects that the latest complete listing of the source lacks."""
+    projects = _projects(spark, data_dir)
+    return _unlisted_projects(read_table(spark, data_dir, "api_responses"), projects)
+
+
 def approx_funding_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Funding per state estimated from a SAMPLE_FRACTION sample of projects."""
     return reports.approx_funding_by_state(_projects(spark, data_dir), SAMPLE_FRACTION, SAMPLE_SEED)
@@ -311,6 +331,7 @@ def _landing(fn, *tables: str):
 
 
 funding_change_by_run = _landing(_funding_change, "project_base")
+value_sources = _landing(_value_sources, "project_base")
 latest_per_key = _landing(landing.latest_per_key)
 change_classification = _landing(landing.change_classification, "project_base")
 late_updates_report = _landing(landing.late_updates_report, "project_base")

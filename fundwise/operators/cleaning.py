@@ -70,7 +70,7 @@ def violations(with_malformed: bool = False) -> Column:
     return F.filter(F.array(*checks), lambda x: x.isNotNull())
 
 
-def clean(records: DataFrame, *, with_flags: bool = False) -> DataFrame:
+def clean(records: DataFrame, *, with_flags: bool = False, keep_malformed: bool = False) -> DataFrame:
     """Typed project columns for every landed record (see module docstring).
 
     `records` comes from `landed_records` (page_id, pos, rec, page_fields). With
@@ -99,6 +99,7 @@ def clean(records: DataFrame, *, with_flags: bool = False) -> DataFrame:
         return typed.select(*base_cols, *SOURCE_FIELDS.values())
     return typed.select(
         *base_cols,
+        *(["malformed"] if keep_malformed else []),
         *SOURCE_FIELDS.values(),
         *[f"_carried_{c}" for c in SOURCE_FIELDS.values()],
         "extra_fields",

@@ -466,6 +466,39 @@ def project_lookup(
     return projects.where(cond)
 
 
+PERIOD_DAYS = 90
+
+
+def projected_final_funding(projects: DataFrame, as_of: dt.date) -> DataFrame:
+    """What each disaster will have cost in the end, by how funding of older ones grew.
+
+    A disaster's age counts whole periods of PERIOD_DAYS since its first declaration. Its
+    funding so far is multiplied by the growth that older disasters saw in each later period
+    (chain ladder).
+    """
+    disaster = "disaster_number"
+    starts = projects.groupBy(disaster).agg(F.to_date(F.min("declaration_date")).alias("start"))
+    age = F.floor(F.datediff(F.lit(as_of), "start") / PERIOD_DAYS).cast("int")
+    starts = starts.withColumn("age", age).where("age >= 1")
+    obligated = projects.groupBy(disaster, F.to_date("first_obligation_date").alias("day")).agg(F.sum("total_obligated").alias("amount"))
+    # An amount counts from the end of the period in which it was obligated.
+    counted = F.greatest(F.floor(F.datediff("day", "start") / PERIOD_DAYS) + 1, F.lit(1)).cast("int")
+    steps = obligated.where("day is not null").join(starts, disaster).groupBy(disaster, counted.alias("k")).agg(F.sum("amount").alias("amount"))
+    curve = starts.select(disaster, "age", F.explode(F.sequence(F.lit(1), "age")).alias("k")).join(steps, [disaster, "k"], "left")
+    so_far = Window.partitionBy(disaster).orderBy("k")
+    curve = curve.withColumn("total", F.coalesce(F.sum("amount").over(so_far), F.lit(0)).cast("decimal(28,2)"))
+    curve = curve.withColumn("next", F.lead("total").over(so_far))
+    grown = curve.where("next is not null").groupBy("k").agg(F.sum("total").alias("before"), F.sum("next").alias("after"))
+    ratio = F.when(F.col("before") > 0, F.col("after").cast("double") / F.col("before").cast("double")).otherwise(1.0)
+    # One row per period, so a few hundred at most.
+    later = Window.orderBy(F.desc("k"))
+    factors = grown.select(F.col("k").alias("age"), F.product(ratio).over(later).alias("factor"))
+    return curve.where("k = age").join(factors, "age", "left").select(
+        disaster, F.col("age").alias("age_periods"), F.col("total").alias("obligated"),
+        (F.col("total").cast("double") * F.coalesce("factor", F.lit(1.0))).alias("projected"),
+    )
+
+
 # -- approximate -------------------------------------------------------------
 
 def approx_distinct_applicants(projects: DataFrame, lg_config_k: int = 14) -> DataFrame:

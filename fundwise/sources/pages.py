@@ -65,7 +65,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     return (
         pages.withColumn("_env", env)
         .withColumn("records", records)
-        .withColumn("malformed", F.col("_env").getField("_corrupt_record").isNotNull() | F.col("_env").isNull())
+        .withColumn("malformed", F.col("_env").getField("_corrupt_record").isNotNull() | F.col("_env").isNull() | ~F.col("body").rlike(r"^\s*\{"))
         .withColumn("page_fields", F.coalesce(fields, F.array().cast("array<string>")))
         .withColumn("n_records", F.when(F.col("records").isNull(), 0).otherwise(F.size(F.col("records"))).cast("int"))
         .drop("_env")

@@ -182,3 +182,30 @@ def test_direct_top_k_equals_top_k_of_the_fact(spark, projects):
             via_fact = reports.top_projects(project_samples(df, RUN_TS), k)
             assert direct.columns == via_fact.columns
             assert sorted(direct.collect()) == sorted(via_fact.collect())
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_projected_final_funding(spark, data_root, scale):
+    rows = spark.read.parquet(os.path.join(data_root, scale, "project_base.parquet")).collect()
+    starts = {}
+    for r in rows:
+        if r.declaration_date:
+            starts[r.disaster_number] = min(r.declaration_date.date(), starts.get(r.disaster_number, dt.date.max))
+    ages = {d: (jobs.PROJECTED_AS_OF - s).days // 90 for d, s in starts.items()}
+
+    def total(disaster, k):
+        end = starts[disaster] + dt.timedelta(days=90 * k)
+        return sum(r.total_obligated or 0 for r in rows if r.disaster_number == disaster and r.first_obligation_date and r.first_obligation_date.date() < end)
+
+    ages = {d: a for d, a in ages.items() if a >= 1}
+    curves = {d: [total(d, k) for k in range(a + 1)] for d, a in ages.items()}
+    growth = {}
+    for k in range(1, max(ages.values())):
+        older = [c for d, c in curves.items() if ages[d] > k]
+        before = sum(c[k] for c in older)
+        growth[k] = float(sum(c[k + 1] for c in older)) / float(before) if before > 0 else 1.0
+    got = {r.disaster_number: r for r in jobs.projected_final_funding(spark, os.path.join(data_root, scale)).collect()}
+    assert got.keys() == ages.keys()
+    for d, age in ages.items():
+        assert (got[d].age_periods, got[d].obligated) == (age, curves[d][age])
+        assert got[d].projected == pytest.approx(float(curves[d][age]) * math.prod(growth[k] for k in range(age, max(ages.values()))))
