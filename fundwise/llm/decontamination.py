@@ -156,11 +156,23 @@ class _Retrieval:
         gaps = np.full(len(part), STEPS)  # steps since the word was last met
         again = part[order[1:]] == part[order[:-1]]
         gaps[order[1:][again]] = (steps[order[1:]] - steps[order[:-1]])[again]
-        starts = np.arange(0, len(part), STEP)
-        latent = np.zeros((len(starts), self.space.shape[1]), np.float32)
-        for k in range(min(STEPS, len(starts))):
-            # In a window's step k, a word is new if none of the k steps before it has it.
-            latent[: len(starts) - k] += np.add.reduceat(self.space[np.where(gaps > k, part, none)], starts, axis=0)[k:]
+        count, known = steps[-1] + 1, part != none
+
+        def sums(chosen: np.ndarray) -> np.ndarray:
+            """Sum of the vectors of the chosen words in each step."""
+            out, chosen = np.zeros((count, self.space.shape[1]), np.float32), np.flatnonzero(chosen & known)
+            if len(chosen):
+                at = steps[chosen]
+                first = np.flatnonzero(np.r_[True, at[1:] != at[:-1]])
+                out[at[first]] = np.add.reduceat(self.space[part[chosen]], first, axis=0)
+            return out
+
+        # In a window's step k, a word is new if none of the k steps before it has it.
+        new = sums(gaps > 0)
+        latent = new.copy()
+        for k in range(1, min(STEPS, count)):
+            new -= sums(gaps == k)
+            latent[: count - k] += new[k:]
         return latent
 
     def search(self, words: list[bytes]) -> dict[int, tuple[float, int]]:
