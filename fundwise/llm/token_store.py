@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from fundwise.llm.chunks import ChunkEncoder
 
 FRAME_BYTES = 1 << 20
+BATCH = 2000  # texts encoded at once
 _SKIPPABLE, _SEEKABLE = 0x184D2A5E, 0x8F92EAB1  # magic numbers of the seek table's frame and of its footer
 _INDEX = "id bigint, shard int, file string, frame int, place bigint, n_tokens bigint, offset bigint, width int"
 
@@ -102,9 +103,9 @@ def _encoded(name: str, end_id: int, bounds: np.ndarray, width: int, batches: It
     end = np.array([end_id], dtype=f"<u{width}").tobytes()
     for batch in batches:
         texts = batch.column(1).cast(pa.binary())
-        for start in range(0, len(texts), 500):
-            ids = batch.column(0).slice(start, 500)
-            tokens = [t.astype(f"<u{width}").tobytes() + end for t in encoder.ids([t.as_py() for t in texts.slice(start, 500)])]
+        for start in range(0, len(texts), BATCH):
+            ids = batch.column(0).slice(start, BATCH)
+            tokens = [t.astype(f"<u{width}").tobytes() + end for t in encoder.ids(texts.slice(start, BATCH))]
             shards = np.searchsorted(bounds, np.asarray(ids.fill_null(-(2**63))), side="right").astype(np.int32)
             yield pa.RecordBatch.from_arrays([ids, pa.array(shards), pa.array(tokens, pa.binary())], ["id", "shard", "tokens"])
 
