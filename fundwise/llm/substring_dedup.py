@@ -25,12 +25,13 @@ from hashlib import sha256
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundwise.operators.graph import materialise, scratch
 
 WINDOW = 13
+SAMPLED = 0.02  # share of the texts in which frequent passages are looked for
 _EDGE = 1  # words at each end of a window whose symbols can depend on what stands outside
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], dtype=np.uint64)
 _HALF = np.uint64(32)
@@ -152,10 +153,33 @@ def _cut(with_text: bool):
     return run
 
 
-def _later(found: DataFrame, what: list[str]) -> DataFrame:
-    """Rows of `found` (an id and the columns `what`) whose `what` a smaller id has too."""
-    first = found.groupBy(*what).agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    return found.join(first, what).where("id > first").select("id", *what)
+def _frequent(sample: DataFrame, what: list[str]) -> DataFrame:
+    """Values of `what` that take more than a thousandth of a sample's rows each: fewer than a thousand."""
+    counts = sample.groupBy(*what).agg(F.count("*").alias("n"))
+    return counts.where(F.col("n") > F.greatest(F.lit(sample.count() // 1000), F.lit(20))).select(*what, F.lit(True).alias("frequent"))
+
+
+def _met(found: DataFrame, what: list[str], frequent: DataFrame) -> DataFrame:
+    """Rows of `found` (an id and the columns `what`) whose `what` another row has too, with
+    `first`, the smallest id that has it.
+
+    Rows meet in a single shuffle. Those of frequent values are dealt over many tasks; they
+    all stay, and `first` is the smallest id of one part until `_later` takes all parts.
+    """
+    part = F.when(F.col("frequent"), F.pmod(F.xxhash64("id"), F.lit(512))).otherwise(0)
+    found = found.join(F.broadcast(frequent), what, "left").withColumn("part", part)
+    near = Window.partitionBy(*what, "part").orderBy("id")
+    found = found.withColumns({
+        "first": F.first("id").over(near.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+        "alone": F.lag("id").over(near).isNull() & F.lead("id").over(near).isNull(),
+    })
+    return found.where("frequent or not alone").select("id", *what, "first", "frequent")
+
+
+def _later(met: DataFrame, what: list[str]) -> DataFrame:
+    """Rows of `_met` whose `what` a smaller id has too."""
+    whole = met.where("frequent").groupBy(*what).agg(F.min("first").alias("smallest"))
+    return met.join(F.broadcast(whole), what, "left").where("id > coalesce(smallest, first)").select("id", *what)
 
 
 def remove_repeated_passages(
@@ -172,14 +196,25 @@ def remove_repeated_passages(
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     named, whole = rows.where("id is not null"), F.md5(F.col("text").cast("binary"))
     with scratch(docs.sparkSession, "passages") as tables:
-        copies = tables.keep(_later(named.where("text is not null").select("id", whole.alias("whole")), ["whole"]))
-        others = named.where("text is not null").withColumn("whole", whole).join(copies, ["id", "whole"], "left_anti")
-        filed = tables.keep(others.select("id", "text").mapInArrow(_filed, "id bigint, symbol bigint"))
-        shared = filed.groupBy("symbol").agg(F.count("*").alias("n")).where("n > 1").select("symbol")
-        symbols = filed.join(shared, "symbol").groupBy("id").agg(F.collect_list("symbol").alias("symbols"))
-        likely = named.where("text is not null").join(symbols, "id").select("id", "text", "symbols")
-        proposed = tables.keep(likely.mapInArrow(_proposed, "id bigint, window bigint, rest int"))
-        repeated = tables.keep(_later(proposed, ["window", "rest"]).drop("rest"))
+        texts = named.where("text is not null").withColumn("whole", whole)
+        some = texts.sample(SAMPLED, seed=1)
+
+        def later(found: DataFrame, sample: DataFrame, what: list[str]) -> DataFrame:
+            return tables.keep(_later(tables.keep(_met(found, what, _frequent(tables.keep(sample), what))), what))
+
+        copies = later(texts.select("id", "whole"), some.select("id", "whole"), ["whole"])
+        others = texts.join(copies, ["id", "whole"], "left_anti").select("id", "text")
+
+        def filed(rows: DataFrame) -> DataFrame:
+            return rows.mapInArrow(_filed, "id bigint, symbol bigint")
+
+        def proposed(rows: DataFrame) -> DataFrame:
+            return rows.mapInArrow(_proposed, "id bigint, window bigint, rest int")
+
+        shared = tables.keep(_met(filed(others), ["symbol"], _frequent(tables.keep(filed(some.select("id", "text"))), ["symbol"])))
+        symbols = shared.groupBy("id").agg(F.collect_list("symbol").alias("symbols"))
+        likely, few = (t.join(symbols, "id").select("id", "text", "symbols") for t in (texts, some))
+        repeated = later(proposed(likely), proposed(few), ["window", "rest"]).drop("rest")
         known = repeated.unionByName(copies, allowMissingColumns=True).groupBy("id").agg(
             F.collect_set("window").alias("windows"), F.collect_set("whole").alias("wholes")
         )
