@@ -24,11 +24,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fundwise.plans.facts import disaster_metrics
-from fundwise.plans.incremental import PARTIALS, affected_groups, refresh_from_partials, refresh_metrics, seed_partials
+from fundwise.plans.incremental import ESTIMATE_PARTIALS, PARTIALS, affected_groups, refresh_estimates, refresh_from_partials, refresh_metrics, seed_partials
 from fundwise.plans.runs import ingest_projects
+from fundwise.sources.api import PagedApiSource
 from fundwise.storage import Warehouse
 
 PAGES_SCHEMA = T.StructType([
@@ -45,10 +47,11 @@ ARRIVALS = "project_arrivals"
 class StreamSink:
     """Applies batches of landed pages to a warehouse; applying one again changes nothing."""
 
-    def __init__(self, warehouse: Warehouse, run_ts: dt.datetime, *, with_metrics: bool = False):
+    def __init__(self, warehouse: Warehouse, run_ts: dt.datetime, *, with_metrics: bool = False, with_estimates: bool = False):
         self.warehouse = warehouse
         self.run_ts = run_ts
         self.with_metrics = with_metrics
+        self.with_estimates = with_estimates
 
     def __call__(self, pages: DataFrame, batch_id: int) -> None:
         wh = self.warehouse
@@ -59,8 +62,10 @@ class StreamSink:
             if isinstance(old_entry, dict):
                 # Bucketed: rewrite touched buckets; re-aggregate only their partials.
                 ingest_projects(spark, pages, wh, staging, arrivals_table=ARRIVALS)
+                new_entry = staging.tables["public_assistance_projects"]
+                if self.with_estimates:
+                    refresh_estimates(spark, wh, staging, old_entry, new_entry)
                 if self.with_metrics:
-                    new_entry = staging.tables["public_assistance_projects"]
                     refresh_from_partials(spark, wh, staging, old_entry, new_entry, self.run_ts)
             else:
                 old = wh.read("public_assistance_projects")
@@ -89,14 +94,56 @@ def stream_ingest(
     run_ts: dt.datetime,
     *,
     with_metrics: bool = False,
+    with_estimates: bool = False,
     max_files_per_trigger: int = 1,
     available_now: bool = True,
 ):
     """Start the stream from `landing_dir` (Parquet files of landed pages) into `warehouse`.
 
+    With `with_estimates` every batch also brings the table `disaster_estimates` up to date.
     With `available_now` it drains what has landed and stops; otherwise it runs on
     a processing-time trigger until stopped. Returns the StreamingQuery.
     """
+    source = (
+        spark.readStream.schema(PAGES_SCHEMA)
+        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("recursiveFileLookup", "true")  # landing folders may nest (per run, per day)
+        .parquet(landing_dir)
+    )
+    return _started(source, warehouse, checkpoint, run_ts, with_metrics, with_estimates, available_now)
+
+
+def stream_api(
+    spark: SparkSession,
+    options: dict[str, str],
+    warehouse: Warehouse,
+    checkpoint: str,
+    run_ts: dt.datetime,
+    *,
+    with_metrics: bool = False,
+    with_estimates: bool = False,
+    available_now: bool = True,
+):
+    """Start the stream of an API's new records into `warehouse`, without a landing folder.
+
+    `options` are those of the paged API source. The API must only append: a record that it
+    changes in place is not asked for again.
+    """
+    spark.dataSource.register(PagedApiSource)
+    pages = spark.readStream.format("paged_api").options(**options).load()
+    source = pages.select(F.col("page_offset").alias("page_id"), F.lit(0).cast("bigint").alias("run_id"), "page_offset", "fetched_at", "body")
+    return _started(source, warehouse, checkpoint, run_ts, with_metrics, with_estimates, available_now)
+
+
+def _started(
+    source: DataFrame, warehouse: Warehouse, checkpoint: str, run_ts: dt.datetime, with_metrics: bool, with_estimates: bool, available_now: bool
+):
+    spark = source.sparkSession
+    if with_estimates:
+        if not isinstance(warehouse.entry("public_assistance_projects"), dict):
+            raise ValueError("the overview of disasters needs a project table in buckets")
+        if not warehouse.has(ESTIMATE_PARTIALS):
+            seed_partials(spark, warehouse, ESTIMATE_PARTIALS)
     if with_metrics and not warehouse.has("fact_disaster_metrics"):
         raise ValueError("the warehouse has no metrics fact to keep current")
     if with_metrics:
@@ -107,13 +154,7 @@ def stream_ingest(
             staging.publish()
         if isinstance(warehouse.entry("public_assistance_projects"), dict) and not warehouse.has(PARTIALS):
             seed_partials(spark, warehouse)
-    source = (
-        spark.readStream.schema(PAGES_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .option("recursiveFileLookup", "true")  # landing folders may nest (per run, per day)
-        .parquet(landing_dir)
-    )
-    writer = source.writeStream.foreachBatch(StreamSink(warehouse, run_ts, with_metrics=with_metrics)).option(
+    writer = source.writeStream.foreachBatch(StreamSink(warehouse, run_ts, with_metrics=with_metrics, with_estimates=with_estimates)).option(
         "checkpointLocation", checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

@@ -7,9 +7,9 @@ import pytest
 
 from fundwise import config
 from fundwise.plans.ingest import empty_projects, ingest
-from fundwise.plans.runs import PROJECTS, bucket_projects
+from fundwise.plans.runs import PROJECTS, bucket_projects, init_warehouse
 from fundwise.storage import Warehouse
-from fundwise.streaming import stream_ingest
+from fundwise.streaming import stream_api, stream_ingest
 from tests.test_ingest import pages_df
 
 RUN_TS = dt.datetime(2027, 1, 1)
@@ -72,3 +72,18 @@ def test_bad_batch_stops_the_stream_and_publishes_nothing(spark):
     with pytest.raises(Exception):
         query.awaitTermination()
     assert wh.manifest() == before
+
+
+def test_api_stream_asks_for_nothing_twice(spark, tmp_path):
+    calls = tmp_path / "api"
+    calls.mkdir()
+    warehouse = init_warehouse(spark, f"{tmp_path}/warehouse", dt.date(2027, 1, 1), dt.datetime(2027, 1, 1))
+    options = {"url": f"fake://growing?folder={calls}", "transport": "tests.fake_api:serve", "streams": "3"}
+    for total in (730, 730, 1002):  # each turn is a restart from the checkpoint
+        (calls / "total").write_text(str(total))
+        stream_api(spark, options, warehouse, f"{tmp_path}/checkpoint", dt.datetime(2027, 1, 1)).awaitTermination()
+        assert warehouse.read("public_assistance_projects").count() == total
+    requests = sorted(tuple(map(int, f.name.split("-")[:2])) for f in calls.iterdir() if f.name != "total")
+    # Together the requests cover every record once.
+    assert [skip for skip, _ in requests] == [0, *(skip + top for skip, top in requests)][:-1]
+    assert sum(requests[-1]) == 1002
