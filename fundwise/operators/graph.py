@@ -26,18 +26,31 @@ def materialise(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _delete(spark: SparkSession, path: str) -> None:
+    path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 class Scratch:
     """Tables written to one new folder in the shared checkpoint location."""
 
     def __init__(self, spark: SparkSession, name: str):
         self.spark, self.path, self.count = spark, config.scratch_path(spark, name), 0
+        self.paths: dict[int, tuple[str, DataFrame]] = {}
 
     def keep(self, df: DataFrame) -> DataFrame:
         """Write `df` as Parquet and read it back: its size is then known to the optimizer."""
         self.count += 1
         path = f"{self.path}/{self.count}"
         df.write.parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
+        kept = self.spark.read.schema(df.schema).parquet(path)
+        self.paths[id(kept)] = path, kept
+        return kept
+
+    def drop(self, *tables: DataFrame) -> None:
+        """Delete tables that no later step reads."""
+        for table in tables:
+            _delete(self.spark, self.paths.pop(id(table))[0])
 
 
 @contextmanager
@@ -52,8 +65,7 @@ def scratch(spark: SparkSession, name: str) -> Iterator[Scratch]:
         yield made
     finally:
         spark.conf.set(SHUFFLE_CLEANUP, before)
-        path = spark._jvm.org.apache.hadoop.fs.Path(made.path)
-        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        _delete(spark, made.path)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
