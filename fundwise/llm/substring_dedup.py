@@ -159,9 +159,9 @@ def _frequent(sample: DataFrame, what: list[str]) -> DataFrame:
     return counts.where(F.col("n") > F.greatest(F.lit(sample.count() // 1000), F.lit(20))).select(*what, F.lit(True).alias("frequent"))
 
 
-def _met(found: DataFrame, what: list[str], frequent: DataFrame) -> DataFrame:
-    """Rows of `found` (an id and the columns `what`) whose `what` another row has too, with
-    `first`, the smallest id that has it.
+def _met(found: DataFrame, what: list[str], frequent: DataFrame, condition: str) -> DataFrame:
+    """Rows of `found` (an id and the columns `what`) that meet a condition on `first`, the
+    smallest id that has their `what`, and `alone`, whether no other row has it.
 
     Rows meet in a single shuffle. Those of frequent values are dealt over many tasks; they
     all stay, and `first` is the smallest id of one part until `_later` takes all parts.
@@ -173,7 +173,7 @@ def _met(found: DataFrame, what: list[str], frequent: DataFrame) -> DataFrame:
         "first": F.first("id").over(near.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
         "alone": F.lag("id").over(near).isNull() & F.lead("id").over(near).isNull(),
     })
-    return found.where("frequent or not alone").select("id", *what, "first", "frequent")
+    return found.where(f"frequent or {condition}").select("id", *what, "first", "frequent")
 
 
 def _later(met: DataFrame, what: list[str]) -> DataFrame:
@@ -200,7 +200,11 @@ def remove_repeated_passages(
         some = texts.sample(SAMPLED, seed=1)
 
         def later(found: DataFrame, sample: DataFrame, what: list[str]) -> DataFrame:
-            return tables.keep(_later(tables.keep(_met(found, what, _frequent(tables.keep(sample), what))), what))
+            few = tables.keep(sample)
+            met = tables.keep(_met(found, what, _frequent(few, what), "id > first"))
+            result = tables.keep(_later(met, what))
+            tables.drop(few, met)
+            return result
 
         copies = later(texts.select("id", "whole"), some.select("id", "whole"), ["whole"])
         others = texts.join(copies, ["id", "whole"], "left_anti").select("id", "text")
@@ -208,13 +212,14 @@ def remove_repeated_passages(
         def filed(rows: DataFrame) -> DataFrame:
             return rows.mapInArrow(_filed, "id bigint, symbol bigint")
 
-        def proposed(rows: DataFrame) -> DataFrame:
-            return rows.mapInArrow(_proposed, "id bigint, window bigint, rest int")
-
-        shared = tables.keep(_met(filed(others), ["symbol"], _frequent(tables.keep(filed(some.select("id", "text"))), ["symbol"])))
+        few = tables.keep(filed(some.select("id", "text")))
+        shared = tables.keep(_met(filed(others), ["symbol"], _frequent(few, ["symbol"]), "not alone"))
         symbols = shared.groupBy("id").agg(F.collect_list("symbol").alias("symbols"))
-        likely, few = (t.join(symbols, "id").select("id", "text", "symbols") for t in (texts, some))
-        repeated = later(proposed(likely), proposed(few), ["window", "rest"]).drop("rest")
+        # Each step writes its rows and lets go of what it read, which keeps the disk free.
+        likely = tables.keep(texts.join(symbols, "id").select("id", "text", "symbols").mapInArrow(_proposed, "id bigint, window bigint, rest int"))
+        tables.drop(few, shared)
+        repeated = later(likely, likely.sample(SAMPLED, seed=1), ["window", "rest"]).drop("rest")
+        tables.drop(likely)
         known = repeated.unionByName(copies, allowMissingColumns=True).groupBy("id").agg(
             F.collect_set("window").alias("windows"), F.collect_set("whole").alias("wholes")
         )

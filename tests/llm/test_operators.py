@@ -5,6 +5,7 @@ import os
 import random
 import re
 import textwrap
+import zlib
 
 import numpy as np
 import pytest
@@ -75,7 +76,9 @@ def test_simhash_groups_match_all_pairs(spark):
     assert {r.doc_id: (int(r.fingerprint, 16), r.component_id) for r in found} == {i: (prints[i], root[i]) for i in prints}
 
 
-def test_repeated_passages_match_a_plain_removal(spark):
+@pytest.mark.parametrize("sampled", [0.02, 1.0])  # with a whole sample, passages of a few texts count as frequent
+def test_repeated_passages_match_a_plain_removal(spark, monkeypatch, sampled):
+    monkeypatch.setattr("fundwise.llm.substring_dedup.SAMPLED", sampled)
     words = [rnd.choice(["a", "b", "ab", "ba"]) for _ in range(300)]
     rows = []
     for n in range(80):
@@ -95,6 +98,7 @@ def test_repeated_passages_match_a_plain_removal(spark):
         gone = {k + j for k in range(len(split) - 12) if first[tuple(split[k : k + 13])] < row.doc_id for j in range(13)}
         assert row.text == " ".join(w for k, w in enumerate(split) if k not in gone)
         assert (row.n_words, row.n_removed) == (len(split), len(gone))
+        assert row.kept_sha256 == hashlib.sha256(row.text.encode()).hexdigest()
 
 
 def test_bpe_and_token_store_match_the_tokenizers_library(spark, tmp_path):
@@ -114,6 +118,7 @@ def test_bpe_and_token_store_match_the_tokenizers_library(spark, tmp_path):
     start = 0
     for row in read_token_store(spark, folder).orderBy("doc_id").collect():
         assert (row.start, row.token_ids) == (start, [*expected[row.doc_id], 1])
+        assert row.ids_crc32 == zlib.crc32(np.array(row.token_ids, "<u4").tobytes())
         start += row.n_tokens
     wanted = spark.createDataFrame([(301,), (7,)], "doc_id long")
     assert {r.doc_id: r.token_ids[:-1] for r in read_token_store(spark, folder, wanted).collect()} == {i: expected[i] for i in (7, 301)}
