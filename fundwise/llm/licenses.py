@@ -2,8 +2,8 @@
 
 Texts are brought to a common form (lower case, single spaces, no punctuation), in which
 line breaks and comment marks make no difference. Known licence sentences have identifiers
-and are found wherever they stand, also after other words, but not after "not". A rule
-lists the identifiers that a licence needs, in order. A text has a licence when its known
+and are found wherever they stand, also after other words, but not after "not". The notice
+that a licence's own text proposes to its users says nothing about that text. A rule lists the identifiers that a licence needs, in order. A text has a licence when its known
 sentences hold the rule's identifiers in that order, with anything in between.
 
 Everything runs as column functions on single rows, so nothing is shuffled.
@@ -39,8 +39,9 @@ RULES = [
     ]),
     ("MPL-2.0", [
         "This Source Code Form is subject to the terms of the Mozilla Public License",
-        "If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+        "If a copy of the MPL was not distributed with this file, You can obtain one at",
     ]),
+    ("MPL-2.0", ["Mozilla Public License Version 2.0"]),
     ("BSD-2-Clause", [
         "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
         "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.",
@@ -60,6 +61,8 @@ RULES = [
     ("GPL-2.0", ["Licensed under the GNU General Public License, version 2"]),
     ("GPL-3.0", ["GNU General Public License Version 3, 29 June 2007"]),
     ("GPL-3.0", ["Licensed under the GNU General Public License, version 3"]),
+    *[(f"GPL-{v}.0-or-later", [f"{start} under the GNU General Public License, version {v} {end}"])
+      for v in (2, 3) for start in ("Licensed", "This work is licensed") for end in ("or later", "or any later version")],
     ("LGPL-2.1", ["GNU Lesser General Public License Version 2.1, February 1999"]),
     ("LGPL-3.0", ["GNU Lesser General Public License Version 3, 29 June 2007"]),
     ("AGPL-3.0", ["GNU Affero General Public License Version 3, 19 November 2007"]),
@@ -71,7 +74,14 @@ RULES = [
     ("CC-BY-NC-4.0", ["Licensed under CC BY-NC 4.0"]),
     ("CC-BY-SA-4.0", ["Licensed under CC BY-SA 4.0"]),
     ("CC0-1.0", ["To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work"]),
+    ("CC0-1.0", ["CC0 1.0 Universal"]),
 ]
+# Lines such as "SPDX-License-Identifier: MIT" name a licence by its identifier.
+RULES += [(name, [f"SPDX-License-Identifier: {name}"]) for name in sorted({name for name, _ in RULES})]
+RULES += [(name, [f"SPDX-License-Identifier: {name}-only"]) for name in ("GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0")]
+
+# Heading in a licence's text, before the notice that it proposes.
+_PROPOSAL = "how to apply these terms to your new"
 
 
 # Where the statement of a rule is cut: at a line break, or at white space after a full stop.
@@ -103,13 +113,15 @@ def scan_licenses(
     rows stay, and other columns are ignored.
     """
     numbers, numbered = _known_sentences(rules)
+    proposal = numbers.setdefault(_PROPOSAL, len(numbers))
     known = F.create_map(*(F.lit(x) for pair in numbers.items() for x in pair))
     # Of sentences that start alike, the longest is tried first.
-    stated = rf"(?<= )(?<! not )(?:{'|'.join(sorted(numbers, key=len, reverse=True))})(?= )"
+    stated = rf"(?<= )(?<! not )(?<!n t )(?:{'|'.join(sorted(numbers, key=len, reverse=True))})(?= )"
     text = _common_form(F.coalesce(F.col(text_col), F.lit("")))
     found = F.transform(F.regexp_extract_all(text, F.lit(stated), F.lit(0)), lambda s: F.element_at(known, s))
     rows = docs.select(F.col(id_col), found.alias("sentence_ids"))
     text = F.concat(F.lit(" "), F.array_join(F.transform("sentence_ids", lambda n: n.cast("string")), "  "), F.lit(" "))
+    text = F.regexp_replace(text, rf" {proposal}  \d+ ", " ")
     met = []
     for name, ids in numbered:
         # Where another licence is this one and a further sentence, that sentence must not follow.

@@ -254,6 +254,20 @@ def test_blocks_come_from_home_pages_and_relative_links(spark):
     assert {r.page_id: r.verdict for r in found} == {1: "block", 2: "block", 3: "allow", 4: "allow"}
 
 
+def test_licences_by_identifier_version_and_denial(spark):
+    notice = next(lines for name, lines in RULES if name == "GPL-3.0-or-later")
+    full = "GNU GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007\n How to Apply These Terms to Your New Programs\n" + "\n".join(notice)
+    cases = {
+        "// SPDX-License-Identifier: Apache-2.0": ["Apache-2.0"], "SPDX-License-Identifier: GPL-2.0-or-later": ["GPL-2.0-or-later"],
+        "# SPDX-License-Identifier: GPL-2.0-only": ["GPL-2.0"], "It isn't licensed under the MIT License.": [],
+        "Licensed under the GNU General Public License, version 3 or later.": ["GPL-3.0-or-later"], "CC0 1.0 Universal": ["CC0-1.0"],
+        full: ["GPL-3.0"], "\n".join(notice): ["GPL-3.0-or-later"], "\n".join(notice) + full: ["GPL-3.0", "GPL-3.0-or-later"],
+        "Mozilla Public License Version 2.0": ["MPL-2.0"],
+    }
+    found = scan_licenses(frame(spark, list(enumerate(cases)))).collect()
+    assert {r.doc_id: r.licenses for r in found} == dict(enumerate(cases.values()))
+
+
 def test_benchmark_items_are_found_in_long_and_reworded_texts(spark):
     items = [(n, " ".join(f"q{n}x{k % 23}" for k in range(20 + n)) + f". The answer is r{n}") for n in range(12)]
     reworded = items[3][1].split()
