@@ -1,19 +1,17 @@
 """Landed pages as a stream of micro-batches into the project table.
 
-`readStream` picks up page files as they land; `foreachBatch` runs the batch ingest on
-each micro-batch and publishes the new project table (and, optionally, the incrementally
-refreshed metrics fact) in one manifest switch. Beside the projects stands a table of
-arrivals: for every key that the stream has touched and every column, the page and
-position that its value came from. A record sets a column only if it arrived later, so:
+`readStream` picks up page files as they land; `foreachBatch` cleans and checks each
+micro-batch, adds its records to the project table as changes (`plans.ingest.ingest_changes`)
+and publishes them (with the refreshed facts, if asked for) in one manifest switch. Every
+record is kept with its page and position, by which readers merge them, so:
 
 * pages can be delivered in any order and split, and late pages count in their place;
 * a page or micro-batch that is read again, also under a new checkpoint, changes nothing;
+* a batch writes no more than it brings, however large the table is;
 * a failing batch publishes nothing, and the query stops with the error.
 
-When the project table is bucketed (`plans.runs.bucket_projects`), a
-micro-batch reads and rewrites only the buckets its keys fall in, and the metrics
-fact is folded from per-bucket partial aggregates of which only the rewritten
-buckets are recomputed, so small batches stay cheap however large the table grows.
+When the project table is bucketed (`plans.runs.bucket_projects`), the metrics fact is folded
+from per-bucket partial aggregates, of which only those of changed keys are recomputed.
 
 The Structured Streaming checkpoint records which files each batch read, so a
 restart resumes after the last committed batch.
@@ -29,9 +27,11 @@ from pyspark.sql import types as T
 
 from fundwise.plans.facts import disaster_metrics
 from fundwise.plans.incremental import ESTIMATE_PARTIALS, PARTIALS, affected_groups, refresh_estimates, refresh_from_partials, refresh_metrics, seed_partials
-from fundwise.plans.runs import ingest_projects
+from fundwise.plans.ingest import ingest_changes
+from fundwise.plans.runs import PROJECTS
+from fundwise.schemas import KEY
 from fundwise.sources.api import PagedApiSource
-from fundwise.storage import Warehouse
+from fundwise.storage import Warehouse, read_entry, stored_rows
 
 PAGES_SCHEMA = T.StructType([
     T.StructField("page_id", T.LongType()),
@@ -41,7 +41,9 @@ PAGES_SCHEMA = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
-ARRIVALS = "project_arrivals"
+
+def _bucketed(warehouse: Warehouse) -> bool:
+    return isinstance(stored_rows(warehouse.entry(PROJECTS)), dict)
 
 
 class StreamSink:
@@ -58,28 +60,16 @@ class StreamSink:
         spark = pages.sparkSession
         staging = wh.stage()
         try:
-            old_entry = wh.entry("public_assistance_projects")
-            if isinstance(old_entry, dict):
-                # Bucketed: rewrite touched buckets; re-aggregate only their partials.
-                ingest_projects(spark, pages, wh, staging, arrivals_table=ARRIVALS)
-                new_entry = staging.tables["public_assistance_projects"]
+            _, changed = ingest_changes(spark, pages, staging, PROJECTS)
+            if _bucketed(wh):
                 if self.with_estimates:
-                    refresh_estimates(spark, wh, staging, old_entry, new_entry)
-                if self.with_metrics:
-                    refresh_from_partials(spark, wh, staging, old_entry, new_entry, self.run_ts)
-            else:
-                old = wh.read("public_assistance_projects")
-                keys_path = staging.folder("_touched_keys") if self.with_metrics else None
-                known = wh.read(ARRIVALS) if wh.has(ARRIVALS) else None
-                arrivals_path = staging.folder(ARRIVALS)
-                _, new = ingest_projects(
-                    spark, pages, wh, staging, touched_keys_path=keys_path, arrivals=known, arrivals_path=arrivals_path
-                )
-                staging.add(ARRIVALS, arrivals_path)
+                    refresh_estimates(spark, wh, staging, changed)
                 if self.with_metrics:
-                    groups = affected_groups(old, new, spark.read.parquet(keys_path))
-                    fact = refresh_metrics(wh.read("fact_disaster_metrics"), new, groups, self.run_ts)
-                    staging.write("fact_disaster_metrics", fact)
+                    refresh_from_partials(spark, wh, staging, changed, self.run_ts)
+            elif self.with_metrics:
+                new = read_entry(spark, staging.tables[PROJECTS])
+                groups = affected_groups(wh.read(PROJECTS), new, changed.select(*KEY).distinct())
+                staging.write("fact_disaster_metrics", refresh_metrics(wh.read("fact_disaster_metrics"), new, groups, self.run_ts))
             staging.publish()
         except BaseException:
             staging.discard()
@@ -140,7 +130,7 @@ def _started(
 ):
     spark = source.sparkSession
     if with_estimates:
-        if not isinstance(warehouse.entry("public_assistance_projects"), dict):
+        if not _bucketed(warehouse):
             raise ValueError("the overview of disasters needs a project table in buckets")
         if not warehouse.has(ESTIMATE_PARTIALS):
             seed_partials(spark, warehouse, ESTIMATE_PARTIALS)
@@ -150,9 +140,9 @@ def _started(
         current = warehouse.read("fact_disaster_metrics")
         if current.isEmpty():
             staging = warehouse.stage()
-            staging.write("fact_disaster_metrics", disaster_metrics(warehouse.read("public_assistance_projects"), run_ts))
+            staging.write("fact_disaster_metrics", disaster_metrics(warehouse.read(PROJECTS), run_ts))
             staging.publish()
-        if isinstance(warehouse.entry("public_assistance_projects"), dict) and not warehouse.has(PARTIALS):
+        if _bucketed(warehouse) and not warehouse.has(PARTIALS):
             seed_partials(spark, warehouse)
     writer = source.writeStream.foreachBatch(StreamSink(warehouse, run_ts, with_metrics=with_metrics, with_estimates=with_estimates)).option(
         "checkpointLocation", checkpoint

@@ -7,7 +7,8 @@ import pytest
 
 from fundwise import config
 from fundwise.plans.ingest import empty_projects, ingest
-from fundwise.plans.runs import PROJECTS, bucket_projects, init_warehouse
+from fundwise.plans.incremental import ESTIMATES
+from fundwise.plans.runs import METRICS, PROJECTS, bucket_projects, init_warehouse
 from fundwise.storage import Warehouse
 from fundwise.streaming import stream_api, stream_ingest
 from tests.test_ingest import pages_df
@@ -63,6 +64,26 @@ def test_stream_resumes_and_ignores_relanded_pages(spark, bucketed):
     assert {r.county for r in streamed.where("pw_number = '1'").collect()} == {"C"}
 
 
+@pytest.mark.parametrize("kept_current", [{}])
+def test_a_batch_leaves_stored_rows_alone(spark, kept_current):
+    root = config.scratch_path(spark, "stream-stored")
+    wh = init_warehouse(spark, f"{root}/warehouse", RUN_TS.date(), RUN_TS)
+    load, out = wh.stage(), f"{root}/first"
+    load.add(PROJECTS, ingest(spark, pages_df(spark, BODIES[:2]), empty_projects(spark), out).path)
+    load.publish()
+    bucket_projects(wh, 4)
+    stored = wh.entry(PROJECTS)
+    for start in (4, 3):  # the second batch is late
+        land(spark, f"{root}/landing/{start}", start, BODIES[start - 1 : start])
+        stream_ingest(spark, f"{root}/landing", wh, f"{root}/checkpoint", RUN_TS, **kept_current).awaitTermination()
+    assert wh.entry(PROJECTS)["stored"] == stored
+    assert {(r.pw_number, r.county) for r in wh.read(PROJECTS).collect()} == {("1", "C"), ("2", "B"), ("9", "D")}
+    if "with_metrics" in kept_current:
+        assert {(r.disaster_number, r.total_projects, r.total_funding) for r in wh.read(METRICS).collect()} == {(1, 2, 2.5), (2, 1, None)}
+    if "with_estimates" in kept_current:
+        assert {(r.disaster_number, r.projects, r.p90) for r in wh.read(ESTIMATES).collect()} == {(1, 2, 2.5), (2, 1, None)}
+
+
 def test_bad_batch_stops_the_stream_and_publishes_nothing(spark):
     root = config.scratch_path(spark, "stream-bad")
     wh = warehouse(spark, False)
