@@ -24,6 +24,7 @@ POINT_READS = ("pw_number", "applicant_id")
 METRICS_ORDER = ("disaster_number", "state_abbreviation")
 DATES = "-dates"  # ends the folder that tells which dates each file holds
 CURVE_BITS = 5  # each column is cut into 2^5 ranges
+BORDER_ACCURACY = 1000  # borders are off by a thousandth of the rows at most
 
 
 def _as_number(df: DataFrame, column: str) -> Column:
@@ -36,21 +37,34 @@ def _as_number(df: DataFrame, column: str) -> Column:
     return F.col(column).cast("double")
 
 
-def curve_place(df: DataFrame, columns: Sequence[str], bits: int = CURVE_BITS) -> Column:
-    """Place of a row on a space-filling (Morton) curve through `columns`; null counts as lowest.
+def _range_bits(number: Column, cuts: Sequence[float], bits: int, step: int, turn: int) -> Column:
+    """Bits of the range that `number` falls in, `step` places apart from `turn` on.
+
+    The range is found by halving, so a row is compared `bits` times.
+    """
+    def below(first: int, last: int) -> Column:
+        if first == last:
+            return F.lit(sum((first >> bit & 1) << (bit * step + turn) for bit in range(bits))).cast("bigint")
+        middle = (first + last) // 2
+        return F.when(number < cuts[middle], below(first, middle)).otherwise(below(middle + 1, last))
+
+    lowest = F.lit(0).cast("bigint")
+    return F.when(number.isNull(), lowest).otherwise(below(0, len(cuts)))
+
+
+def curve_place(df: DataFrame, columns: Sequence[str], bits: int = CURVE_BITS) -> DataFrame:
+    """`df` with `_place`, a row's place on a space-filling (Morton) curve through `columns`; null counts as lowest.
 
     One aggregation finds the borders of the ranges: 2^bits - 1 numbers for each column.
     """
     numbers = {c: _as_number(df, c) for c in columns}
     shares = [k / 2**bits for k in range(1, 2**bits)]
-    borders = df.agg(*[F.percentile_approx(n, shares).alias(c) for c, n in numbers.items()]).first()
+    borders = df.agg(*[F.percentile_approx(n, shares, BORDER_ACCURACY).alias(c) for c, n in numbers.items()]).first()
     place = F.lit(0).cast("bigint")
-    for turn, (column, number) in enumerate(numbers.items()):
-        cuts = F.array(*[F.lit(b) for b in borders[column] or []]).cast("array<double>")
-        index = F.coalesce(F.size(F.filter(cuts, lambda cut: cut <= number)), F.lit(0))
-        for bit in range(bits):
-            place = place + F.shiftleft(F.shiftright(index, bit).bitwiseAND(F.lit(1)).cast("bigint"), bit * len(columns) + turn)
-    return place
+    for turn, column in enumerate(columns):
+        place = place + _range_bits(F.col(f"_number_{column}"), borders[column] or [], bits, len(columns), turn)
+    numbered = df.withColumns({f"_number_{c}": n for c, n in numbers.items()})
+    return numbered.withColumn("_place", place).drop(*[f"_number_{c}" for c in columns])
 
 
 def clustered(df: DataFrame, order: Sequence[Column], num_partitions: int | None = None) -> DataFrame:
@@ -61,7 +75,7 @@ def clustered(df: DataFrame, order: Sequence[Column], num_partitions: int | None
 
 def write_clustered(df: DataFrame, path: str, order: Sequence[Column], *, num_partitions: int | None = None,
                     max_records_per_file: int | None = None, options: Mapping[str, str] | None = None) -> str:
-    writer = clustered(df, order, num_partitions).write.mode("error").options(**(options or {}))
+    writer = clustered(df, order, num_partitions).drop("_place").write.mode("error").options(**(options or {}))
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
     writer.parquet(path)
@@ -70,10 +84,9 @@ def write_clustered(df: DataFrame, path: str, order: Sequence[Column], *, num_pa
 
 def write_clustered_projects(projects: DataFrame, path: str, *, num_partitions: int | None = None) -> str:
     """The project table along the curve, with Bloom filters on the columns of POINT_READS."""
-    curve = curve_place(projects, PROJECT_ORDER)
-    order = [curve, *[F.col(c).asc_nulls_last() for c in (*PROJECT_ORDER, "pw_number")]]
+    order = [F.col("_place"), *[F.col(c).asc_nulls_last() for c in (*PROJECT_ORDER, "pw_number")]]
     blooms = {f"parquet.bloom.filter.enabled#{c}": "true" for c in POINT_READS}
-    write_clustered(projects, path, order, num_partitions=num_partitions, options=blooms)
+    write_clustered(curve_place(projects, PROJECT_ORDER), path, order, num_partitions=num_partitions, options=blooms)
     declared = projects.sparkSession.read.parquet(path).groupBy(F.col("_metadata.file_name").alias("file")).agg(
         F.min("declaration_date").alias("first"), F.max("declaration_date").alias("last")
     )

@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from fundwise.plans.layout import declared_between, write_clustered_projects
+from fundwise.plans.layout import curve_place, declared_between, write_clustered_projects
 
 SCHEMA = "disaster_number int, state_abbreviation string, declaration_date timestamp_ntz, pw_number string, applicant_id string"
 
@@ -53,3 +53,10 @@ def test_bloom_filters_skip_values_inside_the_range(stored):
     assert rows_read(stored.where("pw_number = '10000'")) < 0.2 * stored.count()
     assert rows_read(stored.where("pw_number = '10001'")) < 0.2 * stored.count()
     assert rows_read(stored.where(F.col("applicant_id") == "a5000")) < 0.2 * stored.count()
+
+
+def test_places_interleave_the_ranges_of_each_column(spark):
+    rows = spark.createDataFrame([(n // 4, n % 4) for n in range(16)] + [(None, 3)], "a int, b int")
+    places = {(r.a, r.b): r["_place"] for r in curve_place(rows, ["a", "b"], bits=1).collect()}
+    # One border in each column: the upper half of a gives 1, that of b 2.
+    assert places[0, 0] == 0 and places[3, 0] == 1 and places[0, 3] == 2 and places[3, 3] == 3 and places[None, 3] == 2
