@@ -24,7 +24,7 @@ def are_similar(a: Column, b: Column, percent: int) -> Column:
 
 
 def similar_sets(sets: DataFrame, group: Sequence[str], node: str, words: str, percent: int = 80) -> DataFrame:
-    """Links `a, b` between the nodes of similar sets of one group; a link may be repeated.
+    """Links `a, b` between the nodes of similar sets of one group, each link once.
 
     `sets` has a row per node, with different sets in each group; `words` is an array without
     repeats. Nodes are of any type with an order. `percent` is above 50, so that different
@@ -43,9 +43,12 @@ def similar_sets(sets: DataFrame, group: Sequence[str], node: str, words: str, p
     # Of `size` words, a similar set has at least `least`, so two of them are among the first.
     least = F.expr(f"(size(words) * {percent} + 99) div 100").cast("int")
     first = F.slice("words", 1, F.size("words") - least + 2)
-    pairs = F.flatten(F.transform(first, lambda x, i: F.transform(F.slice(first, i + 2, F.size(first)), lambda y: F.struct(x.alias("x"), y.alias("y")))))
-    filed = ordered.select(*group, "node", "words", F.explode(pairs).alias("pair")).select(*group, "pair.x", "pair.y", "node", "words")
-    left = filed.withColumnsRenamed({"node": "a", "words": "a_words"})
-    right = filed.withColumnsRenamed({"node": "b", "words": "b_words"})
-    met = left.join(right, [*group, "x", "y"]).where(F.col("a") < F.col("b"))
+    pairs = F.flatten(F.transform(first, lambda x, i: F.transform(F.slice(first, i + 2, F.size(first)), lambda y: F.xxhash64(*group, x, y))))
+    # Filed under a hash and without their words: most sets meet no other. Those that do are compared in full.
+    filed = ordered.select(F.explode(pairs).alias("pair"), "node", F.size("words").alias("size"))
+    left, right = (filed.withColumnsRenamed({"node": n, "size": f"{n}_size"}) for n in "ab")
+    alike = F.least("a_size", "b_size") * 100 >= F.greatest("a_size", "b_size") * percent
+    met = left.join(right, "pair").where((F.col("a") < F.col("b")) & alike).select("a", "b").distinct()
+    left, right = (sets.withColumnsRenamed({"node": n, "words": f"{n}_words"}) for n in "ab")
+    met = met.join(left, "a").join(right, [*group, "b"])
     return met.where(are_similar(F.col("a_words"), F.col("b_words"), percent)).select("a", "b")

@@ -8,6 +8,7 @@ from decimal import Decimal
 
 import pytest
 
+from fundwise.operators.similar_sets import similar_sets
 from fundwise.plans.double_funding import double_funding_groups
 
 SCHEMA = "disaster_number int, pw_number string, state_abbreviation string, county string, application_title string, project_amount decimal(18,2)"
@@ -65,3 +66,9 @@ def test_one_very_large_county(spark):
     got = double_funding_groups(projects).collect()
     assert {tuple(r) for r in got} == plain_groups(projects.collect()) and len(got) > 300
     assert double_funding_groups(projects.limit(0)).count() == 0
+
+
+def test_sets_that_meet_often_are_linked_once(spark):
+    words = [f"w{n}" for n in range(20)]
+    sets = spark.createDataFrame([("g", 1, words), ("g", 2, words[1:]), ("h", 3, words)], "place string, id int, words array<string>")
+    assert [tuple(r) for r in similar_sets(sets, ["place"], "id", "words").collect()] == [(1, 2)]
