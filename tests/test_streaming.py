@@ -64,7 +64,7 @@ def test_stream_resumes_and_ignores_relanded_pages(spark, bucketed):
     assert {r.county for r in streamed.where("pw_number = '1'").collect()} == {"C"}
 
 
-@pytest.mark.parametrize("kept_current", [{}, {"with_metrics": True}])
+@pytest.mark.parametrize("kept_current", [{}, {"with_metrics": True}, {"with_estimates": True}])
 def test_a_batch_leaves_stored_rows_alone(spark, kept_current):
     root = config.scratch_path(spark, "stream-stored")
     wh = init_warehouse(spark, f"{root}/warehouse", RUN_TS.date(), RUN_TS)
