@@ -20,6 +20,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -28,6 +29,7 @@ from fundwise.operators.merge import last_of_all, with_changes
 
 BUCKET = "key_bucket"
 MOST_CHANGES = 16  # folders of changes; more are merged into one
+MOST_OPEN_BUCKETS = 32  # files a task writes at once; for more buckets it sorts its rows instead
 
 
 def _jvm_path(spark: SparkSession, path: str):
@@ -87,6 +89,26 @@ def delete_own(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+@contextmanager
+def one_file_per_bucket(spark: SparkSession, num_buckets: int):
+    """Let each task keep a file open for every bucket and write rows as they come.
+
+    Otherwise it sorts all its rows by bucket first, and whole project rows soon exceed its
+    memory and go to disk once more.
+    """
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting, None)
+    if num_buckets <= MOST_OPEN_BUCKETS:
+        spark.conf.set(setting, str(num_buckets + 1))  # at the limit itself Spark begins to sort
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)
+
+
 class Warehouse:
     """A folder of versioned Parquet tables with an atomic multi-table publish."""
 
@@ -172,7 +194,8 @@ class Staging:
         counts `kept_rows` are carried over. The entry records rows per bucket."""
         spark = self.warehouse.spark
         path = self.folder(table)
-        df.write.mode("error").partitionBy(BUCKET).parquet(path)
+        with one_file_per_bucket(spark, num_buckets):
+            df.write.mode("error").partitionBy(BUCKET).parquet(path)
         written = {
             name.split("=", 1)[1]: f"{path}/{name}"
             for name in list_names(spark, path)

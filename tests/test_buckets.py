@@ -1,13 +1,16 @@
 """Bucketed project table: upserts rewrite only the buckets they touch."""
 
+import glob
 import os
+import time
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from fundwise import config
 from fundwise.plans.ingest import ingest, ingest_buckets, key_bucket
 from fundwise.plans.runs import PROJECTS, bucket_projects
-from fundwise.storage import Warehouse
+from fundwise.storage import Warehouse, read_buckets
 
 
 def test_bucketed_upsert_matches_full_rewrite(spark, sf0001):
@@ -49,6 +52,26 @@ def test_bucketed_upsert_matches_full_rewrite(spark, sf0001):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+def test_buckets_are_written_as_rows_come(spark):
+    """A task that first sorted its rows would open no file before it has read the last one."""
+    staging = Warehouse(spark, config.scratch_path(spark, "buckets-open")).stage()
+    folder = staging.folder("t").removeprefix("file:")
+
+    def rows(batches):
+        for _ in batches:
+            for _ in range(2):  # the end of a frame may stay in a buffer until the next one
+                yield pd.DataFrame({"n": range(50_000), "key_bucket": [i % 4 for i in range(50_000)], "opened": False})
+            end = time.monotonic() + 20
+            while not (opened := glob.glob(f"{folder}/_temporary/**/key_bucket=*", recursive=True)) and time.monotonic() < end:
+                time.sleep(0.1)
+            yield pd.DataFrame({"n": [50_000], "key_bucket": [0], "opened": [bool(opened)]})
+
+    table = spark.range(1, numPartitions=1).mapInPandas(rows, "n long, key_bucket int, opened boolean")
+    entry = staging.write_buckets("t", table, 4)
+    assert entry["rows"] == {"0": 25_001, "1": 25_000, "2": 25_000, "3": 25_000}
+    assert read_buckets(spark, entry).where("opened").count() == 1
+
+
 def test_partials_merge_to_the_metrics(spark, data_root):
     from fundwise.plans.facts import metrics_groups
     from fundwise.plans.incremental import metric_partials, metrics_from_partials, with_bucket
